@@ -1,0 +1,24 @@
+"""Gap-based sessions per key (a new session starts after more than ``gap`` seconds).
+
+Readings exactly ``gap`` apart share a session. Rows are split by key and a coarse time
+bucket, so a key that holds much of the data is still spread over many tasks; the
+carry between buckets goes through one small row per (key, bucket).
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.operators.prefix import keyed_prefix
+
+
+def with_session_start(df: DataFrame, keys: list[str], t: str, gap: int,
+                       bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``session_start`` (epoch seconds): the first time of the row's session."""
+    bucket = F.floor(F.col(t) / F.lit(bucket_seconds))
+    prev = keyed_prefix(df, keys, bucket, [t], F.col(t), "max", "_prev", inclusive=False)
+    starts = prev.withColumn("_start", F.when(F.col("_prev").isNull()
+                                              | (F.col(t) - F.col("_prev") > F.lit(gap)), F.col(t)))
+    return keyed_prefix(starts, keys, bucket, [t], F.col("_start"), "max", "session_start") \
+        .drop("_prev", "_start")
