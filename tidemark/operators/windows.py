@@ -18,13 +18,23 @@ def slot_start(t: Column, width: int) -> Column:
 
 
 def sliding_counts(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
-                   first_end: Column | None = None, late_upto: Column | None = None) -> DataFrame:
+                   first_end: Column | None = None, late_upto: Column | None = None,
+                   bucket_seconds: int = 86400) -> DataFrame:
     """Count rows per key and sliding window, labelled by window end (epoch seconds).
 
     ``first_end`` (optional) is, per row, the earliest window end the row may count in;
     windows ending before it reject the row (lateness). ``late_upto`` (optional) marks
     windows ending at or before it as late arrivals, counted separately in ``late_cnt``.
 
+    A row counts in the window ends ``lo, lo + slide, ..., hi``. Instead of expanding
+    every row (or slot) into its windows and re-aggregating, each row contributes a
+    ``+1`` change at ``lo`` and a ``-1`` change at ``hi + slide``; changes are summed per
+    key and point (map-side combined), prefix-summed per key in point order, and each
+    stretch of constant count is expanded into its window ends exactly once. The
+    output rows are generated directly, with no aggregation after the expansion. The
+    prefix runs per ``(key, day)`` with a small per-day carry, so a key that holds a
+    large share of the rows is still spread over tasks.
+
     Output: ``window_end`` (long), the keys, ``cnt``, and ``late_cnt`` if asked for.
     """
     if size % slide:
@@ -34,21 +44,56 @@ def sliding_counts(df: DataFrame, keys: list[str], t: str, size: int, slide: int
     if first_end is not None:
         lo = F.greatest(lo, first_end)
     hi = slot + F.lit(size)
+    with_late = late_upto is not None
     staged = df.select(*keys, lo.alias("_lo"), hi.alias("_hi"),
-                       *([late_upto.alias("_late")] if late_upto is not None else []))
+                       *([late_upto.alias("_late")] if with_late else []))
     staged = staged.where(F.col("_lo") <= F.col("_hi"))
-    group = [*keys, "_lo", "_hi"] + (["_late"] if late_upto is not None else [])
-    if late_upto is not None:
-        # Windows at or before the late mark that the row does not reach need no tag.
-        staged = staged.withColumn("_late", F.when(F.col("_late") >= F.col("_lo"), F.col("_late")))
-    slots = staged.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    spread = slots.select(*keys, "_n", *(["_late"] if late_upto is not None else []),
-                          F.explode(F.sequence("_lo", "_hi", F.lit(slide).cast("bigint"))).alias("window_end"))
-    aggs = [F.sum("_n").alias("cnt")]
-    if late_upto is not None:
-        aggs.append(F.sum(F.when(F.col("window_end") <= F.col("_late"), F.col("_n"))
-                          .otherwise(F.lit(0))).alias("late_cnt"))
-    return spread.groupBy("window_end", *keys).agg(*aggs)
+    # Each row turns on at lo and off after hi; a late row's late part turns off after
+    # the last late window (min(hi, late mark) on the slide grid).
+    if with_late:
+        late_hi = F.least(F.col("_hi"), slot_start(F.col("_late"), slide))
+        # least() skips nulls, so a row with no late mark must be excluded explicitly.
+        has_late = F.col("_late").isNotNull() & (late_hi >= F.col("_lo"))
+        late_on = F.when(has_late, 1).otherwise(0)
+        late_off_at = F.when(has_late, late_hi + F.lit(slide)).otherwise(F.col("_lo"))
+    else:
+        late_on, late_off_at = F.lit(0), F.col("_lo")
+    changes = [F.struct(F.col("_lo").alias("p"), F.lit(1).alias("d"), late_on.alias("l")),
+               F.struct((F.col("_hi") + F.lit(slide)).alias("p"), F.lit(-1).alias("d"), F.lit(0).alias("l")),
+               F.struct(late_off_at.alias("p"), F.lit(0).alias("d"), (-late_on).alias("l"))]
+    if not with_late:
+        changes = changes[:2]
+    points = (staged.select(*keys, F.explode(F.array(*changes)).alias("c"))
+              .groupBy(*keys, F.col("c.p").alias("p"))
+              .agg(F.sum("c.d").alias("d"), F.sum("c.l").alias("l")))
+
+    bucket = F.floor(F.col("p") / F.lit(bucket_seconds))
+    points = points.withColumn("_bk", bucket)
+    w_in = Window.partitionBy(*keys, "_bk").orderBy("p")
+    w_run = w_in.rowsBetween(Window.unboundedPreceding, 0)
+    points = (points.withColumn("_cd", F.sum("d").over(w_run))
+              .withColumn("_cl", F.sum("l").over(w_run))
+              .withColumn("_prev", F.lag("p").over(w_in)))
+    summary = points.groupBy(*keys, "_bk").agg(F.sum("d").alias("_td"), F.sum("l").alias("_tl"),
+                                               F.max("p").alias("_tp"))
+    w_b = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(*keys, "_bk", F.coalesce(F.sum("_td").over(w_b), F.lit(0)).alias("_bd"),
+                             F.coalesce(F.sum("_tl").over(w_b), F.lit(0)).alias("_bl"),
+                             F.last("_tp").over(w_b).alias("_bp"))
+    runs = points.join(summary, [*keys, "_bk"], "left")
+    # Count in force just before this point = running total through the previous point.
+    before_d = F.col("_cd") + F.col("_bd") - F.col("d")
+    before_l = F.col("_cl") + F.col("_bl") - F.col("l")
+    start = F.coalesce(F.col("_prev"), F.col("_bp"))
+    runs = runs.select(*keys, start.alias("_a"), F.col("p").alias("_b"),
+                       before_d.alias("cnt"), before_l.alias("late_cnt")).where(
+        F.col("_a").isNotNull() & (F.col("cnt") > 0))
+    out = runs.select(*keys, F.explode(F.sequence("_a", F.col("_b") - F.lit(slide),
+                                                  F.lit(slide).cast("bigint"))).alias("window_end"),
+                      F.col("cnt").cast("bigint").alias("cnt"),
+                      F.col("late_cnt").cast("bigint").alias("late_cnt"))
+    cols = ["window_end", *keys, "cnt"] + (["late_cnt"] if with_late else [])
+    return out.select(*cols)
 
 
 def tumbling_counts(df: DataFrame, keys: list[str], t: str, size: int) -> DataFrame:
