@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tidemark.sinks import fs
 
 # Event time of the end-of-input marker: far beyond any real data.
-END_OF_INPUT_EPOCH_S = 32503680000  # 3000-01-01 00:00:00 UTC
+END_OF_INPUT_EPOCH_S = 7258118400  # 2200-01-01 00:00:00 UTC (within pandas timestamp range)
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str, schema: StructType | None = None,

@@ -79,7 +79,7 @@ def hourly_page_views_stream(spark: SparkSession, base_dir: str, delay: str = "1
 
 
 # A well-formed access line far in the future, used only to close the last windows.
-END_OF_INPUT_ACCESS_LINE = "0.0.0.0 - - 01/01/3000:00:00:00 +0000 GET /"
+END_OF_INPUT_ACCESS_LINE = "0.0.0.0 - - 01/01/2200:00:00:00 +0000 GET /"
 
 
 def hot_urls_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str = "2 hours",
