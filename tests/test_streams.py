@@ -59,3 +59,24 @@ def test_file_sink_survives_restart(spark, odd_dir):
         os.link(f, os.path.join(flat, f"b{i}.parquet"))
     out = streams.sink_stream_files(spark, os.path.join(src, "flat"), work=work)
     assert rows_of_spark(out) == rows_of_spark(readings.select("seq", "sensor_id", "epoch_s", "temperature"))
+
+
+def test_late_data_stream_over_several_batches_equals_batch(spark, odd_dir):
+    import time
+    from tidemark.plans import urls
+    from tidemark.streaming.late_urls import hot_urls_late_data_stream
+    src = tempfile.mkdtemp(prefix="access-src-")
+    folder = os.path.join(src, "access_lines.parquet")
+    lines = spark.read.parquet(f"{odd_dir}/access_lines.parquet")
+    bounds = list(lines.selectExpr("percentile(seq, array(0.33, 0.66))").first()[0])
+    cuts = [(-1, bounds[0]), (bounds[0], bounds[1]), (bounds[1], float("inf"))]
+    for i, (lo, hi) in enumerate(cuts):
+        part = lines.where((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1)
+        part.write.parquet(os.path.join(src, f"p{i}"))
+        name = [f for f in os.listdir(os.path.join(src, f"p{i}")) if f.endswith(".parquet")][0]
+        os.makedirs(folder, exist_ok=True)
+        os.link(os.path.join(src, f"p{i}", name), os.path.join(folder, f"part{i}.parquet"))
+        time.sleep(1.1)
+    final, late = hot_urls_late_data_stream(spark, src, max_files_per_trigger=1)
+    assert rows_of_spark(final) == rows_of_spark(urls.hot_urls_revised(spark, odd_dir))
+    assert rows_of_spark(late) == rows_of_spark(urls.late_events(spark, odd_dir))
