@@ -76,7 +76,8 @@ def stream_word_count(spark, args):
 
 def alerts(spark, args):
     from tidemark.plans.sensor_jobs import rising_temperature_alert_job
-    found = rising_temperature_alert_job(spark, args.input, args.interval, work=fs.join(args.output, "stream"))
+    found = rising_temperature_alert_job(spark, args.input, args.interval, work=fs.join(args.output, "stream"),
+                                         continuous_every="1 second" if args.continuous else None)
     message = F.format_string("sensor %s: temperature rose at %s and kept rising until %s",
                               F.col("sensor_id"), F.col("armed_at").cast("string"), F.col("alert_at").cast("string"))
     found.select(message.alias("message")).write.mode("overwrite").text(fs.join(args.output, "messages"))
@@ -99,6 +100,7 @@ def main(argv=None) -> int:
     p.add_argument("--allowed-lateness", action="store_true")
     p.add_argument("--mode", choices=["plain", "salted", "partials"], default="plain")
     p.add_argument("--socket", default=None, help="host:port of a line stream")
+    p.add_argument("--continuous", action="store_true", help="keep a stream job running (1 s triggers)")
     args = p.parse_args(argv)
     spark = build_session(args.master, app_name=f"tidemark-{args.job}")
     if not spark.sparkContext.getCheckpointDir():
