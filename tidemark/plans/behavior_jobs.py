@@ -17,13 +17,20 @@ from tidemark.operators.lateness import first_open_end, open_at
 from tidemark.operators.windows import slot_start, sliding_counts
 from tidemark.plans import pageviews
 from tidemark.plans.items import FIVE_MINUTES, HOUR, PAGE_VIEW, rank_items
+from tidemark.session import write_intermediate
 from tidemark.sources.lines import parse_behavior_lines, read_table
 
 
-def timed_behavior(spark: SparkSession, base_dir: str, on_bad: str = "split") -> DataFrame:
-    """Accepted behaviour rows with ``t`` (epoch seconds) and ``m`` (largest earlier ``t``)."""
+def timed_behavior(spark: SparkSession, base_dir: str, on_bad: str = "split",
+                   materialize: bool = True) -> DataFrame:
+    """Accepted behaviour rows with ``t`` (epoch seconds) and ``m`` (largest earlier ``t``).
+
+    The parsed rows are written once (``write_intermediate``) because the arrival
+    prefix and the window counts read them several times."""
     parsed = parse_behavior_lines(read_table(spark, base_dir, "behavior_lines"), on_bad=on_bad)
     rows = parsed.accepted.withColumn("t", F.unix_seconds("ts"))
+    if materialize:
+        rows = write_intermediate(rows, "parsed-behavior")
     return with_max_before(rows, "t", "m")
 
 

@@ -16,6 +16,7 @@ from tidemark.operators.arrival import with_max_before
 from tidemark.operators.lateness import first_open_end, last_late_end, too_late_for_all
 from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n
 from tidemark.operators.windows import sliding_counts, to_ts
+from tidemark.session import write_intermediate
 from tidemark.sources.lines import parse_access_lines, read_table
 
 SIZE = 600
@@ -31,6 +32,12 @@ def requests(spark: SparkSession, base_dir: str, on_bad: str = "split") -> DataF
     return parsed.accepted.withColumn("t", F.unix_seconds("ts"))
 
 
+def timed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests with ``m``, the largest event time among earlier arrivals. The parsed
+    rows are written once because the prefix and the counts read them several times."""
+    return with_max_before(write_intermediate(requests(spark, base_dir), "parsed-access"), "t", "m")
+
+
 def rank_urls(counts: DataFrame, n: int = 5) -> DataFrame:
     ranked = top_n(counts, "window_end", "cnt", "url", n)
     return as_rank_rows(ranked.withColumn("window_end", to_ts("window_end")), "window_end", "url")
@@ -40,18 +47,18 @@ def url_counts(reqs: DataFrame, size: int = SIZE, slide: int = SLIDE) -> DataFra
     return sliding_counts(reqs, ["url"], "t", size, slide)
 
 
-def counts_with_delay(reqs: DataFrame, delay: int, size: int = SIZE, slide: int = SLIDE) -> DataFrame:
-    """Counts of a stream whose watermark trails the largest seen time by ``delay``."""
-    timed = with_max_before(reqs, "t", "m")
+def counts_with_delay(timed: DataFrame, delay: int, size: int = SIZE, slide: int = SLIDE) -> DataFrame:
+    """Counts of a stream whose watermark trails the largest seen time by ``delay``.
+    Input: requests with ``t`` and ``m`` (see ``timed_requests``)."""
     return sliding_counts(timed, ["url"], "t", size, slide,
                           first_end=first_open_end(F.col("m"), slide, delay))
 
 
-def counts_with_lateness(reqs: DataFrame, delay: int = LATE_DELAY, lateness: int = ALLOWED_LATENESS,
+def counts_with_lateness(timed: DataFrame, delay: int = LATE_DELAY, lateness: int = ALLOWED_LATENESS,
                          size: int = SIZE, slide: int = SLIDE) -> DataFrame:
     """Final per-window counts when fired windows accept rows for ``lateness`` more seconds,
-    with ``late_cnt`` the part that arrived after the window fired."""
-    timed = with_max_before(reqs, "t", "m")
+    with ``late_cnt`` the part that arrived after the window fired. Input: requests with
+    ``t`` and ``m`` (see ``timed_requests``)."""
     return sliding_counts(timed, ["url"], "t", size, slide,
                           first_end=first_open_end(F.col("m"), slide, delay + lateness),
                           late_upto=last_late_end(F.col("m"), delay))
@@ -69,26 +76,26 @@ def hot_urls(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 def hot_urls_job(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Hot URLs as a stream with a 6 s watermark delay would report them."""
-    return rank_urls(counts_with_delay(requests(spark, base_dir), JOB_DELAY), n)
+    return rank_urls(counts_with_delay(timed_requests(spark, base_dir), JOB_DELAY), n)
 
 
 def url_counts_allowed_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final counts with 1 s delay and 60 s allowed lateness, and how many came late."""
-    counts = counts_with_lateness(requests(spark, base_dir))
+    counts = counts_with_lateness(timed_requests(spark, base_dir))
     return counts.select(to_ts("window_end"), "url", "cnt", "late_cnt")
 
 
 def late_events(spark: SparkSession, base_dir: str, delay: int = LATE_DELAY,
                 lateness: int = ALLOWED_LATENESS) -> DataFrame:
     """Requests that every window holding them rejects, as full parsed rows."""
-    timed = with_max_before(requests(spark, base_dir), "t", "m")
+    timed = timed_requests(spark, base_dir)
     late = too_late_for_all(F.col("t"), F.col("m"), SIZE, SLIDE, delay + lateness)
     return timed.where(late).select("seq", "ip", "user_id", "ts", "method", "url")
 
 
 def hot_urls_revised(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Rankings after late rows replaced the URLs' counts: the final ranking per window."""
-    return rank_urls(counts_with_lateness(requests(spark, base_dir)).drop("late_cnt"), n)
+    return rank_urls(counts_with_lateness(timed_requests(spark, base_dir)).drop("late_cnt"), n)
 
 
 def hot_urls_late_data_job(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:

@@ -56,3 +56,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder name under the checkpoint root for one run of one job."""
     return os.path.join(checkpoint_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def write_intermediate(df, purpose: str):
+    """Write ``df`` once as Parquet under the checkpoint folder and read it back.
+
+    Used where a costly intermediate (parsed lines with their arrival watermark) feeds
+    several branches of a plan: each branch then scans the written columns instead of
+    re-parsing the input, and recovery after a lost executor restarts from the files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
