@@ -11,7 +11,7 @@ from tidemark.operators.lateness import too_late_for_all
 from tidemark.operators.ranking import top_n
 from tidemark.operators.sessions import with_session_start
 from tidemark.operators.text import tokenize
-from tidemark.operators.windows import sliding_counts
+from tidemark.operators.windows import expand_runs, sliding_counts
 from tidemark.plans.pageviews import hourly_totals
 from tidemark.plans.sensors import tag_readings
 from tidemark.plans.urls import counts_with_lateness
@@ -66,14 +66,15 @@ def _url_rows(spark, times):
 
 
 def test_late_row_revises_window(spark):
-    counts = counts_with_lateness(with_max_before(_url_rows(spark, [0, 30, 1]), "t", "m"))
+    counts = expand_runs(counts_with_lateness(with_max_before(_url_rows(spark, [0, 30, 1]), "t", "m")), ["url"], 5)
     row = [r for r in counts.collect() if r.window_end == H + 5][0]
     assert (row.cnt, row.late_cnt) == (2, 1)
 
 
 def test_late_row_misses_early_windows_but_counts_later(spark):
     reqs = _url_rows(spark, [0, 100, 1])
-    counts = {r.window_end - H: r.cnt for r in counts_with_lateness(with_max_before(reqs, "t", "m")).collect()}
+    runs = counts_with_lateness(with_max_before(reqs, "t", "m"))
+    counts = {r.window_end - H: r.cnt for r in expand_runs(runs, ["url"], 5).collect()}
     # The row at 0 is in windows ending 5..600 and the row at 100 in 105..700; the late
     # row at 1 is rejected by windows ending before 40 and counted from 40 on.
     assert all(counts[e] == 1 for e in range(5, 40, 5))

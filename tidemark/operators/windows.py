@@ -17,10 +17,11 @@ def slot_start(t: Column, width: int) -> Column:
     return t - F.pmod(t, F.lit(width))
 
 
-def sliding_counts(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
-                   first_end: Column | None = None, late_upto: Column | None = None,
-                   bucket_seconds: int = 86400) -> DataFrame:
-    """Count rows per key and sliding window, labelled by window end (epoch seconds).
+def sliding_runs(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
+                 first_end: Column | None = None, late_upto: Column | None = None,
+                 bucket_seconds: int = 86400) -> DataFrame:
+    """Per key, stretches of window ends with a constant count: ``_a`` (first end),
+    ``_b`` (first end after the stretch), ``cnt`` and optionally ``late_cnt``.
 
     ``first_end`` (optional) is, per row, the earliest window end the row may count in;
     windows ending before it reject the row (lateness). ``late_upto`` (optional) marks
@@ -35,7 +36,6 @@ def sliding_counts(df: DataFrame, keys: list[str], t: str, size: int, slide: int
     prefix runs per ``(key, day)`` with a small per-day carry, so a key that holds a
     large share of the rows is still spread over tasks.
 
-    Output: ``window_end`` (long), the keys, ``cnt``, and ``late_cnt`` if asked for.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
@@ -86,14 +86,32 @@ def sliding_counts(df: DataFrame, keys: list[str], t: str, size: int, slide: int
     before_l = F.col("_cl") + F.col("_bl") - F.col("l")
     start = F.coalesce(F.col("_prev"), F.col("_bp"))
     runs = runs.select(*keys, start.alias("_a"), F.col("p").alias("_b"),
-                       before_d.alias("cnt"), before_l.alias("late_cnt")).where(
+                       before_d.cast("bigint").alias("cnt"),
+                       before_l.cast("bigint").alias("late_cnt")).where(
         F.col("_a").isNotNull() & (F.col("cnt") > 0))
+    if not with_late:
+        runs = runs.drop("late_cnt")
+    return runs
+
+
+def expand_runs(runs: DataFrame, keys: list[str], slide: int) -> DataFrame:
+    """One row per window end of each run (``_a`` .. ``_b - slide``)."""
+    extra = [c for c in ("cnt", "late_cnt") if c in runs.columns]
     out = runs.select(*keys, F.explode(F.sequence("_a", F.col("_b") - F.lit(slide),
-                                                  F.lit(slide).cast("bigint"))).alias("window_end"),
-                      F.col("cnt").cast("bigint").alias("cnt"),
-                      F.col("late_cnt").cast("bigint").alias("late_cnt"))
-    cols = ["window_end", *keys, "cnt"] + (["late_cnt"] if with_late else [])
-    return out.select(*cols)
+                                                  F.lit(slide).cast("bigint"))).alias("window_end"), *extra)
+    return out.select("window_end", *keys, *extra)
+
+
+def sliding_counts(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
+                   first_end: Column | None = None, late_upto: Column | None = None,
+                   bucket_seconds: int = 86400) -> DataFrame:
+    """Count rows per key and sliding window, labelled by window end (epoch seconds).
+
+    See ``sliding_runs`` for the arguments. Output: ``window_end`` (long), the keys,
+    ``cnt``, and ``late_cnt`` if ``late_upto`` is given.
+    """
+    runs = sliding_runs(df, keys, t, size, slide, first_end, late_upto, bucket_seconds)
+    return expand_runs(runs, keys, slide)
 
 
 def tumbling_counts(df: DataFrame, keys: list[str], t: str, size: int) -> DataFrame:

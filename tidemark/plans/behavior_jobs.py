@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.arrival import with_max_before
 from tidemark.operators.lateness import first_open_end, open_at
-from tidemark.operators.windows import slot_start, sliding_counts
+from tidemark.operators.windows import slot_start, sliding_runs
 from tidemark.plans import pageviews
 from tidemark.plans.items import FIVE_MINUTES, HOUR, PAGE_VIEW, rank_items
 from tidemark.session import write_intermediate
@@ -37,9 +37,8 @@ def timed_behavior(spark: SparkSession, base_dir: str, on_bad: str = "split",
 def _hot_items(rows: DataFrame, behavior_filter: str | None, n: int, size: int, slide: int) -> DataFrame:
     if behavior_filter is not None:
         rows = rows.where(F.col("behavior") == behavior_filter)
-    counts = sliding_counts(rows, ["item_id"], "t", size, slide,
-                            first_end=first_open_end(F.col("m"), slide))
-    return rank_items(counts, n)
+    runs = sliding_runs(rows, ["item_id"], "t", size, slide, first_end=first_open_end(F.col("m"), slide))
+    return rank_items(runs, n, size, slide)
 
 
 def hot_items_job(spark: SparkSession, base_dir: str, n: int = 5, size: int = HOUR,

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n
-from tidemark.operators.windows import sliding_counts, to_ts
+from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n_sliding
+from tidemark.operators.windows import expand_runs, sliding_runs, to_ts
 from tidemark.sources.lines import read_table
 
 PAGE_VIEW = "pv"
@@ -19,15 +19,22 @@ HOUR = 3600
 FIVE_MINUTES = 300
 
 
+def item_runs(behavior: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES,
+              behavior_filter: str | None = PAGE_VIEW, t: str = "epoch_s") -> DataFrame:
+    """Constant-count stretches of sliding windows per item (see ``sliding_runs``)."""
+    rows = behavior if behavior_filter is None else behavior.where(F.col("behavior") == behavior_filter)
+    return sliding_runs(rows, ["item_id"], t, size, slide)
+
+
 def item_counts(behavior: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES,
                 behavior_filter: str | None = PAGE_VIEW, t: str = "epoch_s") -> DataFrame:
     """Rows per item and sliding window (``window_end`` epoch seconds, ``item_id``, ``cnt``)."""
-    rows = behavior if behavior_filter is None else behavior.where(F.col("behavior") == behavior_filter)
-    return sliding_counts(rows, ["item_id"], t, size, slide)
+    return expand_runs(item_runs(behavior, size, slide, behavior_filter, t), ["item_id"], slide)
 
 
-def rank_items(counts: DataFrame, n: int = 5) -> DataFrame:
-    ranked = top_n(counts, "window_end", "cnt", "item_id", n)
+def rank_items(runs: DataFrame, n: int = 5, size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
+    """Top ``n`` items per window end from item runs."""
+    ranked = top_n_sliding(runs, "item_id", slide, size, n)
     return as_rank_rows(ranked.withColumn("window_end", to_ts("window_end")), "window_end", "item_id")
 
 
@@ -39,14 +46,14 @@ def item_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_items(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` most viewed items of every 1 h window sliding by 5 min."""
-    return rank_items(item_counts(read_table(spark, base_dir, "user_behavior")), n)
+    return rank_items(item_runs(read_table(spark, base_dir, "user_behavior")), n)
 
 
 def hot_items_all_behaviors(spark: SparkSession, base_dir: str, n: int = 5,
                             behavior_filter: str | None = None) -> DataFrame:
     """Top ``n`` items by events of any behaviour (or of ``behavior_filter``) per sliding hour."""
-    counts = item_counts(read_table(spark, base_dir, "user_behavior"), behavior_filter=behavior_filter)
-    return rank_items(counts, n)
+    runs = item_runs(read_table(spark, base_dir, "user_behavior"), behavior_filter=behavior_filter)
+    return rank_items(runs, n)
 
 
 def top_n_report(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:

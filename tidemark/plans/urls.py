@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.arrival import with_max_before
 from tidemark.operators.lateness import first_open_end, last_late_end, too_late_for_all
-from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n
-from tidemark.operators.windows import sliding_counts, to_ts
+from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n_sliding
+from tidemark.operators.windows import expand_runs, sliding_runs, to_ts
 from tidemark.session import write_intermediate
 from tidemark.sources.lines import parse_access_lines, read_table
 
@@ -38,40 +38,42 @@ def timed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     return with_max_before(write_intermediate(requests(spark, base_dir), "parsed-access"), "t", "m")
 
 
-def rank_urls(counts: DataFrame, n: int = 5) -> DataFrame:
-    ranked = top_n(counts, "window_end", "cnt", "url", n)
+def rank_urls(runs: DataFrame, n: int = 5) -> DataFrame:
+    """Top ``n`` URLs per window end from URL runs (see ``sliding_runs``)."""
+    ranked = top_n_sliding(runs.select("url", "_a", "_b", "cnt"), "url", SLIDE, SIZE, n)
     return as_rank_rows(ranked.withColumn("window_end", to_ts("window_end")), "window_end", "url")
 
 
-def url_counts(reqs: DataFrame, size: int = SIZE, slide: int = SLIDE) -> DataFrame:
-    return sliding_counts(reqs, ["url"], "t", size, slide)
+def url_runs(reqs: DataFrame, size: int = SIZE, slide: int = SLIDE) -> DataFrame:
+    return sliding_runs(reqs, ["url"], "t", size, slide)
 
 
 def counts_with_delay(timed: DataFrame, delay: int, size: int = SIZE, slide: int = SLIDE) -> DataFrame:
-    """Counts of a stream whose watermark trails the largest seen time by ``delay``.
+    """Count runs of a stream whose watermark trails the largest seen time by ``delay``.
     Input: requests with ``t`` and ``m`` (see ``timed_requests``)."""
-    return sliding_counts(timed, ["url"], "t", size, slide,
-                          first_end=first_open_end(F.col("m"), slide, delay))
+    return sliding_runs(timed, ["url"], "t", size, slide,
+                        first_end=first_open_end(F.col("m"), slide, delay))
 
 
 def counts_with_lateness(timed: DataFrame, delay: int = LATE_DELAY, lateness: int = ALLOWED_LATENESS,
                          size: int = SIZE, slide: int = SLIDE) -> DataFrame:
-    """Final per-window counts when fired windows accept rows for ``lateness`` more seconds,
+    """Count runs (final per-window counts) when fired windows accept rows for ``lateness`` more seconds,
     with ``late_cnt`` the part that arrived after the window fired. Input: requests with
     ``t`` and ``m`` (see ``timed_requests``)."""
-    return sliding_counts(timed, ["url"], "t", size, slide,
-                          first_end=first_open_end(F.col("m"), slide, delay + lateness),
-                          late_upto=last_late_end(F.col("m"), delay))
+    return sliding_runs(timed, ["url"], "t", size, slide,
+                        first_end=first_open_end(F.col("m"), slide, delay + lateness),
+                        late_upto=last_late_end(F.col("m"), delay))
 
 
 def url_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Requests per URL in 10 min windows sliding by 5 s, labelled by window end."""
-    return url_counts(requests(spark, base_dir)).select(to_ts("window_end"), "url", "cnt")
+    counts = expand_runs(url_runs(requests(spark, base_dir)), ["url"], SLIDE)
+    return counts.select(to_ts("window_end"), "url", "cnt")
 
 
 def hot_urls(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` URLs of every 10 min window sliding by 5 s (no lateness rule)."""
-    return rank_urls(url_counts(requests(spark, base_dir)), n)
+    return rank_urls(url_runs(requests(spark, base_dir)), n)
 
 
 def hot_urls_job(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
@@ -81,7 +83,7 @@ def hot_urls_job(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
 
 def url_counts_allowed_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
     """Final counts with 1 s delay and 60 s allowed lateness, and how many came late."""
-    counts = counts_with_lateness(timed_requests(spark, base_dir))
+    counts = expand_runs(counts_with_lateness(timed_requests(spark, base_dir)), ["url"], SLIDE)
     return counts.select(to_ts("window_end"), "url", "cnt", "late_cnt")
 
 
