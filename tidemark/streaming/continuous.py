@@ -88,3 +88,13 @@ def read_batches(spark: SparkSession, out_dir: str, schema: StructType | str) ->
     return spark.read.schema(schema).parquet(out_dir).select(
         *[F.col(c) for c in (schema.fieldNames() if isinstance(schema, StructType)
                              else [p.strip().split(" ")[0] for p in schema.split(",")])])
+
+
+def ascending_watermark(stream: DataFrame, ts_col: str) -> DataFrame:
+    """Watermark for input whose event times only rise: just behind the largest time seen."""
+    return stream.withWatermark(ts_col, "1 millisecond")
+
+
+def bounded_watermark(stream: DataFrame, ts_col: str, delay: str) -> DataFrame:
+    """Watermark ``delay`` behind the largest event time seen (bounded disorder)."""
+    return stream.withWatermark(ts_col, delay)

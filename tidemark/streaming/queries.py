@@ -122,8 +122,7 @@ def latest_per_key(spark: SparkSession, out_dir: str, key: str, schema: str) ->
     rows = spark.read.parquet(out_dir) if fs.exists(spark, out_dir) else None
     if rows is None:
         return spark.createDataFrame([], schema)
-    cols = [c.strip().split(" ")[0] for c in schema.split(",")]
-    others = [c for c in cols if c != key]
+    others = [c for c in rows.columns if c not in (key, "batch")]
     best = F.max_by(F.struct(*others), F.col("batch")).alias("v")
     return rows.groupBy(key).agg(best).select(key, *[F.col(f"v.{c}").alias(c) for c in others])
 
@@ -164,3 +163,50 @@ def behaviour_stream_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def schema_of(ddl: str) -> StructType:
     return StructType.fromDDL(ddl)
+
+
+def running_sensor_aggregates(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """Per-sensor running minimum reading and running temperature sum as an update-mode
+    stream; returns the final state (equal to the batch running_min_by and running_sum)."""
+    work = work or scratch_path(spark, "running-sensor")
+    readings = table_stream(spark, base_dir, "sensor_readings").withColumn("ts", F.timestamp_seconds("epoch_s"))
+    candidate = F.when(F.col("temperature").isNotNull() & ~F.isnan("temperature"),
+                       F.struct("temperature", "seq", "ts"))
+    agg = readings.groupBy("sensor_id").agg(
+        F.min(candidate).alias("low"), F.min(F.struct("seq", "ts")).alias("first"),
+        F.sum("temperature").alias("temperature_sum"), F.count(F.lit(1)).alias("n"))
+    out = fs.join(work, "out")
+    run_available(agg, fs.join(work, "checkpoint"), "update", batch_writer(out))
+    schema = ("sensor_id string, low struct<temperature:double,seq:bigint,ts:timestamp>, "
+              "first struct<seq:bigint,ts:timestamp>, temperature_sum double, n bigint")
+    return latest_per_key(spark, out, "sensor_id", schema)
+
+
+def retract_changelog_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
+    """The per-sensor count as a stream of changelog rows: for every micro-batch that
+    changes a sensor's count, ``(false, id, old)`` withdraws the stored count (if any) and
+    ``(true, id, new)`` adds the new one. The stored counts are the previous batch's
+    output, so replaying a batch reproduces the same rows."""
+    work = work or scratch_path(spark, "retract-stream")
+    counts = (table_stream(spark, base_dir, "sensor_readings").groupBy(F.col("sensor_id").alias("id"))
+              .agg(F.count("sensor_id").alias("ct")))
+    state_dir, out_dir = fs.join(work, "counts"), fs.join(work, "changelog")
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        prev = None
+        if fs.exists(spark, state_dir):
+            older = spark.read.parquet(state_dir).where(F.col("batch") < batch_id)
+            last = older.groupBy("id").agg(F.max_by("ct", "batch").alias("old"))
+            prev = last
+        changed = batch if prev is None else batch.join(prev, "id", "left")
+        if prev is None:
+            changed = changed.withColumn("old", F.lit(None).cast("bigint"))
+        rows = changed.select("id", F.explode(F.array(
+            F.struct(F.lit(False).alias("flag"), F.col("old").alias("ct")),
+            F.struct(F.lit(True).alias("flag"), F.col("ct").alias("ct")))).alias("c")) \
+            .where(F.col("c.ct").isNotNull()).select(F.lit(batch_id).alias("batch_id"), "c.flag", "id", "c.ct")
+        rows.write.mode("overwrite").parquet(fs.join(out_dir, f"batch={batch_id}"))
+        batch.write.mode("overwrite").parquet(fs.join(state_dir, f"batch={batch_id}"))
+
+    run_available(counts, fs.join(work, "checkpoint"), "update", emit)
+    return spark.read.parquet(out_dir).drop("batch")
