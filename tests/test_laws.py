@@ -43,3 +43,15 @@ def test_url_counts_sum_to_120_per_request(spark, odd_dir):
     n = urls.requests(spark, odd_dir).count()
     assert urls.url_window_counts(spark, odd_dir).agg(F.sum("cnt")).first()[0] == 120 * n
 
+
+
+def test_report_lines_parse_back_to_rankings(spark, sf0001):
+    from tidemark.operators.ranking import parse_report_lines
+    reports = items.top_n_report(spark, sf0001)
+    parsed = parse_report_lines(reports, "window_end").select(
+        "window_end", "rank", F.col("key").cast("bigint").alias("item_id"), "cnt")
+    assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, items.hot_items(spark, sf0001).collect()))
+    lines_per_window = reports.select(F.size(F.split("report", "\n")).alias("k")).collect()
+    ranks = {r.window_end: r.c for r in items.hot_items(spark, sf0001).groupBy("window_end")
+             .agg(F.count(F.lit(1)).alias("c")).collect()}
+    assert sorted(r.k for r in lines_per_window) == sorted(c + 2 for c in ranks.values())
