@@ -117,3 +117,19 @@ def test_retract_stream_over_batches_applies_to_counts(spark, odd_dir):
     signed = log.select("id", F.when(F.col("flag"), 1).otherwise(-1).alias("s"), "ct")
     final = signed.groupBy("id", "ct").agg(F.sum("s").alias("k")).where("k > 0").select("id", "ct")
     assert rows_of_spark(final) == rows_of_spark(sensors.table_group_count(spark, odd_dir))
+
+
+def test_processing_time_alerts_fire_after_interval(spark):
+    import time
+    from tidemark.plans.sensor_jobs import processing_time_alerts
+    src, cp = tempfile.mkdtemp(prefix="pt-src-"), tempfile.mkdtemp(prefix="pt-cp-")
+    schema = "sensor_id string, seq long, temperature double"
+    rows = [("a", 1, 20.0), ("a", 2, 21.0), ("b", 3, 5.0), ("b", 4, 4.0), ("c", 5, -1.0)]
+    spark.createDataFrame(rows, schema).write.parquet(src, mode="append")
+    query = (processing_time_alerts(spark.readStream.schema(schema).parquet(src), 1)
+             .writeStream.outputMode("append").format("memory").queryName("pt_alerts_test")
+             .option("checkpointLocation", cp).trigger(processingTime="300 milliseconds").start())
+    time.sleep(6)
+    query.stop()
+    got = spark.sql("SELECT sensor_id, alert_at - armed_at AS d FROM pt_alerts_test").collect()
+    assert [(r.sensor_id, r.d.total_seconds()) for r in got] == [("a", 1.0)]

@@ -75,7 +75,16 @@ def stream_word_count(spark, args):
 
 
 def alerts(spark, args):
-    from tidemark.plans.sensor_jobs import rising_temperature_alert_job
+    from tidemark.plans.sensor_jobs import processing_time_alerts, rising_temperature_alert_job
+    if args.processing_time:
+        from tidemark.sources.lines import parse_sensor_lines
+        from tidemark.streaming.continuous import table_stream
+        readings = parse_sensor_lines(table_stream(spark, args.input, "sensor_lines"), on_bad="drop").accepted
+        (processing_time_alerts(readings, args.interval).writeStream.outputMode("append").format("parquet")
+         .option("path", fs.join(args.output, "alerts"))
+         .option("checkpointLocation", fs.join(args.output, "checkpoint"))
+         .trigger(processingTime="1 second").start().awaitTermination())
+        return
     found = rising_temperature_alert_job(spark, args.input, args.interval, work=fs.join(args.output, "stream"),
                                          continuous_every="1 second" if args.continuous else None)
     message = F.format_string("sensor %s: temperature rose at %s and kept rising until %s",
@@ -101,6 +110,7 @@ def main(argv=None) -> int:
     p.add_argument("--mode", choices=["plain", "salted", "partials"], default="plain")
     p.add_argument("--socket", default=None, help="host:port of a line stream")
     p.add_argument("--continuous", action="store_true", help="keep a stream job running (1 s triggers)")
+    p.add_argument("--processing-time", action="store_true", help="alerts on wall-clock timers")
     args = p.parse_args(argv)
     spark = build_session(args.master, app_name=f"tidemark-{args.job}")
     if not spark.sparkContext.getCheckpointDir():
