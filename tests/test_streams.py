@@ -129,7 +129,10 @@ def test_processing_time_alerts_fire_after_interval(spark):
     query = (processing_time_alerts(spark.readStream.schema(schema).parquet(src), 1)
              .writeStream.outputMode("append").format("memory").queryName("pt_alerts_test")
              .option("checkpointLocation", cp).trigger(processingTime="300 milliseconds").start())
-    time.sleep(6)
+    deadline = time.time() + 60
+    while time.time() < deadline and spark.sql("SELECT * FROM pt_alerts_test").count() == 0:
+        time.sleep(0.5)
+    time.sleep(2)
     query.stop()
     got = spark.sql("SELECT sensor_id, alert_at - armed_at AS d FROM pt_alerts_test").collect()
     assert [(r.sensor_id, r.d.total_seconds()) for r in got] == [("a", 1.0)]
