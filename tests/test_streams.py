@@ -136,3 +136,10 @@ def test_processing_time_alerts_fire_after_interval(spark):
     query.stop()
     got = spark.sql("SELECT sensor_id, alert_at - armed_at AS d FROM pt_alerts_test").collect()
     assert [(r.sensor_id, r.d.total_seconds()) for r in got] == [("a", 1.0)]
+
+
+def test_hot_items_job_stream_equals_batch_replay(spark, odd_dir):
+    from tidemark.plans import behavior_jobs
+    from tidemark.streaming.late_urls import hot_items_job_stream
+    got = hot_items_job_stream(spark, odd_dir)
+    assert rows_of_spark(got) == rows_of_spark(behavior_jobs.hot_items_job(spark, odd_dir))

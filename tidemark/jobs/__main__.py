@@ -31,7 +31,12 @@ def _reports(ranked, out, key, label):
 def hot_items(spark, args):
     from tidemark.plans.behavior_jobs import hot_items_job
     from tidemark.sources.lines import parse_behavior_lines, read_table
-    ranked = hot_items_job(spark, args.input, args.top, args.size, args.slide)
+    if args.stream:
+        from tidemark.streaming.late_urls import hot_items_job_stream
+        ranked = hot_items_job_stream(spark, args.input, args.top, args.size, args.slide,
+                                      work=fs.join(args.output, "stream"))
+    else:
+        ranked = hot_items_job(spark, args.input, args.top, args.size, args.slide)
     _write(ranked, args.output, "ranking")
     _reports(ranked, args.output, "item_id", "item")
     _write(parse_behavior_lines(read_table(spark, args.input, "behavior_lines"), "split").rejected,
@@ -41,7 +46,13 @@ def hot_items(spark, args):
 def hot_urls(spark, args):
     from tidemark.plans.urls import hot_urls_job, hot_urls_late_data_job, late_events
     from tidemark.sources.lines import parse_access_lines, read_table
-    ranked = (hot_urls_late_data_job if args.allowed_lateness else hot_urls_job)(spark, args.input, args.top)
+    if args.stream:
+        from tidemark.streaming.late_urls import hot_urls_job_stream, hot_urls_late_data_stream
+        work = fs.join(args.output, "stream")
+        ranked = (hot_urls_late_data_stream(spark, args.input, args.top, work=work)[0] if args.allowed_lateness
+                  else hot_urls_job_stream(spark, args.input, args.top, work=work))
+    else:
+        ranked = (hot_urls_late_data_job if args.allowed_lateness else hot_urls_job)(spark, args.input, args.top)
     _write(ranked, args.output, "ranking")
     _reports(ranked, args.output, "url", "url")
     if args.allowed_lateness:
@@ -111,6 +122,7 @@ def main(argv=None) -> int:
     p.add_argument("--socket", default=None, help="host:port of a line stream")
     p.add_argument("--continuous", action="store_true", help="keep a stream job running (1 s triggers)")
     p.add_argument("--processing-time", action="store_true", help="alerts on wall-clock timers")
+    p.add_argument("--stream", action="store_true", help="run the ranking jobs as Structured Streaming queries")
     args = p.parse_args(argv)
     spark = build_session(args.master, app_name=f"tidemark-{args.job}")
     if not spark.sparkContext.getCheckpointDir():

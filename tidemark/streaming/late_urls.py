@@ -30,7 +30,6 @@ from tidemark.streaming.continuous import (run_available, signal_end_of_input,
 from tidemark.streaming.queries import END_OF_INPUT_ACCESS_LINE
 
 SIZE, SLIDE, DELAY, LATENESS = 600, 5, 1, 60
-LIVE = "window_end long, url string, cnt long"
 
 
 def _latest_batch(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
@@ -41,7 +40,11 @@ def _latest_batch(spark: SparkSession, folder: str, before: int) -> DataFrame |
     return None if last is None else df.where(F.col("batch") == last).drop("batch")
 
 
-def _step(spark: SparkSession, work: str, n: int):
+def _step(spark: SparkSession, work: str, n: int, key: str = "url", size: int = SIZE, slide: int = SLIDE,
+          delay: int = DELAY, lateness: int = LATENESS, counted=None):
+    """``foreachBatch`` function ranking ``key`` per sliding window with the given
+    watermark ``delay`` and allowed ``lateness`` (seconds). ``counted`` optionally
+    selects the rows that count (all accepted rows still move ``M``)."""
     live_dir, meta_dir = fs.join(work, "live"), fs.join(work, "meta")
     out_dir, late_dir = fs.join(work, "rankings"), fs.join(work, "late")
 
@@ -53,29 +56,31 @@ def _step(spark: SparkSession, work: str, n: int):
         if prev_m is not None:
             timed = timed.withColumn("m", F.greatest(F.col("m"), F.lit(prev_m)))
         timed = timed.persist()
-        too_late = too_late_for_all(F.col("t"), F.col("m"), SIZE, SLIDE, DELAY + LATENESS)
-        timed.where(too_late).select("seq", "ip", "user_id", "ts", "method", "url") \
+        counting = timed if counted is None else timed.where(counted)
+        too_late = too_late_for_all(F.col("t"), F.col("m"), size, slide, delay + lateness)
+        counting.where(too_late).drop("t", "m") \
             .write.mode("overwrite").parquet(fs.join(late_dir, f"batch={batch_id}"))
-        deltas = sliding_counts(timed, ["url"], "t", SIZE, SLIDE,
-                                first_end=first_open_end(F.col("m"), SLIDE, DELAY + LATENESS),
-                                late_upto=last_late_end(F.col("m"), DELAY)).select("window_end", "url", "cnt")
+        deltas = sliding_counts(counting, [key], "t", size, slide,
+                                first_end=first_open_end(F.col("m"), slide, delay + lateness),
+                                late_upto=last_late_end(F.col("m"), delay)).select("window_end", key, "cnt")
         top = timed.agg(F.max("t")).first()[0]
         new_m = max(x for x in (prev_m, top) if x is not None) if (prev_m is not None or top is not None) else None
         live = _latest_batch(spark, live_dir, batch_id)
-        live = live if live is not None else spark.createDataFrame([], LIVE)
-        merged = live.unionByName(deltas).groupBy("window_end", "url").agg(F.sum("cnt").alias("cnt"))
+        live = live if live is not None else spark.createDataFrame([], deltas.schema)
+        merged = live.unionByName(deltas).groupBy("window_end", key).agg(F.sum("cnt").alias("cnt"))
         merged = merged.persist()
         if new_m is not None:
-            fired_now = (F.col("window_end") <= F.lit(new_m - DELAY))
-            fired_before = (F.col("window_end") <= F.lit(prev_m - DELAY)) if prev_m is not None else F.lit(False)
+            # A window fires once the watermark (largest time seen minus the delay) reaches its end.
+            fired_now = (F.col("window_end") <= F.lit(new_m - delay))
+            fired_before = (F.col("window_end") <= F.lit(prev_m - delay)) if prev_m is not None else F.lit(False)
             touched = deltas.select("window_end").distinct().withColumn("touched", F.lit(True))
             emit_ends = (merged.select("window_end").distinct().join(touched, "window_end", "left")
                          .where(fired_now & (~fired_before | F.coalesce(F.col("touched"), F.lit(False))))
                          .select("window_end"))
-            ranked = top_n(merged.join(emit_ends, "window_end"), "window_end", "cnt", "url", n)
-            ranked.select(F.timestamp_seconds("window_end").alias("window_end"), "rank", "url", "cnt") \
+            ranked = top_n(merged.join(emit_ends, "window_end"), "window_end", "cnt", key, n)
+            ranked.select(F.timestamp_seconds("window_end").alias("window_end"), "rank", key, "cnt") \
                 .write.mode("overwrite").parquet(fs.join(out_dir, f"batch={batch_id}"))
-            keep = merged.where(F.col("window_end") + F.lit(DELAY + LATENESS) > F.lit(new_m))
+            keep = merged.where(F.col("window_end") + F.lit(delay + lateness) > F.lit(new_m))
         else:
             keep = merged
         keep.write.mode("overwrite").parquet(fs.join(live_dir, f"batch={batch_id}"))
@@ -105,10 +110,59 @@ def hot_urls_late_data_stream(spark: SparkSession, base_dir: str, n: int = 5, wo
     rankings = spark.read.parquet(fs.join(work, "rankings"))
     last = rankings.groupBy("window_end").agg(F.max("batch").alias("batch"))
     final = rankings.join(last, ["window_end", "batch"]).select("window_end", "rank", "url", "cnt")
-    late = spark.read.parquet(fs.join(work, "late")).drop("batch")
+    late = spark.read.parquet(fs.join(work, "late")).drop("batch").select(
+        "seq", "ip", "user_id", "ts", "method", "url")
     return final, late
 
 
+def final_rankings(spark: SparkSession, work: str, key: str) -> DataFrame:
+    """The last ranking emitted for each window."""
+    rankings = spark.read.parquet(fs.join(work, "rankings"))
+    last = rankings.groupBy("window_end").agg(F.max("batch").alias("batch"))
+    return rankings.join(last, ["window_end", "batch"]).select("window_end", "rank", key, "cnt")
+
+
+def ranked_line_stream(spark: SparkSession, base_dir: str, table: str, parse, key: str, size: int,
+                       slide: int, delay: int, lateness: int, n: int = 5, counted=None,
+                       work: str | None = None, marker_line: str = END_OF_INPUT_ACCESS_LINE,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Rank ``key`` per sliding window over a stream of raw lines, replaying exactly what
+    a stream with the given watermark ``delay`` and ``lateness`` counts; each window's
+    ranking is emitted when it fires (and again after accepted late rows). Returns the
+    final ranking of every window."""
+    work = work or scratch_path(spark, f"{table}-ranking")
+    source = table_stream(spark, base_dir, table, max_files_per_trigger=max_files_per_trigger)
+    control = fs.join(work, "control")
+    rows = parse(with_end_of_input(source, spark, control), on_bad="drop").accepted
+    step = _step(spark, work, n, key, size, slide, delay, lateness, counted)
+    run_available(rows, fs.join(work, "checkpoint"), "append", step)
+    signal_end_of_input(spark, control, {"seq": (1 << 62), "line": marker_line}, source.schema)
+    run_available(rows, fs.join(work, "checkpoint"), "append", step)
+    return final_rankings(spark, work, key)
+
+
+# A well-formed behaviour line far in the future, used only to close the input.
+END_OF_INPUT_BEHAVIOR_LINE = "0,0,0,end,7258118400"
+
+
+def hot_items_job_stream(spark: SparkSession, base_dir: str, n: int = 5, size: int = 3600,
+                         slide: int = 300, behavior_filter: str | None = "pv",
+                         work: str | None = None) -> DataFrame:
+    """Hot items from a stream of raw behaviour lines with a watermark just behind the
+    largest time seen: each window ranked once when it closes, late views dropped."""
+    from tidemark.sources.lines import parse_behavior_lines
+    counted = None if behavior_filter is None else (F.col("behavior") == behavior_filter)
+    return ranked_line_stream(spark, base_dir, "behavior_lines", parse_behavior_lines, "item_id", size, slide,
+                              0, 0, n, counted, work, END_OF_INPUT_BEHAVIOR_LINE)
+
+
+def hot_urls_job_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: int = 6,
+                        work: str | None = None) -> DataFrame:
+    """Hot URLs from a stream of raw access lines with a ``delay``-second watermark."""
+    return ranked_line_stream(spark, base_dir, "access_lines", parse_access_lines, "url", SIZE, SLIDE,
+                              delay, 0, n, None, work)
+
+
 def hot_urls_late_data_job(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Final rankings of the late-data stream: the last ranking emitted for each window."""
     return hot_urls_late_data_stream(spark, base_dir, n)[0]
