@@ -63,6 +63,8 @@ def _step(spark: SparkSession, work: str, n: int, key: str = "url", size: int =
         deltas = sliding_counts(counting, [key], "t", size, slide,
                                 first_end=first_open_end(F.col("m"), slide, delay + lateness),
                                 late_upto=last_late_end(F.col("m"), delay)).select("window_end", key, "cnt")
+        # Read twice below (merge and touched windows): compute once.
+        deltas = deltas.persist()
         top = timed.agg(F.max("t")).first()[0]
         new_m = max(x for x in (prev_m, top) if x is not None) if (prev_m is not None or top is not None) else None
         live = _latest_batch(spark, live_dir, batch_id)
@@ -87,6 +89,7 @@ def _step(spark: SparkSession, work: str, n: int, key: str = "url", size: int =
         spark.createDataFrame([(new_m,)], "m long").write.mode("overwrite").parquet(
             fs.join(meta_dir, f"batch={batch_id}"))
         merged.unpersist()
+        deltas.unpersist()
         timed.unpersist()
 
     return process
