@@ -3,9 +3,12 @@
 import pytest
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import behavior_jobs, items, pageviews, sensors, urls, words
+from tidemark.plans import behavior_jobs, ingest, items, pageviews, sensors, urls, words
 
 CASES = [
+    (ingest.ingest_behavior, ingest.INGEST_BEHAVIOR_SQL),
+    (ingest.ingest_access_log, ingest.INGEST_ACCESS_LOG_SQL),
+    (ingest.ingest_sensor, ingest.INGEST_SENSOR_SQL),
     (items.item_window_counts, items.ITEM_WINDOW_COUNTS_SQL),
     (items.hot_items, items.HOT_ITEMS_SQL),
     (items.hot_items_all_behaviors, items.HOT_ITEMS_ALL_BEHAVIORS_SQL),
