@@ -143,3 +143,16 @@ def test_hot_items_job_stream_equals_batch_replay(spark, odd_dir):
     from tidemark.streaming.late_urls import hot_items_job_stream
     got = hot_items_job_stream(spark, odd_dir)
     assert rows_of_spark(got) == rows_of_spark(behavior_jobs.hot_items_job(spark, odd_dir))
+
+
+def test_text_files_read_as_stream_keep_every_line(spark, odd_dir):
+    from tidemark.sources.files import scan_text
+    from tidemark.streaming.continuous import batch_writer, read_batches, run_available
+    folder = tempfile.mkdtemp(prefix="text-") + "/lines"
+    lines = spark.read.parquet(f"{odd_dir}/text_lines.parquet").select("line")
+    lines.write.option("lineSep", "\n").text(folder)
+    work = tempfile.mkdtemp(prefix="text-stream-")
+    run_available(scan_text(spark, folder, stream=True), work + "/cp", "append", batch_writer(work + "/out"))
+    got = read_batches(spark, work + "/out", "value string")
+    assert rows_of_spark(got) == rows_of_spark(lines.withColumnRenamed("line", "value"))
+    assert rows_of_spark(scan_text(spark, folder)) == rows_of_spark(lines.withColumnRenamed("line", "value"))
