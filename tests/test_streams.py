@@ -156,3 +156,8 @@ def test_text_files_read_as_stream_keep_every_line(spark, odd_dir):
     got = read_batches(spark, work + "/out", "value string")
     assert rows_of_spark(got) == rows_of_spark(lines.withColumnRenamed("line", "value"))
     assert rows_of_spark(scan_text(spark, folder)) == rows_of_spark(lines.withColumnRenamed("line", "value"))
+
+
+def test_session_stream_equals_batch(spark, odd_dir):
+    got = streams.sensor_sessions_stream(spark, odd_dir)
+    assert rows_of_spark(got) == rows_of_spark(sensors.sensor_sessions(spark, odd_dir))

@@ -210,3 +210,25 @@ def retract_changelog_stream(spark: SparkSession, base_dir: str, work: str | Non
 
     run_available(counts, fs.join(work, "checkpoint"), "update", emit)
     return spark.read.parquet(out_dir).drop("batch")
+
+
+def sensor_sessions_stream(spark: SparkSession, base_dir: str, gap: int = 60, delay: str = "1 hour",
+                           work: str | None = None) -> DataFrame:
+    """Per-sensor gap sessions as a stream: Spark session windows in append mode, each
+    session emitted once when the watermark passes its end."""
+    work = work or scratch_path(spark, "sensor-sessions-stream")
+    source = table_stream(spark, base_dir, "sensor_readings")
+
+    def build(s: DataFrame) -> DataFrame:
+        rows = s.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
+        number = F.when(~F.isnan("temperature"), F.col("temperature"))
+        return rows.groupBy("sensor_id", F.session_window("ts", f"{gap} seconds")).agg(
+            F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("ts"), F.max(number).alias("temperature"))
+
+    marker = {"seq": -1, "sensor_id": "", "epoch_s": END_OF_INPUT_EPOCH_S, "temperature": None}
+    return _replay_to_end(spark, source, build, marker, work, "append",
+                          lambda b: b.select("sensor_id", F.col("session_window.start").alias("session_start"),
+                                             F.col("session_window.end").alias("session_end"), "cnt", "ts",
+                                             "temperature"),
+                          "sensor_id string, session_start timestamp, session_end timestamp, cnt bigint, "
+                          "ts timestamp, temperature double")
