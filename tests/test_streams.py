@@ -161,3 +161,12 @@ def test_text_files_read_as_stream_keep_every_line(spark, odd_dir):
 def test_session_stream_equals_batch(spark, odd_dir):
     got = streams.sensor_sessions_stream(spark, odd_dir)
     assert rows_of_spark(got) == rows_of_spark(sensors.sensor_sessions(spark, odd_dir))
+
+
+def test_session_stream_merges_readings_one_gap_apart(spark):
+    base = tempfile.mkdtemp(prefix="sessions-")
+    rows = [(1, "s", 1772409600, 1.0), (2, "s", 1772409660, 2.0), (3, "s", 1772409721, 3.0)]
+    spark.createDataFrame(rows, "seq long, sensor_id string, epoch_s long, temperature double") \
+        .write.parquet(os.path.join(base, "sensor_readings.parquet"))
+    got = sorted((r.cnt, r.temperature) for r in streams.sensor_sessions_stream(spark, base).collect())
+    assert got == [(1, 3.0), (2, 2.0)]
