@@ -170,3 +170,8 @@ def test_session_stream_merges_readings_one_gap_apart(spark):
         .write.parquet(os.path.join(base, "sensor_readings.parquet"))
     got = sorted((r.cnt, r.temperature) for r in streams.sensor_sessions_stream(spark, base).collect())
     assert got == [(1, 3.0), (2, 2.0)]
+
+
+def test_partials_stream_equals_batch(spark, sf0001):
+    got = streams.hourly_page_views_partials_stream(spark, sf0001)
+    assert rows_of_spark(got) == rows_of_spark(pageviews.hourly_page_views_partials(spark, sf0001))

@@ -232,3 +232,27 @@ def sensor_sessions_stream(spark: SparkSession, base_dir: str, gap: int = 60, de
                                              "temperature"),
                           "sensor_id string, session_start timestamp, session_end timestamp, cnt bigint, "
                           "ts timestamp, temperature double")
+
+
+def hourly_page_views_partials_stream(spark: SparkSession, base_dir: str, bucket_fn=None,
+                                      delay: str = "12 hours", work: str | None = None) -> DataFrame:
+    """Hourly views counted per bucket in append mode; each closed hour's bucket counts
+    arrive together in one micro-batch, where they become running subtotals."""
+    from tidemark.operators.windows import running_subtotals
+    from tidemark.plans.pageviews import row_bucket
+    work = work or scratch_path(spark, "hourly-partials-stream")
+    source = table_stream(spark, base_dir, "user_behavior")
+
+    def build(s: DataFrame) -> DataFrame:
+        views = s.where(F.col("behavior") == "pv")
+        bucket = (bucket_fn or row_bucket)(views)
+        views = views.withColumn("bucket", bucket).withColumn("ts", F.timestamp_seconds("epoch_s"))
+        return views.withWatermark("ts", delay).groupBy(F.window("ts", "1 hour"), "bucket").count()
+
+    def subtotals(batch: DataFrame) -> DataFrame:
+        counts = batch.select(F.col("window.end").alias("window_end"), "bucket", F.col("count").alias("cnt"))
+        return running_subtotals(counts, "window_end", "bucket", "cnt")
+
+    marker = {"behavior": "pv", "epoch_s": END_OF_INPUT_EPOCH_S}
+    return _replay_to_end(spark, source, build, marker, work, "append", subtotals,
+                          "window_end timestamp, bucket int, cnt bigint")
