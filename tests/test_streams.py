@@ -175,3 +175,8 @@ def test_session_stream_merges_readings_one_gap_apart(spark):
 def test_partials_stream_equals_batch(spark, sf0001):
     got = streams.hourly_page_views_partials_stream(spark, sf0001)
     assert rows_of_spark(got) == rows_of_spark(pageviews.hourly_page_views_partials(spark, sf0001))
+
+
+def test_salted_stream_equals_plain_count(spark, sf0001):
+    got = streams.hourly_page_views_salted_stream(spark, sf0001)
+    assert rows_of_spark(got) == rows_of_spark(pageviews.hourly_page_views(spark, sf0001))

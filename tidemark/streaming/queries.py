@@ -256,3 +256,24 @@ def hourly_page_views_partials_stream(spark: SparkSession, base_dir: str, bucket
     marker = {"behavior": "pv", "epoch_s": END_OF_INPUT_EPOCH_S}
     return _replay_to_end(spark, source, build, marker, work, "append", subtotals,
                           "window_end timestamp, bucket int, cnt bigint")
+
+
+def hourly_page_views_salted_stream(spark: SparkSession, base_dir: str, bucket_fn=None,
+                                    delay: str = "12 hours", work: str | None = None) -> DataFrame:
+    """Hourly views counted per bucket, then summed per hour by a second stateful
+    aggregation over the first one's window (both in append mode); one total per hour."""
+    from tidemark.plans.pageviews import row_bucket
+    work = work or scratch_path(spark, "hourly-salted-stream")
+    source = table_stream(spark, base_dir, "user_behavior")
+
+    def build(s: DataFrame) -> DataFrame:
+        views = s.where(F.col("behavior") == "pv")
+        bucket = (bucket_fn or row_bucket)(views)
+        views = views.withColumn("bucket", bucket).withColumn("ts", F.timestamp_seconds("epoch_s"))
+        per_bucket = views.withWatermark("ts", delay).groupBy(F.window("ts", "1 hour"), "bucket").count()
+        return per_bucket.groupBy("window").agg(F.sum("count").alias("cnt"))
+
+    marker = {"behavior": "pv", "epoch_s": END_OF_INPUT_EPOCH_S}
+    return _replay_to_end(spark, source, build, marker, work, "append",
+                          lambda b: b.select(F.col("window.end").alias("window_end"), "cnt"),
+                          "window_end timestamp, cnt bigint")
