@@ -21,12 +21,14 @@ def test_csv_round_trip_keeps_odd_text(spark):
 def test_latest_temperature_upsert_is_idempotent(spark):
     url = f"jdbc:derby:{tempfile.mkdtemp(prefix='db-')}/db;create=true"
     batch1 = spark.createDataFrame([("a", 1, 1.0), ("a ", 2, 5.0)], "sensor_id string, seq long, temperature double")
-    batch2 = spark.createDataFrame([("a", 3, 2.0), ("b", 4, float("nan"))], "sensor_id string, seq long, temperature double")
+    batch2 = spark.createDataFrame([("a", 3, 2.0), ("b", 4, float("nan")), ("c", 5, None)],
+                                   "sensor_id string, seq long, temperature double")
     for batch in (batch1, batch2, batch2, batch1):
         deliveries.upsert_latest(spark, batch, url)
-    got = {(r.sensor_id, None if r.temperature != r.temperature else r.temperature)
-           for r in deliveries.read_latest(spark, url).collect()}
-    assert got == {("a", 2.0), ("a ", 5.0), ("b", None)}
+    def shown(t):
+        return "null" if t is None else ("nan" if t != t else t)
+    got = {(r.sensor_id, shown(r.temperature)) for r in deliveries.read_latest(spark, url).collect()}
+    assert got == {("a", 2.0), ("a ", 5.0), ("b", "nan"), ("c", "null")}
 
 
 def test_count_table_matches_group_count(spark, odd_dir):
