@@ -9,13 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tidemark.session import scratch_path
 from tidemark.sinks import fs
-from tidemark.sources.lines import parse_access_lines, parse_behavior_lines
+from tidemark.sources.lines import parse_access_lines
 from tidemark.operators.text import split_tokens
-from tidemark.streaming.continuous import (END_OF_INPUT_EPOCH_S, batch_writer, read_batches,
+from tidemark.streaming.continuous import (END_OF_INPUT_EPOCH_S, batch_writer, bounded_watermark, read_batches,
                                            run_available, signal_end_of_input, table_stream,
                                            with_end_of_input)
 
@@ -90,7 +89,7 @@ def hot_urls_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str =
 
     def build(s: DataFrame) -> DataFrame:
         reqs = parse_access_lines(s, on_bad="drop").accepted
-        return (reqs.withWatermark("ts", delay)
+        return (bounded_watermark(reqs, "ts", delay)
                 .groupBy(F.window("ts", "10 minutes", "5 seconds"), "url").count())
 
     marker = {"seq": -1, "line": END_OF_INPUT_ACCESS_LINE}
@@ -156,14 +155,6 @@ def sink_stream_files(spark: SparkSession, base_dir: str, work: str | None = Non
     return spark.read.schema(READING_CSV_SCHEMA).options(**CSV_READ_OPTIONS).csv(out)
 
 
-def behaviour_stream_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accepted behaviour rows from the raw-line stream (bad lines dropped)."""
-    return parse_behavior_lines(table_stream(spark, base_dir, "behavior_lines"), on_bad="drop").accepted
-
-
-def schema_of(ddl: str) -> StructType:
-    return StructType.fromDDL(ddl)
-
 
 def running_sensor_aggregates(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
     """Per-sensor running minimum reading and running temperature sum as an update-mode
