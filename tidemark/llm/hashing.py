@@ -52,10 +52,12 @@ class Words(NamedTuple):
         return range_hashes(self.sums, start, end)
 
 
-def prefix_sums(data: np.ndarray) -> np.ndarray:
+def prefix_sums(data: np.ndarray, values: np.ndarray | None = None) -> np.ndarray:
+    """Running sums that hash any byte range; other ``values`` of the 256 bytes give other hashes."""
     power, _ = powers(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * power[:len(data)], out=sums[1:])
+    terms = data.astype(np.uint64) + np.uint64(1) if values is None else values[data]
+    np.cumsum(terms * power[:len(data)], out=sums[1:])
     return sums
 
 
