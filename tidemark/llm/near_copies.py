@@ -119,8 +119,9 @@ def find_classes(documents: DataFrame, least: float = LIKE) -> DataFrame:
     exactly share their row key.
 
     Equal texts are merged first, so that each different text is compared once. Texts that
-    share a band are then compared with one of them; only where that leaves a band in several
-    classes are its other pairs across these classes compared. Nothing is capped.
+    share a band are then compared with one of them, never all with all. Where that leaves a
+    band in several classes, a text of its smallest class is compared with the other classes,
+    in turns, until a turn over all bands finds no link.
     """
     key, text_key = F.xxhash64("doc_id", "text"), F.when(F.col("text").isNull(), F.xxhash64("doc_id", F.lit(1))).otherwise(F.xxhash64("text"))
     documents = documents.select("doc_id", "text")
@@ -129,8 +130,8 @@ def find_classes(documents: DataFrame, least: float = LIKE) -> DataFrame:
     nodes = signed.groupBy("text_key").agg(F.min("row_key").alias("node"))
     banded = signed.join(nodes.select(F.col("node").alias("row_key")), "row_key", "left_semi").select(
         F.col("row_key").alias("node"), F.explode("bands").alias("band")).distinct()
-    shared = banded.groupBy("band").agg(F.min("node").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = written(banded.join(shared, "band"), "shared-bands")
+    sizes = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
+    shared = written(banded.join(sizes, "band"), "shared-bands")
 
     involved = written(shared.select("node").distinct(), "near-copy-texts")
     passing = Blocks(involved, "node")
@@ -139,17 +140,29 @@ def find_classes(documents: DataFrame, least: float = LIKE) -> DataFrame:
                   .join(involved, "node", "left_semi").select("node", "text"), ["node", "text"],
                   _shingle_sets, "shingles binary", as_bytes=True).dropDuplicates(["node"]), "shingle-sets")
 
-    pairs = shared.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
-    links = written(_alike(pairs, sets, least), "near-copy-links")
+    # The text that all others of a group were made from has the commonest bands, so it is in
+    # the largest groups; in each band the most central text stands for the others.
+    central = shared.groupBy("node").agg(F.sum("size").alias("weight"))
+    heads = shared.join(central, "node").groupBy("band").agg(F.max_by("node", F.struct("weight", "node")).alias("head"))
+    pairs = shared.join(heads, "band").where("node != head").select(F.least("node", "head").alias("a"), F.greatest("node", "head").alias("b"))
+    links = written(_alike(pairs.distinct(), sets, least), "near-copy-links")
     found = components(links)
-    classed = shared.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
-    mixed = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    rest = written(classed.join(mixed.select("band"), "band"), "mixed-bands")
-    left, right = (rest.select("band", F.col("node").alias(n), F.col("class").alias(f"{n}_class")) for n in "ab")
-    across = left.join(right, "band").where("a_class < b_class").select("a", "b").distinct()
-    more = written(_alike(across, sets, least), "more-links")
-    if not more.isEmpty():
-        found = components(links.union(more))
+    turn = 0
+    while True:
+        turn += 1
+        classed = shared.join(found, "node", "left").select("band", "node", F.coalesce("component", "node").alias("class"))
+        mixed = classed.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+        rest = written(classed.join(mixed.select("band"), "band"), "mixed-bands")
+        chance = F.xxhash64("node", "band", F.lit(turn))
+        heads = (rest.groupBy("band", "class").agg(F.count("*").alias("n"), F.min(F.struct(chance, "node")).alias("one"))
+                 .groupBy("band").agg(F.min(F.struct("n", "one", "class")).alias("head")))
+        pairs = rest.join(heads, "band").where(F.col("class") != F.col("head.class")).select(
+            F.least("node", "head.one.node").alias("a"), F.greatest("node", "head.one.node").alias("b"))
+        new = written(_alike(pairs.distinct(), sets, least), "near-copy-links")
+        if new.isEmpty():
+            break
+        links = links.union(new)
+        found = components(links)
 
     classes = (signed.select("doc_id", "row_key", "text_key").join(nodes, "text_key")
                .join(found, "node", "left").withColumn("class", F.coalesce("component", "node")))

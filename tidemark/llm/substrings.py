@@ -21,6 +21,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,11 +122,18 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
                        .select("key", "block.*"), f"blocks-of-{size}")
         shared = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
         shared = shared.where("n > 1").select("core", (F.col("least") == F.col("most")).alias("equal"))
-        found = written(rows.join(shared, "core").select("key", "low", "equal"), f"repeats-of-{size}")
-        settled.append(found.where("equal").select("key", F.struct("low", F.lit(size).alias("size")).alias("range")))
+        found = written(rows.join(shared, "core"), f"repeats-of-{size}")
+        covered = F.struct("low", F.lit(size).alias("size")).alias("range")
+        settled.append(found.where("equal").select("key", covered))
         if smaller is None:
             break
-        unsettled = written(found.where("NOT equal").groupBy("key").agg(F.collect_list("low").alias("lows")), f"open-blocks-of-{size}")
+        # Of blocks that are equal as a whole, one goes on for the others to be compared with.
+        mixed = found.where("NOT equal")
+        wholes = mixed.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "low")).alias("one"))
+        mixed = written(mixed.join(wholes, ["core", "whole"]).select(
+            "key", "low", (F.col("n") > 1).alias("equal"), (F.struct("key", "low") == F.col("one")).alias("open")), f"mixed-of-{size}")
+        settled.append(mixed.where("equal").select("key", covered))
+        unsettled = written(mixed.where("open").groupBy("key").agg(F.collect_list("low").alias("lows")), f"open-blocks-of-{size}")
 
         def cut(batches, size=size, smaller=smaller):
             for batch in batches:
@@ -141,16 +149,17 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, settled).groupBy("key").agg(F.collect_list("range").alias("ranges"))
 
 
-def _removal(text: bytes, ranges: list[dict]) -> tuple[list[dict], bytes]:
-    """Merged spans of bytes to remove, and what is left."""
-    spans: list[list[int]] = []
-    for low, high in sorted((max(r["low"], 0), min(r["low"] + r["size"] - 1, len(text) - LENGTH)) for r in ranges):
-        if spans and low <= spans[-1][1]:
-            spans[-1][1] = max(spans[-1][1], high + LENGTH)
-        else:
-            spans.append([low, high + LENGTH])
-    edges = [0, *(edge for span in spans for edge in span), len(text)]
-    return [{"start": a, "end": b} for a, b in spans], b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
+def _removal(text: bytes, low: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, bytes]:
+    """Merged spans of bytes to remove, as one row each, and what is left."""
+    if not len(low):
+        return np.zeros((0, 2), np.int32), text
+    order = np.argsort(low)
+    start = np.maximum(low[order], 0)
+    end = np.maximum.accumulate(np.minimum(low[order] + size[order] - 1, len(text) - LENGTH)) + LENGTH
+    first = np.concatenate(([True], start[1:] > end[:-1]))
+    spans = np.column_stack((start[first], end[np.append(first[1:], True)]))
+    edges = [0, *spans.ravel().tolist(), len(text)]
+    return spans, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -173,12 +182,17 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
 
     def remove(batches):
         for batch in batches:
-            pairs = zip(batch.column("text").cast(pa.binary()).to_pylist(), batch.column("ranges").to_pylist())
-            removed, rest = zip(*(_removal(text or b"", ranges or []) for text, ranges in pairs))
+            ranges = batch.column("ranges")
+            low, size = (ranges.flatten().field(i).to_numpy() for i in range(2))
+            cuts = np.cumsum(pc.fill_null(pc.list_value_length(ranges), 0).to_numpy())[:-1]
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            removed, rest = zip(*map(_removal, (t or b"" for t in texts), np.split(low, cuts), np.split(size, cuts)))
+            every = np.concatenate(removed).astype(np.int32)
+            offsets = np.concatenate(([0], np.cumsum([len(spans) for spans in removed]))).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in columns),
-                 pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))), pa.array(rest, pa.binary())],
-                names=[*columns, "removed", "kept"])
+                 pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays([every[:, 0], every[:, 1]], ["start", "end"])),
+                 pa.array(rest, pa.binary())], names=[*columns, "removed", "kept"])
 
     cut = keyed.where(concerned).join(ranges, "key", "left").select(*kept, "ranges").mapInArrow(remove, schema)
     return keyed.where(~concerned).select(*kept, *whole).unionByName(cut)
