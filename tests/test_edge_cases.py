@@ -9,11 +9,10 @@ from tidemark.operators.alerts import rising_alerts
 from tidemark.operators.arrival import with_max_before
 from tidemark.operators.lateness import too_late_for_all
 from tidemark.operators.ranking import top_n
-from tidemark.operators.sessions import with_session_start
 from tidemark.operators.text import tokenize
 from tidemark.operators.windows import expand_runs, sliding_counts
 from tidemark.plans.pageviews import hourly_totals
-from tidemark.plans.sensors import tag_readings
+from tidemark.plans.sensors import sensor_sessions, tag_readings
 from tidemark.plans.urls import counts_with_lateness
 from tidemark.sources.lines import parse_behavior_lines, parse_sensor_lines
 
@@ -38,10 +37,14 @@ def test_top_n_breaks_ties_by_key(spark):
     assert got == [(1, 1), (2, 2), (3, 3), (4, 4), (5, 5)]
 
 
-def test_readings_one_gap_apart_share_a_session(spark):
-    df = spark.createDataFrame([("s", H), ("s", H + 60), ("s", H + 121)], "sensor_id string, t long")
-    starts = with_session_start(df, ["sensor_id"], "t", 60).groupBy("session_start").count().collect()
-    assert sorted((r.session_start - H, r["count"]) for r in starts) == [(0, 2), (121, 1)]
+def test_sessions_keep_tied_readings_together_and_split_after_the_gap(spark, tmp_path):
+    # Made-up readings: many at the same second, in several files.
+    times = [0] * 500 + [60] * 500 + [121] * 500 + [300]
+    rows = [("s", H + t, float(i), i) for i, t in enumerate(times)]
+    (spark.createDataFrame(rows, "sensor_id string, epoch_s long, temperature double, seq long")
+     .repartition(7).write.parquet(str(tmp_path / "sensor_readings.parquet")))
+    got = sensor_sessions(spark, str(tmp_path)).orderBy("session_start").collect()
+    assert [(r.cnt, r.temperature) for r in got] == [(1000, 999.0), (500, 1499.0), (1, 1500.0)]
 
 
 def test_threshold_tags_nan_as_low(spark):

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import behavior_jobs, ingest, items, pageviews, sensors, urls, words
+from tidemark.plans import behavior_jobs, ingest, items, pageviews, sensors, shoppers, urls, words
 
 CASES = [
     (ingest.ingest_behavior, ingest.INGEST_BEHAVIOR_SQL),
@@ -19,6 +19,9 @@ CASES = [
     (pageviews.hourly_page_views_salted, pageviews.HOURLY_PAGE_VIEWS_SQL),
     (behavior_jobs.hourly_page_views_job, behavior_jobs.HOURLY_PAGE_VIEWS_JOB_SQL),
     (behavior_jobs.page_views_salted_job, behavior_jobs.HOURLY_PAGE_VIEWS_JOB_SQL),
+    (shoppers.category_conversion_report, shoppers.CATEGORY_CONVERSION_SQL),
+    (shoppers.abandoned_carts_report, shoppers.ABANDONED_CARTS_SQL),
+    (shoppers.hourly_unique_visitors, shoppers.HOURLY_UNIQUE_VISITORS_SQL),
     (urls.url_window_counts, urls.URL_WINDOW_COUNTS_SQL),
     (urls.hot_urls, urls.HOT_URLS_SQL),
     (urls.hot_urls_job, urls.HOT_URLS_JOB_SQL),

@@ -3,11 +3,14 @@
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of_spark
-from tidemark.plans import items, pageviews, sensors, words
+from tidemark.plans import items, pageviews, sensors, urls, words
+from tidemark.streaming import late_urls
 from tidemark.streaming import queries as streams
+from tidemark.streaming.continuous import ClosedInputError
 
 
 def test_hot_items_stream_equals_batch_and_rerun_adds_nothing(spark, sf0001):
@@ -180,3 +183,44 @@ def test_partials_stream_equals_batch(spark, sf0001):
 def test_salted_stream_equals_plain_count(spark, sf0001):
     got = streams.hourly_page_views_salted_stream(spark, sf0001)
     assert rows_of_spark(got) == rows_of_spark(pageviews.hourly_page_views(spark, sf0001))
+
+
+def in_two_parts(spark, base, table, order):
+    """A folder for the table, and a function that adds the first or second half of its rows."""
+    folder = tempfile.mkdtemp(prefix="two-parts-")
+    rows = spark.read.parquet(f"{base}/{table}.parquet")
+    middle = rows.approxQuantile(order, [0.5], 0.0)[0]
+    target = os.path.join(folder, f"{table}.parquet")
+    os.makedirs(target)
+
+    def add(half):
+        part = os.path.join(folder, f"half{half}")
+        rows.where(F.col(order) > middle if half else F.col(order) <= middle).coalesce(1).write.parquet(part)
+        for file in part_files(part):
+            os.link(file, os.path.join(target, f"half{half}.parquet"))
+    return folder, add
+
+
+@pytest.mark.parametrize("stream,batch,table,order", [
+    (streams.hot_items_stream, items.hot_items, "user_behavior", "epoch_s"),
+    (streams.hourly_page_views_stream, pageviews.hourly_page_views, "user_behavior", "epoch_s"),
+    (streams.hot_urls_stream, urls.hot_urls, "access_lines", "seq"),
+    (late_urls.hot_urls_late_data_job, urls.hot_urls_revised, "access_lines", "seq"),
+])
+def test_a_drained_stream_goes_on_with_new_files(spark, sf0001, stream, batch, table, order):
+    folder, add = in_two_parts(spark, sf0001, table, order)
+    work = tempfile.mkdtemp(prefix="drained-")
+    add(0)
+    stream(spark, folder, work=work, close=False)
+    add(1)
+    assert rows_of_spark(stream(spark, folder, work=work)) == rows_of_spark(batch(spark, sf0001))
+
+
+def test_a_closed_stream_refuses_new_files(spark, sf0001):
+    folder, add = in_two_parts(spark, sf0001, "user_behavior", "epoch_s")
+    work = tempfile.mkdtemp(prefix="closed-")
+    add(0)
+    streams.hourly_page_views_stream(spark, folder, work=work)
+    add(1)
+    with pytest.raises(ClosedInputError):
+        streams.hourly_page_views_stream(spark, folder, work=work)

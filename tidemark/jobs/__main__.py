@@ -80,8 +80,10 @@ def stream_word_count(spark, args):
         host, port = args.socket.rsplit(":", 1)
         lines = spark.readStream.format("socket").option("host", host).option("port", int(port)).load()
     else:
-        lines = spark.readStream.text(args.input)
-    counts = running_word_counts_stream(spark, lines.withColumnRenamed("value", "line"), args.output)
+        from tidemark.sources.files import scan_text
+        lines = scan_text(spark, args.input, stream=True)
+    counts = running_word_counts_stream(spark, lines.withColumnRenamed("value", "line"), args.output,
+                                        "1 second" if args.socket or args.continuous else None)
     _write(counts, args.output, "counts")
 
 

@@ -51,43 +51,3 @@ def as_rank_rows(df: DataFrame, window_col: str, key_col: str, cnt_col: str = "c
     return df.select(window_col, F.col("rank").cast("int").alias("rank"), key_col,
                      F.col(cnt_col).cast("bigint").alias("cnt"))
 
-
-
-def top_n_sliding(runs: DataFrame, key: str, slide: int, size: int, n: int = 5,
-                  heavy_keys: int = 1024) -> DataFrame:
-    """Exact top ``n`` per window end from constant-count runs (see ``sliding_runs``),
-    without expanding every run into all of its window ends.
-
-    1. The ``heavy_keys`` keys with the largest run volume are found with a distributed
-       top-K; that table has at most ``heavy_keys`` rows, so broadcasting it is safe.
-    2. Their runs alone are expanded and ranked: the ``n``-th best of them at a window
-       end, ``L(e)``, can only be lower than or equal to the ``n``-th best of all keys.
-       Window ends with fewer than ``n`` heavy keys get ``L = 0``.
-    3. Per block of ``size`` seconds, ``min L``; a run whose count is below the minimum
-       over the blocks it touches is below the ``n``-th best at each of its window ends,
-       so it cannot be ranked and is dropped.
-    4. The remaining runs are expanded and ranked as usual.
-
-    The runs are written once under the checkpoint folder, since four branches read them.
-    """
-    from tidemark.operators.windows import expand_runs, slot_start
-    from tidemark.session import write_intermediate
-    # The runs feed four branches below; write them once instead of recomputing them.
-    runs = write_intermediate(runs, "sliding-runs")
-    volume = runs.groupBy(key).agg(F.sum(F.col("cnt") * (F.col("_b") - F.col("_a"))).alias("_v"))
-    heavy = volume.orderBy(F.col("_v").desc(), F.col(key).asc()).limit(heavy_keys).select(key)
-    heavy_counts = expand_runs(runs.join(F.broadcast(heavy), key), [key], slide)
-    nth = (top_n(heavy_counts, "window_end", "cnt", key, n).where(F.col("rank") == n)
-           .select("window_end", F.col("cnt").alias("_l")))
-    ends_per_block = size // slide
-    block = slot_start(F.col("window_end") - F.lit(slide), size)
-    bounds = (nth.groupBy(block.alias("_blk")).agg(F.min("_l").alias("_l"), F.count(F.lit(1)).alias("_k"))
-              .select("_blk", F.when(F.col("_k") == ends_per_block, F.col("_l")).otherwise(F.lit(0)).alias("_l")))
-    first_blk = slot_start(F.col("_a") - F.lit(slide), size)
-    last_blk = slot_start(F.col("_b") - F.lit(2 * slide), size)
-    touched = runs.select(key, "_a", "cnt", F.explode(F.sequence(first_blk, last_blk, F.lit(size).cast("bigint")))
-                          .alias("_blk"))
-    floor_per_run = (touched.join(bounds, "_blk", "left")
-                     .groupBy(key, "_a").agg(F.min(F.coalesce(F.col("_l"), F.lit(0))).alias("_floor")))
-    kept = runs.join(floor_per_run, [key, "_a"]).where(F.col("cnt") >= F.col("_floor")).drop("_floor")
-    return top_n(expand_runs(kept, [key], slide), "window_end", "cnt", key, n)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n_sliding
+from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n
 from tidemark.operators.windows import expand_runs, sliding_runs, to_ts
 from tidemark.sources.lines import read_table
 
@@ -34,7 +34,7 @@ def item_counts(behavior: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES
 
 def rank_items(runs: DataFrame, n: int = 5, size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
     """Top ``n`` items per window end from item runs."""
-    ranked = top_n_sliding(runs, "item_id", slide, size, n)
+    ranked = top_n(expand_runs(runs, ["item_id"], slide), "window_end", "cnt", "item_id", n)
     return as_rank_rows(ranked.withColumn("window_end", to_ts("window_end")), "window_end", "item_id")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.alerts import rising_alerts
 from tidemark.operators.prefix import keyed_prefix
-from tidemark.operators.sessions import with_session_start
 from tidemark.operators.windows import slot_start, sliding_counts
+from tidemark.session import scratch_path
 from tidemark.sources.lines import parse_sensor_lines, read_table
 
 HIGH_THRESHOLD = 30.0
@@ -71,10 +71,18 @@ def route_side_output(spark: SparkSession, base_dir: str, threshold: float = SID
     return route(readings(spark, base_dir), threshold)
 
 
-def sensor_side_output_job(spark: SparkSession, base_dir: str, threshold: float = SIDE_THRESHOLD) -> DataFrame:
-    """The router over raw sensor lines; rejected lines are set aside."""
+def sensor_side_output_job(spark: SparkSession, base_dir: str, threshold: float = SIDE_THRESHOLD,
+                           out: str | None = None) -> DataFrame:
+    """The router over raw sensor lines, written to two outputs in one pass.
+
+    Below ``out``, ``readings/branch=main`` and ``readings/branch=side`` hold the two outputs and
+    ``rejected`` the lines that are no readings. Both outputs are returned."""
+    out = out or scratch_path(spark, "routed-readings")
     parsed = parse_sensor_lines(read_table(spark, base_dir, "sensor_lines"), on_bad="split")
-    return route(parsed.accepted, threshold)
+    routed = route(parsed.accepted, threshold)
+    routed.write.mode("overwrite").partitionBy("branch").parquet(f"{out}/readings")
+    parsed.rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    return spark.read.schema(routed.schema).parquet(f"{out}/readings").select(routed.columns)
 
 
 def running_min_by(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,15 +135,19 @@ def sensor_tumbling_reduce(spark: SparkSession, base_dir: str, size: int = 15) -
 
 
 def sensor_sessions(spark: SparkSession, base_dir: str, gap: int = 60) -> DataFrame:
-    """Per-sensor sessions split where readings are more than ``gap`` seconds apart."""
-    df = read_table(spark, base_dir, "sensor_readings")
-    marked = with_session_start(df, ["sensor_id"], "epoch_s", gap)
-    return marked.groupBy("sensor_id", "session_start").agg(
-        F.count(F.lit(1)).alias("cnt"), F.max("epoch_s").alias("_last"),
-        F.max(number(F.col("temperature"))).alias("temperature")) \
-        .select("sensor_id", F.timestamp_seconds("session_start").alias("session_start"),
-                F.timestamp_seconds(F.col("_last") + F.lit(gap)).alias("session_end"), "cnt",
-                F.timestamp_seconds("_last").alias("ts"), "temperature")
+    """Per-sensor sessions split where readings are more than ``gap`` seconds apart.
+
+    Sessions are merged within each input partition before the shuffle, so a busy sensor sends
+    its sessions and not its readings. A window of one second more than the gap, over whole
+    seconds, puts readings exactly one gap apart together.
+    """
+    spark.conf.set("spark.sql.sessionWindow.merge.sessions.in.local.partition", "true")
+    per_session = readings(spark, base_dir).groupBy("sensor_id", F.session_window("ts", f"{gap + 1} seconds")).agg(
+        F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"), F.count("*").alias("cnt"),
+        F.max(number(F.col("temperature"))).alias("temperature"))
+    return per_session.select("sensor_id", F.timestamp_seconds("first").alias("session_start"),
+                              F.timestamp_seconds(F.col("last") + gap).alias("session_end"), "cnt",
+                              F.timestamp_seconds("last").alias("ts"), "temperature")
 
 
 def rising_temperature_alerts(spark: SparkSession, base_dir: str, interval: int = 10) -> DataFrame:

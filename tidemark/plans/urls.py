@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.arrival import with_max_before
 from tidemark.operators.lateness import first_open_end, last_late_end, too_late_for_all
-from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n_sliding
+from tidemark.operators.ranking import as_rank_rows, report_blocks, top_n
 from tidemark.operators.windows import expand_runs, sliding_runs, to_ts
 from tidemark.session import write_intermediate
 from tidemark.sources.lines import parse_access_lines, read_table
@@ -40,7 +40,7 @@ def timed_requests(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rank_urls(runs: DataFrame, n: int = 5) -> DataFrame:
     """Top ``n`` URLs per window end from URL runs (see ``sliding_runs``)."""
-    ranked = top_n_sliding(runs.select("url", "_a", "_b", "cnt"), "url", SLIDE, SIZE, n)
+    ranked = top_n(expand_runs(runs.select("url", "_a", "_b", "cnt"), ["url"], SLIDE), "window_end", "cnt", "url", n)
     return as_rank_rows(ranked.withColumn("window_end", to_ts("window_end")), "window_end", "url")
 
 

@@ -1,10 +1,12 @@
 """Running the queries as Structured Streaming jobs.
 
 * ``table_stream`` reads a Parquet table (or folder) as a file stream.
-* ``with_end_of_input`` unions the stream with a job-owned control folder. A finite
-  replay ends by dropping one marker row with a far-future event time there: the
-  watermark then passes every real window, so each is emitted exactly once, while
-  the marker's own window never closes and so never reaches the output.
+* ``with_end_of_input`` unions the stream with a job-owned control folder. Closing a
+  finite input drops one marker row with a far-future event time there: the watermark
+  then passes every real window, so each is emitted exactly once, while the marker's own
+  window never closes and so never reaches the output.
+* ``drain`` processes what is there and closes the input only if asked to. All later rows
+  would be late for a closed stream, so it refuses new files instead of losing them.
 * ``run_available`` drains everything available (``availableNow``) and stops;
   progress lives in the checkpoint folder, so a rerun resumes where it stopped.
 * ``batch_writer`` makes ``foreachBatch`` output idempotent: each micro-batch is
@@ -58,6 +60,35 @@ def signal_end_of_input(spark: SparkSession, control_dir: str, marker: dict, sch
     spark.createDataFrame(row, schema).coalesce(1).write.mode("append").parquet(control_dir)
 
 
+class ClosedInputError(RuntimeError):
+    """New files came for a stream whose input was closed."""
+
+
+def drain(spark: SparkSession, base_dir: str, name: str, work: str, run: Callable[[], object],
+          marker: dict, close: bool) -> None:
+    """Let ``run`` process the available files of a table; with ``close``, end the input too.
+
+    A stream that was only drained goes on with new files when it is run again. Closing
+    writes down which files there were, before the marker; a later run finishes an
+    interrupted close, and raises ``ClosedInputError`` if there are other files.
+    """
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    table = spark.read.parquet(path)
+    files, closed, control = set(table.inputFiles()), fs.join(work, "closed"), fs.join(work, "control")
+    if fs.exists(spark, fs.join(closed, "_SUCCESS")):
+        new = files - {row.file for row in spark.read.schema("file string").parquet(closed).collect()}
+        if new:
+            raise ClosedInputError(f"the input of {work} is closed; not read: {min(new)}")
+    else:
+        run()
+        if not close:
+            return
+        spark.createDataFrame([(file,) for file in files], "file string").write.mode("overwrite").parquet(closed)
+    if spark.read.schema(table.schema).parquet(control).isEmpty():
+        signal_end_of_input(spark, control, marker, table.schema)
+    run()
+
+
 def batch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | None = None,
                  fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` function writing each batch to ``out_dir/batch=<id>`` idempotently."""

@@ -25,8 +25,7 @@ from tidemark.operators.windows import sliding_counts
 from tidemark.session import scratch_path
 from tidemark.sinks import fs
 from tidemark.sources.lines import parse_access_lines
-from tidemark.streaming.continuous import (run_available, signal_end_of_input,
-                                           table_stream, with_end_of_input)
+from tidemark.streaming.continuous import drain, run_available, table_stream, with_end_of_input
 from tidemark.streaming.queries import END_OF_INPUT_ACCESS_LINE
 
 SIZE, SLIDE, DELAY, LATENESS = 600, 5, 1, 60
@@ -106,10 +105,9 @@ def hot_urls_late_data_stream(spark: SparkSession, base_dir: str, n: int = 5, wo
     control = fs.join(work, "control")
     reqs = parse_access_lines(with_end_of_input(source, spark, control), on_bad="drop").accepted
     step = _step(spark, work, n)
-    run_available(reqs, fs.join(work, "checkpoint"), "append", step)
-    if close_input:
-        signal_end_of_input(spark, control, {"seq": (1 << 62), "line": END_OF_INPUT_ACCESS_LINE}, source.schema)
-        run_available(reqs, fs.join(work, "checkpoint"), "append", step)
+    drain(spark, base_dir, "access_lines", work,
+          lambda: run_available(reqs, fs.join(work, "checkpoint"), "append", step),
+          {"seq": (1 << 62), "line": END_OF_INPUT_ACCESS_LINE}, close_input)
     rankings = spark.read.parquet(fs.join(work, "rankings"))
     last = rankings.groupBy("window_end").agg(F.max("batch").alias("batch"))
     final = rankings.join(last, ["window_end", "batch"]).select("window_end", "rank", "url", "cnt")
@@ -128,7 +126,7 @@ def final_rankings(spark: SparkSession, work: str, key: str) -> DataFrame:
 def ranked_line_stream(spark: SparkSession, base_dir: str, table: str, parse, key: str, size: int,
                        slide: int, delay: int, lateness: int, n: int = 5, counted=None,
                        work: str | None = None, marker_line: str = END_OF_INPUT_ACCESS_LINE,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = None, close: bool = True) -> DataFrame:
     """Rank ``key`` per sliding window over a stream of raw lines, replaying exactly what
     a stream with the given watermark ``delay`` and ``lateness`` counts; each window's
     ranking is emitted when it fires (and again after accepted late rows). Returns the
@@ -138,9 +136,8 @@ def ranked_line_stream(spark: SparkSession, base_dir: str, table: str, parse, ke
     control = fs.join(work, "control")
     rows = parse(with_end_of_input(source, spark, control), on_bad="drop").accepted
     step = _step(spark, work, n, key, size, slide, delay, lateness, counted)
-    run_available(rows, fs.join(work, "checkpoint"), "append", step)
-    signal_end_of_input(spark, control, {"seq": (1 << 62), "line": marker_line}, source.schema)
-    run_available(rows, fs.join(work, "checkpoint"), "append", step)
+    drain(spark, base_dir, table, work, lambda: run_available(rows, fs.join(work, "checkpoint"), "append", step),
+          {"seq": (1 << 62), "line": marker_line}, close)
     return final_rankings(spark, work, key)
 
 
@@ -166,8 +163,9 @@ def hot_urls_job_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: i
                               delay, 0, n, None, work)
 
 
-def hot_urls_late_data_job(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
+def hot_urls_late_data_job(spark: SparkSession, base_dir: str, n: int = 5, work: str | None = None,
+                           close: bool = True) -> DataFrame:
     """Final rankings of the late-data stream: the last ranking emitted for each window."""
-    return hot_urls_late_data_stream(spark, base_dir, n)[0]
+    return hot_urls_late_data_stream(spark, base_dir, n, work, close)[0]
 
 

@@ -3,6 +3,10 @@
 Each function runs a real streaming query over a table replayed as a file stream,
 keeps its progress under ``spark.checkpoint.dir`` (so a rerun with the same work
 folder emits nothing twice) and returns the rows the stream emitted, read back.
+
+Windowed queries close their input by default, which also emits the last windows. With
+``close=False`` they stop after the available files, and go on with new ones when they are
+run again with the same work folder.
 """
 
 from __future__ import annotations
@@ -14,8 +18,8 @@ from tidemark.session import scratch_path
 from tidemark.sinks import fs
 from tidemark.sources.lines import parse_access_lines
 from tidemark.operators.text import split_tokens
-from tidemark.streaming.continuous import (END_OF_INPUT_EPOCH_S, batch_writer, bounded_watermark, read_batches,
-                                           run_available, signal_end_of_input, table_stream,
+from tidemark.streaming.continuous import (END_OF_INPUT_EPOCH_S, batch_writer, bounded_watermark, drain, read_batches,
+                                           run_available, table_stream,
                                            with_end_of_input)
 
 RANKED = "window_end timestamp, rank int, {key} {key_type}, cnt bigint"
@@ -32,23 +36,23 @@ def rank_closed_windows(n: int, key: str):
     return rank
 
 
-def _replay_to_end(spark: SparkSession, source: DataFrame, build, marker: dict, work: str,
-                   output_mode: str, transform, schema: str) -> DataFrame:
-    control = fs.join(work, "control")
+def _replay(spark: SparkSession, base_dir: str, name: str, build, marker: dict, work: str,
+            transform, schema: str, close: bool) -> DataFrame:
+    """Run an append-mode query over a table's available files; ``close`` ends its input."""
     out = fs.join(work, "out")
-    stream = build(with_end_of_input(source, spark, control))
+    stream = build(with_end_of_input(table_stream(spark, base_dir, name), spark, fs.join(work, "control")))
     write = batch_writer(out, transform)
-    run_available(stream, fs.join(work, "checkpoint"), output_mode, write)
-    signal_end_of_input(spark, control, marker, source.schema)
-    run_available(stream, fs.join(work, "checkpoint"), output_mode, write)
+    drain(spark, base_dir, name, work, lambda: run_available(stream, fs.join(work, "checkpoint"), "append", write),
+          marker, close)
     return read_batches(spark, out, schema)
 
 
 def hot_items_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str = "12 hours",
-                     work: str | None = None) -> DataFrame:
+                     work: str | None = None,
+                     close: bool = True) -> DataFrame:
     """Top ``n`` viewed items per sliding hour, each window emitted once after it closes."""
     work = work or scratch_path(spark, "hot-items-stream")
-    source = table_stream(spark, base_dir, "user_behavior")
+    table = "user_behavior"
 
     def build(s: DataFrame) -> DataFrame:
         views = s.where(F.col("behavior") == "pv").withColumn("ts", F.timestamp_seconds("epoch_s"))
@@ -57,24 +61,25 @@ def hot_items_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str
 
     marker = {"user_id": None, "item_id": None, "category_id": None, "behavior": "pv",
               "epoch_s": END_OF_INPUT_EPOCH_S}
-    return _replay_to_end(spark, source, build, marker, work, "append",
-                          rank_closed_windows(n, "item_id"), RANKED.format(key="item_id", key_type="bigint"))
+    return _replay(spark, base_dir, table, build, marker, work,
+                   rank_closed_windows(n, "item_id"), RANKED.format(key="item_id", key_type="bigint"), close)
 
 
 def hourly_page_views_stream(spark: SparkSession, base_dir: str, delay: str = "12 hours",
-                             work: str | None = None) -> DataFrame:
+                             work: str | None = None,
+                     close: bool = True) -> DataFrame:
     """Page views per tumbling hour, each hour emitted once after it closes."""
     work = work or scratch_path(spark, "hourly-views-stream")
-    source = table_stream(spark, base_dir, "user_behavior")
+    table = "user_behavior"
 
     def build(s: DataFrame) -> DataFrame:
         views = s.where(F.col("behavior") == "pv").withColumn("ts", F.timestamp_seconds("epoch_s"))
         return views.withWatermark("ts", delay).groupBy(F.window("ts", "1 hour")).count()
 
     marker = {"behavior": "pv", "epoch_s": END_OF_INPUT_EPOCH_S}
-    return _replay_to_end(spark, source, build, marker, work, "append",
-                          lambda b: b.select(F.col("window.end").alias("window_end"), F.col("count").alias("cnt")),
-                          "window_end timestamp, cnt bigint")
+    return _replay(spark, base_dir, table, build, marker, work,
+                   lambda b: b.select(F.col("window.end").alias("window_end"), F.col("count").alias("cnt")),
+                          "window_end timestamp, cnt bigint", close)
 
 
 # A well-formed access line far in the future, used only to close the last windows.
@@ -82,10 +87,11 @@ END_OF_INPUT_ACCESS_LINE = "0.0.0.0 - - 01/01/2200:00:00:00 +0000 GET /"
 
 
 def hot_urls_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str = "2 hours",
-                    work: str | None = None) -> DataFrame:
+                    work: str | None = None,
+                     close: bool = True) -> DataFrame:
     """Top ``n`` URLs per 10 min window sliding by 5 s over the parsed access-log stream."""
     work = work or scratch_path(spark, "hot-urls-stream")
-    source = table_stream(spark, base_dir, "access_lines")
+    table = "access_lines"
 
     def build(s: DataFrame) -> DataFrame:
         reqs = parse_access_lines(s, on_bad="drop").accepted
@@ -93,8 +99,8 @@ def hot_urls_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str =
                 .groupBy(F.window("ts", "10 minutes", "5 seconds"), "url").count())
 
     marker = {"seq": -1, "line": END_OF_INPUT_ACCESS_LINE}
-    return _replay_to_end(spark, source, build, marker, work, "append",
-                          rank_closed_windows(n, "url"), RANKED.format(key="url", key_type="string"))
+    return _replay(spark, base_dir, table, build, marker, work,
+                   rank_closed_windows(n, "url"), RANKED.format(key="url", key_type="string"), close)
 
 
 def append_rows(stream: DataFrame, work: str, schema: str) -> DataFrame:
@@ -126,12 +132,20 @@ def latest_per_key(spark: SparkSession, out_dir: str, key: str, schema: str) ->
     return rows.groupBy(key).agg(best).select(key, *[F.col(f"v.{c}").alias(c) for c in others])
 
 
-def running_word_counts_stream(spark: SparkSession, lines: DataFrame, work: str) -> DataFrame:
-    """Update-mode running counts of non-empty tokens; returns the final state."""
+def running_word_counts_stream(spark: SparkSession, lines: DataFrame, work: str,
+                               every: str | None = None) -> DataFrame:
+    """Update-mode running counts of non-empty tokens; returns the final state.
+
+    With ``every`` (such as ``"1 second"``) the query keeps running and writes the counts that
+    changed to ``work/out`` at that interval, until it is stopped."""
     words = lines.select(F.explode(split_tokens(F.col("line"))).alias("word")).where(F.length("word") > 0)
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     out = fs.join(work, "out")
-    run_available(counts, fs.join(work, "checkpoint"), "update", batch_writer(out))
+    if every:
+        (counts.writeStream.outputMode("update").foreachBatch(batch_writer(out))
+         .option("checkpointLocation", fs.join(work, "checkpoint")).trigger(processingTime=every).start().awaitTermination())
+    else:
+        run_available(counts, fs.join(work, "checkpoint"), "update", batch_writer(out))
     return latest_per_key(spark, out, "word", "word string, cnt bigint")
 
 
@@ -204,11 +218,12 @@ def retract_changelog_stream(spark: SparkSession, base_dir: str, work: str | Non
 
 
 def sensor_sessions_stream(spark: SparkSession, base_dir: str, gap: int = 60, delay: str = "1 hour",
-                           work: str | None = None) -> DataFrame:
+                           work: str | None = None,
+                     close: bool = True) -> DataFrame:
     """Per-sensor gap sessions as a stream: Spark session windows in append mode, each
     session emitted once when the watermark passes its end."""
     work = work or scratch_path(spark, "sensor-sessions-stream")
-    source = table_stream(spark, base_dir, "sensor_readings")
+    table = "sensor_readings"
 
     def build(s: DataFrame) -> DataFrame:
         rows = s.withColumn("ts", F.timestamp_seconds("epoch_s")).withWatermark("ts", delay)
@@ -217,22 +232,23 @@ def sensor_sessions_stream(spark: SparkSession, base_dir: str, gap: int = 60, de
             F.count(F.lit(1)).alias("cnt"), F.max("ts").alias("ts"), F.max(number).alias("temperature"))
 
     marker = {"seq": -1, "sensor_id": "", "epoch_s": END_OF_INPUT_EPOCH_S, "temperature": None}
-    return _replay_to_end(spark, source, build, marker, work, "append",
-                          lambda b: b.select("sensor_id", F.col("session_window.start").alias("session_start"),
+    return _replay(spark, base_dir, table, build, marker, work,
+                   lambda b: b.select("sensor_id", F.col("session_window.start").alias("session_start"),
                                              F.col("session_window.end").alias("session_end"), "cnt", "ts",
                                              "temperature"),
                           "sensor_id string, session_start timestamp, session_end timestamp, cnt bigint, "
-                          "ts timestamp, temperature double")
+                          "ts timestamp, temperature double", close)
 
 
 def hourly_page_views_partials_stream(spark: SparkSession, base_dir: str, bucket_fn=None,
-                                      delay: str = "12 hours", work: str | None = None) -> DataFrame:
+                                      delay: str = "12 hours", work: str | None = None,
+                     close: bool = True) -> DataFrame:
     """Hourly views counted per bucket in append mode; each closed hour's bucket counts
     arrive together in one micro-batch, where they become running subtotals."""
     from tidemark.operators.windows import running_subtotals
     from tidemark.plans.pageviews import row_bucket
     work = work or scratch_path(spark, "hourly-partials-stream")
-    source = table_stream(spark, base_dir, "user_behavior")
+    table = "user_behavior"
 
     def build(s: DataFrame) -> DataFrame:
         views = s.where(F.col("behavior") == "pv")
@@ -245,17 +261,19 @@ def hourly_page_views_partials_stream(spark: SparkSession, base_dir: str, bucket
         return running_subtotals(counts, "window_end", "bucket", "cnt")
 
     marker = {"behavior": "pv", "epoch_s": END_OF_INPUT_EPOCH_S}
-    return _replay_to_end(spark, source, build, marker, work, "append", subtotals,
-                          "window_end timestamp, bucket int, cnt bigint")
+    return _replay(spark, base_dir, table, build, marker, work,
+                   subtotals,
+                          "window_end timestamp, bucket int, cnt bigint", close)
 
 
 def hourly_page_views_salted_stream(spark: SparkSession, base_dir: str, bucket_fn=None,
-                                    delay: str = "12 hours", work: str | None = None) -> DataFrame:
+                                    delay: str = "12 hours", work: str | None = None,
+                     close: bool = True) -> DataFrame:
     """Hourly views counted per bucket, then summed per hour by a second stateful
     aggregation over the first one's window (both in append mode); one total per hour."""
     from tidemark.plans.pageviews import row_bucket
     work = work or scratch_path(spark, "hourly-salted-stream")
-    source = table_stream(spark, base_dir, "user_behavior")
+    table = "user_behavior"
 
     def build(s: DataFrame) -> DataFrame:
         views = s.where(F.col("behavior") == "pv")
@@ -265,6 +283,6 @@ def hourly_page_views_salted_stream(spark: SparkSession, base_dir: str, bucket_f
         return per_bucket.groupBy("window").agg(F.sum("count").alias("cnt"))
 
     marker = {"behavior": "pv", "epoch_s": END_OF_INPUT_EPOCH_S}
-    return _replay_to_end(spark, source, build, marker, work, "append",
-                          lambda b: b.select(F.col("window.end").alias("window_end"), "cnt"),
-                          "window_end timestamp, cnt bigint")
+    return _replay(spark, base_dir, table, build, marker, work,
+                   lambda b: b.select(F.col("window.end").alias("window_end"), "cnt"),
+                          "window_end timestamp, cnt bigint", close)
