@@ -138,11 +138,10 @@ def sensor_sessions(spark: SparkSession, base_dir: str, gap: int = 60) -> DataFr
     """Per-sensor sessions split where readings are more than ``gap`` seconds apart.
 
     Sessions are merged within each input partition before the shuffle, so a busy sensor sends
-    its sessions and not its readings. A window of one second more than the gap, over whole
-    seconds, puts readings exactly one gap apart together.
+    its sessions and not its readings. Readings exactly one gap apart share a session.
     """
     spark.conf.set("spark.sql.sessionWindow.merge.sessions.in.local.partition", "true")
-    per_session = readings(spark, base_dir).groupBy("sensor_id", F.session_window("ts", f"{gap + 1} seconds")).agg(
+    per_session = readings(spark, base_dir).groupBy("sensor_id", F.session_window("ts", f"{gap} seconds")).agg(
         F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"), F.count("*").alias("cnt"),
         F.max(number(F.col("temperature"))).alias("temperature"))
     return per_session.select("sensor_id", F.timestamp_seconds("first").alias("session_start"),
