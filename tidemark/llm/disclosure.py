@@ -81,41 +81,41 @@ def revealing_words(documents: DataFrame, text: str = "text") -> DataFrame:
 
     For a protected value and a word near it, disclosure is their pointwise mutual information
     over the corpus as a share of the value's own information: 1 if the word comes only with the
-    value, 0 if it comes anywhere. Different texts are counted. Words that stand near a value in
+    value, 0 if it comes anywhere. Documents are counted. Words that stand near a value in
     fewer than ``CONTEXTS`` different surroundings say nothing about it, so copies of one text do
     not make its words suspicious.
     """
     texts = documents.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
     near = (_with_spans(texts, "text", _literals()).where(F.size("_spans") > 0)
-            .select("text", F.xxhash64("text").alias("text_key"), F.explode("_spans").alias("span")))
+            .select("text", F.monotonically_increasing_id().alias("row"), F.explode("_spans").alias("span")))
     start, end = F.col("span.start"), F.col("span.end")
     before = F.substring(F.col("text"), F.greatest(start - REACH + 1, F.lit(1)), F.least(start, F.lit(REACH)))
     after = F.substring(F.col("text"), end + 1, F.lit(REACH))
     words = F.array_union(F.regexp_extract_all(before, F.lit(r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]{3,}(?![\p{L}\p{N}])"), F.lit(0)),
                           F.regexp_extract_all(after, F.lit(r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{3,}(?=[^\p{L}\p{N}])"), F.lit(0)))
-    near = written(near.select("text_key", F.xxhash64("span.value").alias("value"), F.xxhash64(before, after).alias("context"),
+    near = written(near.select("row", F.xxhash64("span.value").alias("value"), F.xxhash64(before, after).alias("context"),
                                F.transform(words, F.lower).alias("words")), "protected-values")
-    values = near.select("value", "text_key").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    pairs = near.select("value", "context", "text_key", F.explode("words").alias("word"))
+    values = near.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
+    pairs = near.select("value", "context", "row", F.explode("words").alias("word"))
     often = pairs.select("value", "word", "context").distinct().groupBy("value", "word").count().where(F.col("count") >= CONTEXTS)
-    both = pairs.select("value", "word", "text_key").distinct().groupBy("value", "word").agg(F.count("*").alias("n_both"))
+    both = pairs.select("value", "word", "row").distinct().groupBy("value", "word").agg(F.count("*").alias("n_both"))
     pairs = written(both.join(often.drop("count"), ["value", "word"]).join(values, "value"), "words-near-values")
-    total = texts.select(F.xxhash64("text")).distinct().count()
+    total = texts.count()
     wanted = pairs.select("word", F.xxhash64("word").alias("key")).distinct()
     if pairs.isEmpty():
         return pairs.select("word", F.lit(0.0).alias("disclosure"))
-    seen = _texts_with(texts, wanted).groupBy("word").agg(F.count("*").alias("n_word"))
+    seen = _words(texts, wanted).groupBy("word").agg(F.count("*").alias("n_word"))
     share = lambda n: F.col(n) / F.lit(float(total))
     told = F.log(share("n_both") / (share("n_value") * share("n_word"))) / -F.log(share("n_value"))
     return (pairs.where(F.col("n_value") < total).join(seen, "word")
             .groupBy("word").agg(F.max(told).alias("disclosure")))
 
 
-def _texts_with(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``text_key`` and ``word`` for each different text that has one of the wanted words."""
-    filter_ = Blocks(wanted, "key")
-    return (texts.select(F.xxhash64("text").alias("text_key"), F.explode(F.array_distinct(F.split(F.lower("text"), _WORD))).alias("word"))
-            .where(filter_.may_have(F.xxhash64("word"))).join(wanted.select("word"), "word").distinct())
+def _words(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``text_key`` and ``word`` for the different words of each text that may be wanted ones."""
+    words = F.explode(F.array_distinct(F.split(F.lower("text"), _WORD)))
+    return (texts.select(F.xxhash64("text").alias("text_key"), words.alias("word"))
+            .where(Blocks(wanted, "key").may_have(F.xxhash64("word"))))
 
 
 def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
@@ -133,7 +133,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     if words.isEmpty():
         located = _with_spans(documents.select(*kept), text, patterns)
     else:
-        per_text = _texts_with(documents.select(F.col(text).alias("text")), words.select("word", F.xxhash64("word").alias("key")))
+        per_text = _words(documents.select(F.col(text).alias("text")), words.select(F.xxhash64("word").alias("key"))).distinct()
         split = {kind: F.array_join(F.collect_list(F.when((F.col("disclosure") >= REMOVED[1]) == (kind == REMOVED[0]), F.col("word"))), "|")
                  for kind in (REMOVED[0], GENERALISED[0])}
         per_text = written(per_text.join(words, "word").groupBy("text_key").agg(

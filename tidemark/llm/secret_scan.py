@@ -29,12 +29,12 @@ ALLOWED = (
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
     re.compile(r"[A-Za-z]+([/_=-][A-Za-z]+|[/_=-]?[0-9]{1,4})*[/_=-]*"),  # words with separators or short numbers
 )
-_BITS = [0.0, *(c * log2(c) for c in range(1, WINDOW + 1))]
+_BITS = [0.0, *(c * log2(c) for c in range(1, WINDOW + 2))]
 
 
-def is_random(string: str, least: float, window: int = WINDOW) -> bool:
+def is_random(string: str, least: float) -> bool:
     """Does any window of the string reach the entropy? Counts are updated as it slides."""
-    if len(string) < window:
+    if len(string) < WINDOW:
         return False
     counts: dict[str, int] = {}
     total = 0.0
@@ -42,12 +42,12 @@ def is_random(string: str, least: float, window: int = WINDOW) -> bool:
         n = counts.get(char, 0)
         total += _BITS[n + 1] - _BITS[n]
         counts[char] = n + 1
-        if i >= window:
-            old = string[i - window]
+        if i >= WINDOW:
+            old = string[i - WINDOW]
             n = counts[old]
             total += _BITS[n - 1] - _BITS[n]
             counts[old] = n - 1
-        if i >= window - 1 and log2(window) - total / window >= least:
+        if i >= WINDOW - 1 and log2(WINDOW) - total / WINDOW >= least:
             return True
     return False
 
