@@ -44,7 +44,7 @@ def test_search_documents_rewrite_in_place(spark, odd_dir):
     index.write(docs, 0)
     content = index.content(spark)
     assert content.count() == spark.read.parquet(f"{odd_dir}/sensor_readings.parquet").count()
-    assert content.where(~F.col("data").contains("SensorReading(")).count() == 0
+    assert content.where(~F.col("data").contains(" at ")).count() == 0
     lines = bulk_payload(docs.limit(3), "readings").collect()
     assert len(lines) == 6 and '"_id"' in lines[0].line
 
