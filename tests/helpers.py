@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-PROJECT_TABLES = ["user_behavior", "behavior_lines", "access_lines", "sensor_readings",
+PROJECT_TABLES = ["user_behavior", "behavior_lines", "behavior_messages", "access_lines", "sensor_readings",
                   "sensor_lines", "text_lines"]
 
 

@@ -6,8 +6,8 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import rows_of_spark
-from tidemark.plans import items, pageviews, sensors, urls, words
+from tests.helpers import duck, rows_of_duck, rows_of_spark
+from tidemark.plans import behavior_jobs, items, pageviews, sensors, urls, words
 from tidemark.streaming import late_urls
 from tidemark.streaming import queries as streams
 from tidemark.streaming.continuous import ClosedInputError
@@ -224,3 +224,40 @@ def test_a_closed_stream_refuses_new_files(spark, sf0001):
     add(1)
     with pytest.raises(ClosedInputError):
         streams.hourly_page_views_stream(spark, folder, work=work)
+
+
+@pytest.mark.parametrize("stream,sql,table,order", [
+    (late_urls.url_count_updates, urls.URL_COUNT_UPDATES_SQL, "access_lines", "seq"),
+    (late_urls.hot_items_topic_stream, behavior_jobs.HOT_ITEMS_TOPIC_SQL, "behavior_messages", "offset"),
+    (late_urls.hourly_page_views_lines_stream, behavior_jobs.HOURLY_PAGE_VIEWS_JOB_SQL, "behavior_lines", "seq"),
+    (streams.sensor_sessions_stream, sensors.SENSOR_SESSIONS_SQL, "sensor_readings", "seq"),
+])
+def test_a_stream_in_two_runs_equals_sql(spark, odd_dir, stream, sql, table, order):
+    folder, add = in_two_parts(spark, odd_dir, table, order)
+    work = tempfile.mkdtemp(prefix="two-runs-")
+    add(0)
+    stream(spark, folder, work=work, close=False)
+    add(1)
+    got = stream(spark, folder, work=work)
+    assert rows_of_spark(got) == rows_of_duck(duck(odd_dir), sql, got.columns)
+
+
+def test_each_emitted_ranking_follows_from_the_lines_read(spark, odd_dir):
+    folder, add = in_two_parts(spark, odd_dir, "access_lines", "seq")
+    work = tempfile.mkdtemp(prefix="emitted-")
+    add(0)
+    first = late_urls.emitted_url_rankings(spark, folder, work=work, close=False)
+    assert first.select("batch_id").distinct().count() == 1
+    last_seq = first.first().last_seq
+    ranked = "(SELECT * FROM access_lines WHERE seq <= %d)" % last_seq
+    half = urls.HOT_URLS_REVISED_SQL.replace("FROM access_lines", f"FROM {ranked}")
+    newest = first.agg(F.max("window_end")).first()[0]
+    expected = [r for r in duck(odd_dir).sql(half).fetchall() if r[0] <= newest]
+    assert first.count() == len(expected)
+    add(1)
+    every = late_urls.emitted_url_rankings(spark, folder, work=work)
+    last = every.groupBy("window_end").agg(F.max("batch_id").alias("batch_id"))
+    final = every.join(last, ["window_end", "batch_id"]).select("window_end", "rank", "url", "cnt")
+    assert rows_of_spark(final) == rows_of_duck(duck(odd_dir), urls.HOT_URLS_REVISED_SQL, final.columns)
+    lines = spark.read.parquet(f"{odd_dir}/access_lines.parquet").count()
+    assert spark.read.parquet(f"{work}/rejected").count() + urls.requests(spark, odd_dir).count() == lines

@@ -49,3 +49,15 @@ def with_max_before(df: DataFrame, value_col: str, out_col: str = "max_before",
     return (rows.join(block_before, "_blk", "left")
             .withColumn(out_col, F.greatest("_in_blk", "_before_blk"))
             .drop("_blk", "_in_blk", "_before_blk"))
+
+
+def with_max_before_in_lane(df: DataFrame, lane: str, value_col: str, out_col: str = "max_before",
+                            order_col: str = "seq") -> DataFrame:
+    """Like ``with_max_before``, but only over rows of the same ``lane``.
+
+    ``order_col`` must rise with the lane first. The largest (lane, value) pair before a row is
+    then one of its own lane, if there is any."""
+    paired = df.withColumn("_pair", F.struct(F.col(lane).alias("lane"), F.col(value_col).alias("value")))
+    paired = with_max_before(paired, "_pair", "_most", order_col)
+    own = F.when(F.col("_most.lane") == F.col(lane), F.col("_most.value"))
+    return paired.withColumn(out_col, own).drop("_pair", "_most")

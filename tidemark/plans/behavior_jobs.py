@@ -109,6 +109,14 @@ SELECT window_end, CAST(rank AS INTEGER) AS rank, item_id, cnt FROM (
 
 HOT_ITEMS_ALL_BEHAVIORS_JOB_SQL = HOT_ITEMS_JOB_SQL.replace("WHERE behavior = 'pv'", "")
 
+# The same from topic messages, with lateness judged within each partition.
+HOT_ITEMS_TOPIC_SQL = (
+    HOT_ITEMS_ALL_BEHAVIORS_JOB_SQL
+    .replace("SELECT seq, string_split(line, ',') AS f FROM behavior_lines",
+             """SELECT partition AS part, "offset" AS seq, string_split(value, ',') AS f FROM behavior_messages""")
+    .replace("SELECT seq, TRY_CAST", "SELECT part, seq, TRY_CAST")
+    .replace("max(t) OVER (ORDER BY", "max(t) OVER (PARTITION BY part ORDER BY"))
+
 HOURLY_PAGE_VIEWS_JOB_SQL = _PARSED_BEHAVIOR + """
 SELECT make_timestamp((t - t % 3600 + 3600) * 1000000) AS window_end, count(*) AS cnt
 FROM rows WHERE behavior = 'pv' AND (m IS NULL OR m < t - t % 3600 + 3600) GROUP BY ALL

@@ -144,6 +144,17 @@ WHERE m IS NULL OR m < e + 61
 GROUP BY ALL
 """
 
+URL_COUNT_UPDATES_SQL = _PARSED_ACCESS + """,
+counted AS (
+  SELECT *, coalesce(m >= e + 1, false) AS late FROM (SELECT url, seq, m, t - t % 5 + 5 * i AS e FROM reqs, range(1, 121) AS k(i))
+  WHERE m IS NULL OR m < e + 61),
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY e, url ORDER BY late, seq) AS cnt FROM counted)
+SELECT make_timestamp(e * 1000000) AS window_end, url, max(cnt) AS cnt, CAST(NULL AS BIGINT) AS late_seq
+FROM numbered WHERE NOT late GROUP BY e, url
+UNION ALL SELECT make_timestamp(e * 1000000), url, cnt, seq FROM numbered WHERE late
+"""
+
 HOT_URLS_JOB_SQL = _PARSED_ACCESS + """
 SELECT window_end, CAST(rank AS INTEGER) AS rank, url, cnt FROM (
   SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, url) AS rank FROM (

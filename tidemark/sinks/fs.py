@@ -23,5 +23,11 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs.mkdirs(p)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    fs, p = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def join(base: str, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *[p.strip("/") for p in parts]])

@@ -69,6 +69,20 @@ def parse_behavior_lines(lines: DataFrame, on_bad: str = "fail") -> Parsed:
     return _finish(lines, cols, ok, out, on_bad, "behaviour")
 
 
+def parse_behavior_messages(messages: DataFrame, on_bad: str = "fail") -> Parsed:
+    """Topic messages with behaviour lines as their values to events.
+
+    Input columns: ``partition``, ``offset`` (below 2^40) and ``value``, as a Kafka source has
+    them. Events get the partition as ``lane``, and a ``seq`` that rises by partition and then
+    by offset. Rejected messages keep partition and offset.
+    """
+    seq = F.shiftleft(F.col("partition").cast("bigint"), 40) + F.col("offset")
+    parsed = parse_behavior_lines(messages.select(seq.alias("seq"), F.col("value").cast("string").alias("line")), on_bad)
+    lane = F.shiftright("seq", 40)
+    return Parsed(parsed.accepted.withColumn("lane", lane), parsed.rejected.select(
+        lane.alias("partition"), F.col("seq").bitwiseAND(F.lit((1 << 40) - 1)).alias("offset"), F.col("line").alias("value")))
+
+
 def parse_access_lines(lines: DataFrame, on_bad: str = "fail") -> Parsed:
     """``ip - user dd/MM/yyyy:HH:mm:ss zone method url`` lines to requests.
 

@@ -1,34 +1,41 @@
-"""Hot URLs as a stream with a 1 s watermark delay and 60 s of allowed lateness.
+"""Rankings and counts per sliding window over streams of raw lines, with exact lateness.
 
-Each micro-batch (in ``foreachBatch``) classifies its rows against ``M``, the largest
-event time among earlier arrivals: the carried maximum of earlier batches combined with
-the prefix maximum inside the batch by ``seq``. Accepted rows add to the live per-window
-URL counts; rows that no window accepts go to the late output. The batch then emits a
-ranking for every window that fired in it (its end reached by the watermark) and again
-for every fired window a late row changed. Windows are dropped from the live counts
-once ``M`` passes their end plus delay and lateness, so the live state covers only the
-last ~11 minutes of event time.
+Each micro-batch (in ``foreachBatch``) sets rejected lines aside and classifies the others
+against ``M``, the largest event time among earlier arrivals: the carried maximum of earlier
+batches combined with the prefix maximum inside the batch. Accepted rows add to the live
+counts per window; rows that no window accepts go to the late output. The batch then emits
+what changed: rankings of windows that fired in it or that late rows changed, or single
+counts. Windows are dropped from the live counts once no row can reach them.
+
+A topic's partitions have no common order, so each has its own ``M``. A window then fires
+once all partitions have reached it.
 
 All state lives in ``batch=<id>`` folders written with overwrite and read from the
-previous batch, so a replayed batch reproduces its outputs exactly.
+previous batch, so a replayed batch reproduces its outputs exactly. A run removes the live
+counts it wrote itself once two later batches are there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.arrival import with_max_before
+from tidemark.operators.arrival import with_max_before, with_max_before_in_lane
 from tidemark.operators.lateness import first_open_end, last_late_end, too_late_for_all
 from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import sliding_counts
+from tidemark.operators.windows import sliding_counts, slot_start
 from tidemark.session import scratch_path
 from tidemark.sinks import fs
-from tidemark.sources.lines import parse_access_lines
-from tidemark.streaming.continuous import drain, run_available, table_stream, with_end_of_input
+from tidemark.sources.lines import parse_access_lines, parse_behavior_lines, parse_behavior_messages, read_table
+from tidemark.streaming.continuous import (END_OF_INPUT_EPOCH_S, drain, read_batches, run_available, table_stream,
+                                           with_end_of_input)
 from tidemark.streaming.queries import END_OF_INPUT_ACCESS_LINE
 
 SIZE, SLIDE, DELAY, LATENESS = 600, 5, 1, 60
+#: Arrival position of the row that closes the input.
+LAST_SEQ = 1 << 62
 
 
 def _latest_batch(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
@@ -39,61 +46,127 @@ def _latest_batch(spark: SparkSession, folder: str, before: int) -> DataFrame |
     return None if last is None else df.where(F.col("batch") == last).drop("batch")
 
 
-def _step(spark: SparkSession, work: str, n: int, key: str = "url", size: int = SIZE, slide: int = SLIDE,
-          delay: int = DELAY, lateness: int = LATENESS, counted=None):
-    """``foreachBatch`` function ranking ``key`` per sliding window with the given
+def _front(latest: dict[int, int], lanes: int) -> int | None:
+    """The event time that every lane has reached; the end of input counts for all of them."""
+    if latest and max(latest.values()) >= END_OF_INPUT_EPOCH_S:
+        return max(latest.values())
+    return min(latest.values()) if latest and len(latest) >= lanes else None
+
+
+def _reached(front: int | None, after: int) -> Column:
+    """Is ``front`` at least ``after`` seconds past the end of the window?"""
+    return F.lit(False) if front is None else F.col("window_end") + F.lit(after) <= F.lit(front)
+
+
+def emit_rankings(n: int, key: str, after: int) -> Callable[..., DataFrame]:
+    """Top ``n`` of each window that fired in this batch, or fired before and counted more rows."""
+    def emit(counts: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
+        ends = (counts.groupBy("window_end").agg(F.max("new").alias("new"))
+                .where(_reached(front, after) & (~_reached(past, after) | (F.col("new") > 0))).select("window_end"))
+        return top_n(counts.join(ends, "window_end"), "window_end", "cnt", key, n).select(
+            F.timestamp_seconds("window_end").alias("window_end"), "rank", key, "cnt")
+    return emit
+
+
+def emit_updates(key: str, size: int = SIZE, slide: int = SLIDE, delay: int = DELAY,
+                 lateness: int = LATENESS) -> Callable[..., DataFrame]:
+    """The count of each window when it fires, then a corrected one for each late row."""
+    def emit(counts: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
+        on_time = counts.select("window_end", key, (F.col("cnt") - F.col("late")).alias("base"))
+        first = on_time.where(_reached(front, delay) & ~_reached(past, delay) & (F.col("base") > 0)).select(
+            "window_end", key, F.col("base").alias("cnt"), F.lit(None).cast("bigint").alias("late_seq"))
+        # A late row reaches at most ``lateness / slide`` windows.
+        slot = slot_start(F.col("t"), slide)
+        low = F.greatest(slot + F.lit(slide), first_open_end(F.col("m"), slide, delay + lateness))
+        high = F.least(slot + F.lit(size), slot_start(last_late_end(F.col("m"), delay), slide))
+        late = (timed.where(F.col("m").isNotNull()).select("seq", key, low.alias("low"), high.alias("high")).where("low <= high")
+                .select("seq", key, F.explode(F.sequence("low", "high", F.lit(slide).cast("bigint"))).alias("window_end")))
+        number = F.row_number().over(Window.partitionBy("window_end", key).orderBy("seq"))
+        late = late.withColumn("number", number).join(on_time, ["window_end", key]).select(
+            "window_end", key, (F.col("base") + F.col("number")).alias("cnt"), F.col("seq").alias("late_seq"))
+        return first.unionByName(late).withColumn("window_end", F.timestamp_seconds("window_end"))
+    return emit
+
+
+def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slide: int, delay: int,
+          lateness: int, counted: Column | None = None, lanes: int = 1):
+    """``foreachBatch`` function counting ``key`` per sliding window with the given
     watermark ``delay`` and allowed ``lateness`` (seconds). ``counted`` optionally
-    selects the rows that count (all accepted rows still move ``M``)."""
-    live_dir, meta_dir = fs.join(work, "live"), fs.join(work, "meta")
-    out_dir, late_dir = fs.join(work, "rankings"), fs.join(work, "late")
+    selects the rows that count (all accepted rows still move ``M``). With several ``lanes``
+    the parsed rows name theirs in the column ``lane``."""
+    place = lambda kind, batch_id: fs.join(work, kind, f"batch={batch_id}")
+    save = lambda df, kind, batch_id: df.write.mode("overwrite").parquet(place(kind, batch_id))
+    own: list[int] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        meta = _latest_batch(spark, meta_dir, batch_id)
-        prev_m = meta.first()["m"] if meta is not None else None
-        rows = batch.withColumn("t", F.unix_seconds("ts"))
-        timed = with_max_before(rows, "t", "m")
-        if prev_m is not None:
-            timed = timed.withColumn("m", F.greatest(F.col("m"), F.lit(prev_m)))
+        accepted, rejected = parse(batch, on_bad="split")
+        save(rejected, "rejected", batch_id)
+        state = _latest_batch(spark, fs.join(work, "meta"), batch_id)
+        state = state.collect() if state is not None else []  # one row for each lane
+        before = {row.lane: row.m for row in state}
+
+        rows = accepted.withColumn("t", F.unix_seconds("ts"))
+        if lanes == 1:
+            timed, carried = with_max_before(rows, "t", "m").withColumn("lane", F.lit(0).cast("bigint")), F.lit(before.get(0))
+        else:
+            timed = with_max_before_in_lane(rows, "lane", "t", "m")
+            carried = F.create_map(*(F.lit(x) for pair in before.items() for x in pair))[F.col("lane")] if before else None
+        if before:
+            timed = timed.withColumn("m", F.greatest("m", carried))
         timed = timed.persist()
         counting = timed if counted is None else timed.where(counted)
         too_late = too_late_for_all(F.col("t"), F.col("m"), size, slide, delay + lateness)
-        counting.where(too_late).drop("t", "m") \
-            .write.mode("overwrite").parquet(fs.join(late_dir, f"batch={batch_id}"))
+        save(counting.where(too_late).drop("t", "m", "lane"), "late", batch_id)
+
         deltas = sliding_counts(counting, [key], "t", size, slide,
                                 first_end=first_open_end(F.col("m"), slide, delay + lateness),
-                                late_upto=last_late_end(F.col("m"), delay)).select("window_end", key, "cnt")
-        # Read twice below (merge and touched windows): compute once.
-        deltas = deltas.persist()
-        top = timed.agg(F.max("t")).first()[0]
-        new_m = max(x for x in (prev_m, top) if x is not None) if (prev_m is not None or top is not None) else None
-        live = _latest_batch(spark, live_dir, batch_id)
-        live = live if live is not None else spark.createDataFrame([], deltas.schema)
-        merged = live.unionByName(deltas).groupBy("window_end", key).agg(F.sum("cnt").alias("cnt"))
-        merged = merged.persist()
-        if new_m is not None:
-            # A window fires once the watermark (largest time seen minus the delay) reaches its end.
-            fired_now = (F.col("window_end") <= F.lit(new_m - delay))
-            fired_before = (F.col("window_end") <= F.lit(prev_m - delay)) if prev_m is not None else F.lit(False)
-            touched = deltas.select("window_end").distinct().withColumn("touched", F.lit(True))
-            emit_ends = (merged.select("window_end").distinct().join(touched, "window_end", "left")
-                         .where(fired_now & (~fired_before | F.coalesce(F.col("touched"), F.lit(False))))
-                         .select("window_end"))
-            ranked = top_n(merged.join(emit_ends, "window_end"), "window_end", "cnt", key, n)
-            ranked.select(F.timestamp_seconds("window_end").alias("window_end"), "rank", key, "cnt") \
-                .write.mode("overwrite").parquet(fs.join(out_dir, f"batch={batch_id}"))
-            keep = merged.where(F.col("window_end") + F.lit(delay + lateness) > F.lit(new_m))
-        else:
-            keep = merged
-        keep.write.mode("overwrite").parquet(fs.join(live_dir, f"batch={batch_id}"))
-        spark.createDataFrame([(new_m,)], "m long").write.mode("overwrite").parquet(
-            fs.join(meta_dir, f"batch={batch_id}"))
-        merged.unpersist()
-        deltas.unpersist()
+                                late_upto=last_late_end(F.col("m"), delay))
+        counts = deltas.select("window_end", key, "cnt", F.col("cnt").alias("new"), F.col("late_cnt").alias("late"))
+        live = _latest_batch(spark, fs.join(work, "live"), batch_id)
+        if live is not None:
+            zero = F.lit(0).cast("bigint")
+            counts = counts.unionByName(live.withColumn("new", zero).withColumn("late", zero))
+        counts = counts.groupBy("window_end", key).agg(*(F.sum(c).alias(c) for c in ("cnt", "new", "late"))).persist()
+
+        latest = before | {row.lane: max(row.m, before.get(row.lane, row.m))
+                           for row in timed.groupBy("lane").agg(F.max("t").alias("m")).collect()}
+        front, past = _front(latest, lanes), _front(before, lanes)
+        save(emit(counts, counting, front, past), "out", batch_id)
+        # One second more than the rows need, as a ranking may wait for it.
+        save(counts.where(~_reached(front, delay + lateness + 1)).select("window_end", key, "cnt"), "live", batch_id)
+        last_seq = max((row.last_seq for row in state if row.last_seq is not None), default=None)
+        if "seq" in batch.columns:
+            newest = batch.where(F.col("seq") < LAST_SEQ).agg(F.max("seq")).first()[0]
+            last_seq = max((s for s in (last_seq, newest) if s is not None), default=None)
+        save(spark.createDataFrame([(lane, m, last_seq) for lane, m in latest.items()], "lane long, m long, last_seq long"),
+             "meta", batch_id)
+        counts.unpersist()
         timed.unpersist()
+        own.append(batch_id)
+        while len(own) > 2:
+            old = own.pop(0)
+            fs.remove(spark, place("live", old))
 
     return process
 
 
+def _run_lines(spark: SparkSession, base_dir: str, table: str, parse, emit, key: str, size: int, slide: int,
+               delay: int, lateness: int, work: str, marker: dict, close: bool, counted: Column | None = None,
+               lanes: int = 1, max_files_per_trigger: int | None = None) -> None:
+    """Process the available files of a table of lines; outputs go to folders under ``work``."""
+    source = table_stream(spark, base_dir, table, max_files_per_trigger=max_files_per_trigger)
+    lines = with_end_of_input(source, spark, fs.join(work, "control"))
+    step = _step(spark, work, parse, emit, key, size, slide, delay, lateness, counted, lanes)
+    drain(spark, base_dir, table, work, lambda: run_available(lines, fs.join(work, "checkpoint"), "append", step),
+          marker, close)
+
+
+def _run_late_urls(spark: SparkSession, base_dir: str, emit, work: str, close: bool,
+                   max_files_per_trigger: int | None = None) -> None:
+    _run_lines(spark, base_dir, "access_lines", parse_access_lines, emit, "url", SIZE, SLIDE, DELAY, LATENESS, work,
+               {"seq": LAST_SEQ, "line": END_OF_INPUT_ACCESS_LINE}, close, max_files_per_trigger=max_files_per_trigger)
+
+
 def hot_urls_late_data_stream(spark: SparkSession, base_dir: str, n: int = 5, work: str | None = None,
                               close_input: bool = True,
                               max_files_per_trigger: int | None = None) -> tuple[DataFrame, DataFrame]:
@@ -101,71 +174,92 @@ def hot_urls_late_data_stream(spark: SparkSession, base_dir: str, n: int = 5, wo
 
     The final ranking of a window is the last one emitted for it."""
     work = work or scratch_path(spark, "late-urls")
-    source = table_stream(spark, base_dir, "access_lines", max_files_per_trigger=max_files_per_trigger)
-    control = fs.join(work, "control")
-    reqs = parse_access_lines(with_end_of_input(source, spark, control), on_bad="drop").accepted
-    step = _step(spark, work, n)
-    drain(spark, base_dir, "access_lines", work,
-          lambda: run_available(reqs, fs.join(work, "checkpoint"), "append", step),
-          {"seq": (1 << 62), "line": END_OF_INPUT_ACCESS_LINE}, close_input)
-    rankings = spark.read.parquet(fs.join(work, "rankings"))
-    last = rankings.groupBy("window_end").agg(F.max("batch").alias("batch"))
-    final = rankings.join(last, ["window_end", "batch"]).select("window_end", "rank", "url", "cnt")
+    _run_late_urls(spark, base_dir, emit_rankings(n, "url", DELAY + 1), work, close_input, max_files_per_trigger)
     late = spark.read.parquet(fs.join(work, "late")).drop("batch").select(
         "seq", "ip", "user_id", "ts", "method", "url")
-    return final, late
+    return final_rankings(spark, work, "url"), late
+
+
+def emitted_url_rankings(spark: SparkSession, base_dir: str, n: int = 5, work: str | None = None,
+                         close: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every ranking of the late-data stream, first and revised, with the batch that emitted it
+    and the last arrival that this batch had read."""
+    work = work or scratch_path(spark, "late-urls")
+    _run_late_urls(spark, base_dir, emit_rankings(n, "url", DELAY + 1), work, close, max_files_per_trigger)
+    read = spark.read.parquet(fs.join(work, "meta")).select("batch", "last_seq")
+    return spark.read.parquet(fs.join(work, "out")).join(read, "batch").select(
+        F.col("batch").cast("bigint").alias("batch_id"), "last_seq", "window_end", "rank", "url", "cnt")
+
+
+def url_count_updates(spark: SparkSession, base_dir: str, work: str | None = None, close: bool = True,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Requests per URL and window as the window closes, and again for each late request.
+
+    ``late_seq`` is the arrival position of the late request that a corrected count includes."""
+    work = work or scratch_path(spark, "url-count-updates")
+    _run_late_urls(spark, base_dir, emit_updates("url"), work, close, max_files_per_trigger)
+    return read_batches(spark, fs.join(work, "out"), "window_end timestamp, url string, cnt bigint, late_seq bigint")
 
 
 def final_rankings(spark: SparkSession, work: str, key: str) -> DataFrame:
     """The last ranking emitted for each window."""
-    rankings = spark.read.parquet(fs.join(work, "rankings"))
+    rankings = spark.read.parquet(fs.join(work, "out"))
     last = rankings.groupBy("window_end").agg(F.max("batch").alias("batch"))
     return rankings.join(last, ["window_end", "batch"]).select("window_end", "rank", key, "cnt")
 
 
-def ranked_line_stream(spark: SparkSession, base_dir: str, table: str, parse, key: str, size: int,
-                       slide: int, delay: int, lateness: int, n: int = 5, counted=None,
-                       work: str | None = None, marker_line: str = END_OF_INPUT_ACCESS_LINE,
-                       max_files_per_trigger: int | None = None, close: bool = True) -> DataFrame:
-    """Rank ``key`` per sliding window over a stream of raw lines, replaying exactly what
-    a stream with the given watermark ``delay`` and ``lateness`` counts; each window's
-    ranking is emitted when it fires (and again after accepted late rows). Returns the
-    final ranking of every window."""
-    work = work or scratch_path(spark, f"{table}-ranking")
-    source = table_stream(spark, base_dir, table, max_files_per_trigger=max_files_per_trigger)
-    control = fs.join(work, "control")
-    rows = parse(with_end_of_input(source, spark, control), on_bad="drop").accepted
-    step = _step(spark, work, n, key, size, slide, delay, lateness, counted)
-    drain(spark, base_dir, table, work, lambda: run_available(rows, fs.join(work, "checkpoint"), "append", step),
-          {"seq": (1 << 62), "line": marker_line}, close)
-    return final_rankings(spark, work, key)
-
-
 # A well-formed behaviour line far in the future, used only to close the input.
-END_OF_INPUT_BEHAVIOR_LINE = "0,0,0,end,7258118400"
+END_OF_INPUT_BEHAVIOR_LINE = f"0,0,0,end,{END_OF_INPUT_EPOCH_S}"
 
 
 def hot_items_job_stream(spark: SparkSession, base_dir: str, n: int = 5, size: int = 3600,
                          slide: int = 300, behavior_filter: str | None = "pv",
-                         work: str | None = None) -> DataFrame:
+                         work: str | None = None, close: bool = True) -> DataFrame:
     """Hot items from a stream of raw behaviour lines with a watermark just behind the
     largest time seen: each window ranked once when it closes, late views dropped."""
-    from tidemark.sources.lines import parse_behavior_lines
+    work = work or scratch_path(spark, "hot-items-lines")
     counted = None if behavior_filter is None else (F.col("behavior") == behavior_filter)
-    return ranked_line_stream(spark, base_dir, "behavior_lines", parse_behavior_lines, "item_id", size, slide,
-                              0, 0, n, counted, work, END_OF_INPUT_BEHAVIOR_LINE)
+    _run_lines(spark, base_dir, "behavior_lines", parse_behavior_lines, emit_rankings(n, "item_id", 0), "item_id",
+               size, slide, 0, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_BEHAVIOR_LINE}, close, counted)
+    return final_rankings(spark, work, "item_id")
+
+
+def hot_items_topic_stream(spark: SparkSession, base_dir: str, n: int = 5, size: int = 3600, slide: int = 300,
+                           partitions: int | None = None, work: str | None = None, close: bool = True) -> DataFrame:
+    """Items with most events of any kind per sliding hour, from a topic's messages
+    (``behavior_messages``: ``partition``, ``offset``, ``value``).
+
+    Lateness is judged within each partition. A window is ranked once, when all ``partitions``
+    have reached its end; by default they are those of the messages at the start."""
+    work = work or scratch_path(spark, "hot-items-topic")
+    if partitions is None:
+        partitions = read_table(spark, base_dir, "behavior_messages").select("partition").distinct().count()
+    _run_lines(spark, base_dir, "behavior_messages", parse_behavior_messages, emit_rankings(n, "item_id", 0), "item_id",
+               size, slide, 0, 0, work, {"partition": 0, "offset": (1 << 40) - 1, "value": END_OF_INPUT_BEHAVIOR_LINE},
+               close, lanes=max(partitions, 2))
+    return final_rankings(spark, work, "item_id")
+
+
+def hourly_page_views_lines_stream(spark: SparkSession, base_dir: str, work: str | None = None,
+                                   close: bool = True) -> DataFrame:
+    """Page views per hour from a stream of raw behaviour lines, each hour emitted once it has closed."""
+    work = work or scratch_path(spark, "hourly-views-lines")
+    _run_lines(spark, base_dir, "behavior_lines", parse_behavior_lines, emit_rankings(1, "behavior", 0), "behavior",
+               3600, 3600, 0, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_BEHAVIOR_LINE}, close,
+               F.col("behavior") == "pv")
+    return read_batches(spark, fs.join(work, "out"), "window_end timestamp, cnt bigint")
 
 
 def hot_urls_job_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: int = 6,
-                        work: str | None = None) -> DataFrame:
+                        work: str | None = None, close: bool = True) -> DataFrame:
     """Hot URLs from a stream of raw access lines with a ``delay``-second watermark."""
-    return ranked_line_stream(spark, base_dir, "access_lines", parse_access_lines, "url", SIZE, SLIDE,
-                              delay, 0, n, None, work)
+    work = work or scratch_path(spark, "hot-urls-lines")
+    _run_lines(spark, base_dir, "access_lines", parse_access_lines, emit_rankings(n, "url", delay), "url", SIZE, SLIDE,
+               delay, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_ACCESS_LINE}, close)
+    return final_rankings(spark, work, "url")
 
 
 def hot_urls_late_data_job(spark: SparkSession, base_dir: str, n: int = 5, work: str | None = None,
                            close: bool = True) -> DataFrame:
     """Final rankings of the late-data stream: the last ranking emitted for each window."""
     return hot_urls_late_data_stream(spark, base_dir, n, work, close)[0]
-
-
