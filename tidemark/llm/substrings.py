@@ -121,7 +121,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         rows = written(rows.select("key", F.explode(F.arrays_zip("low", "core", "whole")).alias("block"))
                        .select("key", "block.*"), f"blocks-of-{size}")
         shared = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-        shared = shared.where("n > 1").select("core", (F.col("least") == F.col("most")).alias("equal"))
+        # Written, so that the join below reads two plain shuffles and Spark can split a very common name.
+        shared = written(shared.where("n > 1").select("core", (F.col("least") == F.col("most")).alias("equal")), f"shared-of-{size}")
         found = written(rows.join(shared, "core"), f"repeats-of-{size}")
         covered = F.struct("low", F.lit(size).alias("size")).alias("range")
         settled.append(found.where("equal").select("key", covered))
