@@ -121,7 +121,7 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
         rows = written(rows.select("key", F.explode(F.arrays_zip("low", "core", "whole")).alias("block"))
                        .select("key", "block.*"), f"blocks-of-{size}")
         shared = rows.groupBy("core").agg(F.count("*").alias("n"), F.min("whole").alias("least"), F.max("whole").alias("most"))
-        # Written, so that the join below reads two plain shuffles and Spark can split a very common name.
+        # Written, as is the next summary, so that joins read two plain shuffles and Spark can split a common name.
         shared = written(shared.where("n > 1").select("core", (F.col("least") == F.col("most")).alias("equal")), f"shared-of-{size}")
         found = written(rows.join(shared, "core"), f"repeats-of-{size}")
         covered = F.struct("low", F.lit(size).alias("size")).alias("range")
@@ -130,7 +130,8 @@ def repeated_ranges(documents: DataFrame) -> DataFrame:
             break
         # Of blocks that are equal as a whole, one goes on for the others to be compared with.
         mixed = found.where("NOT equal")
-        wholes = mixed.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "low")).alias("one"))
+        wholes = written(mixed.groupBy("core", "whole").agg(F.count("*").alias("n"), F.min(F.struct("key", "low")).alias("one")),
+                         f"wholes-of-{size}")
         mixed = written(mixed.join(wholes, ["core", "whole"]).select(
             "key", "low", (F.col("n") > 1).alias("equal"), (F.struct("key", "low") == F.col("one")).alias("open")), f"mixed-of-{size}")
         settled.append(mixed.where("equal").select("key", covered))
