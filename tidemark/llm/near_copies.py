@@ -71,14 +71,27 @@ def signatures(owner: np.ndarray, key: np.ndarray, weight: np.ndarray, n: int, s
 
 
 def band_keys(texts: list[bytes]) -> dict[str, list]:
-    """One key for each band of each text's signature; none for texts without words."""
+    """One key for each band of each text's signature; none for texts without words.
+
+    In the signature all different shingles weigh the same, as they do in the similarity of the
+    sets. Texts that repeat shingles have a second one, in which those weigh more.
+    """
     owner, key, count = shingles(texts)
-    signed = signatures(owner, key, 1 + np.log2(count), len(texts), BANDS * ROWS).reshape(len(texts), BANDS, ROWS)
-    bands = np.zeros((len(texts), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+    repeating = np.unique(owner[count > 1])
+    again = np.isin(owner, repeating)
+    n = len(texts) + len(repeating)
+    signed = signatures(np.concatenate((owner, len(texts) + np.searchsorted(repeating, owner[again]))),
+                        np.concatenate((key, key[again])), np.concatenate((np.ones(len(key)), 1 + np.log2(count[again]))),
+                        n, BANDS * ROWS).reshape(n, BANDS, ROWS)
+    bands = np.zeros((n, BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
     for row in range(ROWS):
         bands = mix(bands * _STEP + signed[:, :, row])
+    bands = bands.view(np.int64)
     full = np.bincount(owner, minlength=len(texts)) > 0
-    return {"bands": [b if f else [] for b, f in zip(bands.view(np.int64), full)]}
+    lists = [b if f else [] for b, f in zip(bands, full)]
+    for text, weighted in zip(repeating, bands[len(texts):]):
+        lists[text] = np.union1d(lists[text], weighted)
+    return {"bands": lists}
 
 
 def _shingle_sets(texts: list[bytes]) -> dict[str, list]:
