@@ -17,6 +17,8 @@ LIKE = 0.8
 #: Two texts of similarity 0.8 share no band in about one of 6,000 cases, of 0.9 in none of 10^11.
 BANDS, ROWS = 48, 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+#: Shingles are counted by their upper bits, in a table of at most 2^20 places.
+_PLACE = np.uint32(12)
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -120,6 +122,67 @@ def _alike(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     return joined.select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
 
 
+def _rare_first(texts: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of each text: so many that two texts that are alike share one of them.
+
+    ``texts`` has ``node``, ``class`` and ``shingles``. Added are the ``size`` of the set, the
+    ``place`` of each shingle from rare to common, and whether it is ``early``: among those that
+    are enough for the smaller set of a pair. Rarity only has to be the same order for all texts,
+    so counts may be shared by several shingles.
+    """
+    def count(batches):
+        for batch in batches:
+            sets = [np.frombuffer(s, np.uint32) for s in batch.column("shingles").to_pylist()]
+            if sets:
+                place, n = np.unique(np.concatenate(sets) >> _PLACE, return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64)), pa.array(n)], names=["place", "n"])
+
+    counted = texts.select("shingles").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(1 << 20, np.int64)
+    counts[counted["place"]] = counted["n"]
+    shared = texts.sparkSession.sparkContext.broadcast(counts)
+
+    def rarest(batches):
+        for batch in batches:
+            for i, shingles in enumerate(batch.column("shingles").to_pylist()):
+                shingles = np.frombuffer(shingles, np.uint32)
+                size = len(shingles)
+                shingles = shingles[np.lexsort((shingles, shared.value[shingles >> _PLACE]))]
+                shingles = shingles[:size - int(np.ceil(least * size - 1e-6)) + 1]
+                place = np.arange(len(shingles))
+                early = place <= size - np.ceil(2 * least / (1 + least) * size - 1e-6)
+                same = lambda name: pa.array(np.full(len(shingles), batch.column(name)[i].as_py(), np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [same("node"), same("class"), pa.array(shingles.astype(np.int64)), pa.array(np.full(len(shingles), size)),
+                     pa.array(place), pa.array(early)], names=["node", "class", "shingle", "size", "place", "early"])
+
+    return texts.select("node", "class", "shingles").mapInArrow(
+        rarest, "node long, class long, shingle long, size long, place long, early boolean")
+
+
+def _possible_links(texts: DataFrame, least: float) -> DataFrame:
+    """All pairs ``(a, b)`` of texts of different classes that can be alike, and some others.
+
+    The first shingle that two texts share, from rare to common, shows how many they can share
+    at most. Texts made from one template share its common shingles, but seldom the rare ones.
+    """
+    rare = written(_rare_first(texts, least), "rare-shingles")
+    largest = (rare.groupBy("shingle", "class").agg(F.count("*").alias("n")).groupBy("shingle")
+               .agg(F.max_by("class", F.struct("n", "class")).alias("largest"), F.count("*").alias("classes"))
+               .where("classes > 1").drop("classes"))
+    # Texts of the largest class at a shingle meet only those of other classes, so that a large
+    # class is never paired with itself.
+    met = written(rare.join(largest, "shingle").withColumn("large", F.col("class") == F.col("largest")).drop("largest"), "met-shingles")
+    sides = lambda large, others: F.explode(F.when(F.col("large"), F.array(*map(F.lit, large))).otherwise(F.array(*map(F.lit, others))))
+    smaller = met.where("early").select("shingle", sides([0], [1, 2]).alias("side"), F.struct("size", "node", "class", "place").alias("x"))
+    larger = met.select("shingle", sides([1], [0, 2]).alias("side"), F.struct("size", "node", "class", "place").alias("y"))
+    able = ((F.col("x.class") != F.col("y.class")) & (F.struct("x.size", "x.node") < F.struct("y.size", "y.node"))
+            & (F.least(F.col("x.size") - F.col("x.place"), F.col("y.size") - F.col("y.place"))
+               >= least / (1 + least) * (F.col("x.size") + F.col("y.size")) - 1e-6))
+    return smaller.join(larger, ["shingle", "side"]).where(able).select(
+        F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
+
+
 def find_classes(documents: DataFrame, least: float = LIKE) -> DataFrame:
     """One row per document with the class of near copies that it is in.
 
@@ -134,7 +197,8 @@ def find_classes(documents: DataFrame, least: float = LIKE) -> DataFrame:
     Equal texts are merged first, so that each different text is compared once. Texts that
     share a band are then compared with one of them, never all with all. Where that leaves a
     band in several classes, a text of its smallest class is compared with the other classes,
-    in turns, until a turn over all bands finds no link.
+    in turns, until a turn over all bands finds no link. Among the texts that are then still in
+    bands of several classes, all pairs that can be alike are compared.
     """
     key, text_key = F.xxhash64("doc_id", "text"), F.when(F.col("text").isNull(), F.xxhash64("doc_id", F.lit(1))).otherwise(F.xxhash64("text"))
     documents = documents.select("doc_id", "text")
@@ -176,6 +240,11 @@ def find_classes(documents: DataFrame, least: float = LIKE) -> DataFrame:
             break
         links = links.union(new)
         found = components(links)
+    unsettled = rest.select("node", "class").distinct()
+    if not rest.isEmpty():
+        new = written(_alike(_possible_links(unsettled.join(sets, "node"), least), sets, least), "near-copy-links")
+        if not new.isEmpty():
+            found = components(links.union(new))
 
     classes = (signed.select("doc_id", "row_key", "text_key").join(nodes, "text_key")
                .join(found, "node", "left").withColumn("class", F.coalesce("component", "node")))
