@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,36 +11,41 @@ from tidemark.llm.bloom import Blocks, in_blocks
 from tidemark.llm.hashing import find_words, ngram_keys
 from tidemark.llm.tables import map_texts, read_table, written
 
-#: Words of a 12-word window that each mask looks at; substitutions elsewhere do not matter.
-MASKS = ((0, 1, 2, 4, 5, 8, 10, 11), (0, 1, 3, 6, 7, 9, 10, 11), (0, 2, 3, 5, 6, 8, 9, 11))
-SPAN = 12
-#: Shorter items are looked for as a whole, down to this many words.
-SHORTEST = 5
+#: Equal words that make a passage of a longer item.
+LEAST = 12
+#: Words that the seeds of an item look at, from their first one. Every stretch of 12 or more equal
+#: words with up to a quarter of others among them holds one of these, wherever the others stand.
+MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 8, 9, 10), (0, 1, 3, 6, 9, 10), (0, 1, 2, 3, 4, 5),
+         (0, 2, 3, 5, 6, 7), (0, 1, 2, 3, 6, 8), (0, 2, 3, 4, 5, 6), (0, 1, 2, 4, 7, 8))
+#: The same for items of 5 to 15 words, of which three quarters are fewer than 12 or just as many.
+SHORT_MASKS = ((0, 1, 2, 4), (0, 1, 2, 3), (0, 1, 3, 4), (0, 2, 3, 4), (0, 1, 2, 5))
+SHORTEST, LONG = 5, 16
 
 
-def _seeds(texts: list[bytes], sizes: Iterable[int], whole: bool = False) -> tuple[dict[str, np.ndarray], np.ndarray]:
+def _seeds(texts: list[bytes], long: bool = True, short: bool = True) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Seed keys with their texts and start words, and the length of each text in words.
 
-    ``sizes`` are lengths of short items, hashed without gaps; with ``whole`` a text shorter
-    than a window gives only the seed of all its words.
+    ``long`` and ``short`` say for which items there are to be seeds.
     """
     words = find_words(texts, fold=True)
     first = np.searchsorted(words.text, np.arange(len(texts) + 1))
-    length = np.diff(first)
-    keys, starts = [], []
-    for i, mask in enumerate(MASKS):
-        at, key = ngram_keys(words, SPAN, mask)
-        keys.append(key ^ np.uint64(i))
-        starts.append(at)
-    for size in sizes:
-        at, key = ngram_keys(words, size)
-        if whole:
-            own = length[words.text[at]] == size
-            at, key = at[own], key[own]
-        keys.append(key ^ np.uint64(1 << 8 | size))
+    keys, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for i, mask in enumerate(MASKS * long + SHORT_MASKS * short):
+        at, key = ngram_keys(words, mask[-1] + 1, mask)
+        keys.append(key ^ np.uint64((len(mask) << 8) + i % len(MASKS)))
         starts.append(at)
     at, key = np.concatenate(starts), np.concatenate(keys)
-    return {"at": at - first[words.text[at]], "key": key, "text": words.text[at]}, length
+    return {"at": at - first[words.text[at]], "key": key, "text": words.text[at]}, np.diff(first)
+
+
+def _item_seeds(texts: list[bytes]) -> dict[str, list]:
+    """The seeds of items, each by the masks for its length."""
+    seeds, length = [], np.zeros(len(texts), np.int64)
+    for long in (True, False):
+        found, length = _seeds(texts, long, not long)
+        n = length[found["text"]]
+        seeds.append({name: values[(n >= SHORTEST) & ((n >= LONG) == long)] for name, values in found.items()})
+    return _lists({name: np.concatenate([part[name] for part in seeds]) for name in seeds[0]}, length)
 
 
 def _lists(seeds: dict[str, np.ndarray], length: np.ndarray) -> dict[str, list]:
@@ -54,11 +57,12 @@ def _lists(seeds: dict[str, np.ndarray], length: np.ndarray) -> dict[str, list]:
             "n_words": length.astype(np.int32)}
 
 
-def best_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
+def best_overlap(text: np.ndarray, item: np.ndarray, shift: int, needed: int = LEAST) -> tuple[int, int, int]:
     """Best aligned stretch of an item in a text: equal words, first word in the text, length.
 
     Each equal word counts 1 and each other word -3, so a stretch bridges single substitutions
-    and keeps at least three quarters of its words.
+    and keeps at least three quarters of its words. If the best one has fewer equal words than
+    ``needed``, the one with most equal words among all that keep three quarters is taken.
     """
     low, high = max(0, -shift), min(len(item), len(text) - shift)
     equal = text[low + shift:high + shift] == item[low:high]
@@ -66,16 +70,24 @@ def best_overlap(text: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, i
     lowest = np.minimum.accumulate(sums)
     end = int(np.argmax(sums - lowest))
     start = int(np.argmax(sums[:end + 1] == lowest[end]))
+    if equal[start:end].sum() < needed:
+        counts = np.concatenate(([0], np.cumsum(equal)))
+        starts = np.searchsorted(-lowest, -sums)
+        end = int(np.argmax(counts - counts[starts]))
+        start = int(starts[end])
+        inside = np.flatnonzero(equal[start:end])
+        if len(inside):
+            start, end = start + int(inside[0]), start + int(inside[-1]) + 1
     return int(equal[start:end].sum()), low + shift + start, end - start
 
 
-def find_overlaps(documents: DataFrame, benchmark: DataFrame, least: int = SPAN) -> DataFrame:
+def find_overlaps(documents: DataFrame, benchmark: DataFrame, least: int = LEAST) -> DataFrame:
     """Documents that hold passages of a benchmark: one row per document and item.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Words
     are compared without regard to ASCII case and punctuation. An item counts as found if at
-    least ``least`` of its words (all, if it has fewer) stand in the document in order, with
-    up to a quarter of other words in their places. Items of fewer than five words, and null
+    least ``least`` of its words (three quarters of them, if that is fewer) stand in the document
+    in order, with up to a quarter of other words in their places. Items of fewer than five words, and null
     texts on either side, are never found. Repeated rows give repeated results. Returned are
     ``doc_id``, ``item_id``, ``n_equal`` words, and ``first_word`` and ``n_words`` of the stretch.
 
@@ -86,17 +98,17 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, least: int = SPAN)
     items = benchmark.select("item_id", "text").where(F.col("text").isNotNull())
     seeds = written(
         map_texts(items, ["item_id", F.col("text").alias("item"), "text"],
-                  lambda texts: _lists(*_seeds(texts, range(SHORTEST, SPAN), True)),
-                  "keys array<long>, at array<int>, n_words int", as_bytes=True)
+                  _item_seeds, "keys array<long>, at array<int>, n_words int", as_bytes=True)
         .select("item_id", "item", "n_words", F.explode(F.arrays_zip("keys", "at")).alias("seed"))
         .select("item_id", "item", F.col("n_words").alias("n_item"), F.xxhash64("item_id", "item").alias("item_key"),
                 F.col("seed.keys").alias("key"), F.col("seed.at").alias("at")), "benchmark-seeds")
     blocks = documents.sparkSession.sparkContext.broadcast(Blocks(seeds, "key").to_numpy())
 
-    sizes = tuple(r.n_item for r in seeds.select("n_item").where(F.col("n_item") < SPAN).distinct().collect())
+    lengths = seeds.agg(F.min("n_item").alias("least"), F.max("n_item").alias("most")).first()
+    long, short = (lengths.most or 0) >= LONG, (lengths.least or LONG) < LONG
 
     def hits(texts: list[bytes]) -> dict[str, list]:
-        found, length = _seeds(texts, sizes)
+        found, length = _seeds(texts, long, short)
         listed = in_blocks(blocks.value, found["key"])
         return _lists({name: values[listed] for name, values in found.items()}, length)
 
@@ -118,8 +130,9 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, least: int = SPAN)
             best = []
             for text, item, shifts in zip(*(batch.column(c).to_pylist() for c in ("text", "item", "shifts"))):
                 text, item = (find_words([t.encode()], fold=True).key for t in (text, item))
-                n_equal, first, n_words = max(best_overlap(text, item, shift) for shift in shifts)
-                best.append((n_equal, first, n_words, n_equal >= min(least, len(item))))
+                needed = min(least, -(-3 * len(item) // 4))
+                n_equal, first, n_words = max(best_overlap(text, item, shift, needed) for shift in shifts)
+                best.append((n_equal, first, n_words, n_equal >= needed))
             if best:
                 numbers = [pa.array(values, pa.int32()) for values in list(zip(*best))[:3]]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("item_id"), *numbers],
