@@ -27,8 +27,14 @@ _CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ALLOWED = (
     re.compile(r"[0-9-]+"),  # plain numbers, phone and card numbers, dates
     re.compile(r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}"),  # UUIDs
-    re.compile(r"[A-Za-z]+([/_=-][A-Za-z]+|[/_=-]?[0-9]{1,4})*[/_=-]*"),  # words with separators or short numbers
 )
+#: Letters with separators or short numbers, which are allowed if they look like words.
+_LETTERS = re.compile(r"[A-Za-z]+([/_=-][A-Za-z]+|[/_=-]?[0-9]{1,4})*[/_=-]*")
+_PART = re.compile(r"[A-Za-z]+")
+#: Parts of a name in camel case: words, or runs of capitals.
+_HUMP = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
+#: Pairs of letters that hardly any word has, and random letters have in a quarter of all places.
+_UNUSUAL = re.compile(r"(?i)(?=q[a-tv-z]|[jv][b-df-hj-np-tv-xz]|x[bdfgj-nq-sv-z]|z[bcdfghjkmnp-tvx]|[bf-hjkmpqv-x][jqvxz]|[ct][jvx])")
 _BITS = [0.0, *(c * log2(c) for c in range(1, WINDOW + 2))]
 
 
@@ -52,6 +58,20 @@ def is_random(string: str, least: float) -> bool:
     return False
 
 
+def looks_like_words(string: str) -> bool:
+    """Are the letters of a string words, by their cases and by the pairs they form?"""
+    if not _LETTERS.fullmatch(string):
+        return False
+    pairs = unusual = 0
+    for part in _PART.findall(string):
+        humps = len(_HUMP.findall(part))
+        if humps > 2 and len(part) < 3 * humps:
+            return False
+        pairs += len(part) - 1
+        unusual += len(_UNUSUAL.findall(part))
+    return unusual < 2 or 10 * unusual < pairs
+
+
 def secret_spans(text: str) -> list[dict]:
     """Spans of one text, by start and then by kind: the known forms, then ``entropy``."""
     found = []
@@ -60,7 +80,7 @@ def secret_spans(text: str) -> list[dict]:
                   if m.end(group) - m.start(group) >= least]
     known = [(start, end) for start, _, end, _ in found]
     for m in _CANDIDATE.finditer(text):
-        if any(rule.fullmatch(m[0]) for rule in ALLOWED):
+        if any(rule.fullmatch(m[0]) for rule in ALLOWED) or looks_like_words(m[0]):
             continue
         if any(start < m.end() and m.start() < end for start, end in known):
             continue
