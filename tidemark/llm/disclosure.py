@@ -91,8 +91,11 @@ def revealing_words(documents: DataFrame, text: str = "text") -> DataFrame:
     start, end = F.col("span.start"), F.col("span.end")
     before = F.substring(F.col("text"), F.greatest(start - REACH + 1, F.lit(1)), F.least(start, F.lit(REACH)))
     after = F.substring(F.col("text"), end + 1, F.lit(REACH))
-    words = F.array_union(F.regexp_extract_all(before, F.lit(r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]{3,}(?![\p{L}\p{N}])"), F.lit(0)),
-                          F.regexp_extract_all(after, F.lit(r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{3,}(?=[^\p{L}\p{N}])"), F.lit(0)))
+    # A word cut by the border of the reach does not count; one at the border of the text does.
+    first = F.concat(F.when(start <= REACH, " ").otherwise(""), before)
+    last = F.concat(after, F.when(end + REACH >= F.length("text"), " ").otherwise(""))
+    words = F.array_union(F.regexp_extract_all(first, F.lit(r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]{3,}(?![\p{L}\p{N}])"), F.lit(0)),
+                          F.regexp_extract_all(last, F.lit(r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{3,}(?=[^\p{L}\p{N}])"), F.lit(0)))
     near = written(near.select("row", F.xxhash64("span.value").alias("value"), F.xxhash64(before, after).alias("context"),
                                F.transform(words, F.lower).alias("words")), "protected-values")
     values = near.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
