@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Callable, Iterator
 from math import exp, log, log1p
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tables import map_texts, read_table
+from tidemark.llm.tables import map_texts, read_table, written
 
 #: Letters of other alphabets that look like a Latin letter.
 LOOK_ALIKES = {"а": "a", "в": "b", "с": "c", "е": "e", "н": "h", "і": "i", "ј": "j", "к": "k", "м": "m", "о": "o",
@@ -37,18 +38,19 @@ def fold(text: str) -> str:
     return f" {' '.join(text.translate(_FOLD).split())} "
 
 
-def _tally(rows, terms_of):
-    """Documents per term, toxic and other, counted within a task before anything is shuffled."""
-    counts = {0: Counter(), 1: Counter()}
-    for batch in rows:
-        for text, toxic in zip(batch["text"], batch["toxic"]):
-            counts[int(toxic)].update(terms_of(text))
-    terms = list(counts[0].keys() | counts[1].keys())
-    yield pd.DataFrame({"term": terms, "toxic": [counts[1][t] for t in terms], "other": [counts[0][t] for t in terms]})
+def _count(labelled: DataFrame, terms_of: Callable[[str], set[str]]) -> DataFrame:
+    """Toxic and other texts per term, counted within a task before anything is shuffled."""
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = {0: Counter(), 1: Counter()}
+        for batch in batches:
+            for text, toxic in zip(*(batch.column(name).to_pylist() for name in ("text", "toxic"))):
+                counts[int(toxic)].update(terms_of(text))
+        terms = list(counts[0].keys() | counts[1].keys())
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(terms, pa.string()), *(pa.array([counts[label][term] for term in terms], pa.int64()) for label in (1, 0))],
+            names=["term", "toxic", "other"])
 
-
-def _count(labelled: DataFrame, terms_of) -> DataFrame:
-    counted = labelled.mapInPandas(lambda rows: _tally(rows, terms_of), "term string, toxic long, other long")
+    counted = labelled.select("text", "toxic").mapInArrow(tally, "term string, toxic long, other long")
     return counted.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
 
 
@@ -86,10 +88,16 @@ class Lexicon:
                 harmless.append((start, end))
             else:
                 found[start] = max(weight, found.get(start, 0.0))
-        for start, end in harmless:
-            for at in [at for at in found if start <= at < end]:
-                del found[at]
-        return found
+        if not harmless:
+            return found
+        # Both are walked in order; ``covered`` is how far the phrases that began so far reach.
+        kept, phrases, covered = {}, sorted(harmless, reverse=True), 0
+        for start in sorted(found):
+            while phrases and phrases[-1][0] <= start:
+                covered = max(covered, phrases.pop()[1])
+            if start >= covered:
+                kept[start] = found[start]
+        return kept
 
     def density(self, text: str) -> float:
         """Logarithm of the weight found per thousand words."""
@@ -110,10 +118,10 @@ class Lexicon:
         return found
 
 
-def learn_lexicon(labelled: DataFrame, support: int = 4, terms: int = 5000) -> Lexicon:
-    """Terms that mark toxic texts, weighted by their log odds; at most ``terms`` of them.
+def learn_lexicon(labelled: DataFrame, support: int = 4) -> Lexicon:
+    """Terms that mark toxic texts, weighted by their log odds.
 
-    ``labelled`` has ``text`` and ``toxic`` (0 or 1). A term must occur in ``support`` toxic
+    The driver gets all of them, so ``labelled`` has to be a sample of bounded size. It has ``text`` and ``toxic`` (0 or 1). A term must occur in ``support`` toxic
     texts and in 1% of them, and be 20 times as frequent there as elsewhere. A longer term is
     kept only where it says more than the term it begins with. A phrase around a term becomes an
     exception if ``support`` harmless texts have it and it is no sign of toxicity.
@@ -122,17 +130,15 @@ def learn_lexicon(labelled: DataFrame, support: int = 4, terms: int = 5000) -> L
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     odds = F.log((F.col("toxic") / max(bad, 1)) / ((F.col("other") + 1) / (good + 1)))
     top = (_count(labelled, stems).where(F.col("toxic") >= max(support, bad // 100))
-           .select("term", odds.alias("weight")).where(F.col("weight") >= log(20))
-           .orderBy(F.desc("weight"), "term").limit(terms).collect())
+           .select("term", odds.alias("weight")).where(F.col("weight") >= log(20)).collect())
     weights: dict[str, float] = {}
     for term, weight in sorted(top):
         if all(weights.get(term[:n], 0) < weight for n in range(2, len(term))):
             weights[term] = weight
     lexicon = Lexicon(weights, [])
     harmless = (_count(labelled, lexicon.phrases).where(F.col("other") >= support)
-                .where(F.col("toxic") * max(good, 1) <= F.col("other") * max(bad, 1))
-                .orderBy(F.desc("other"), "term").limit(terms).collect())
-    return Lexicon(weights, [row.term for row in harmless])
+                .where(F.col("toxic") * max(good, 1) <= F.col("other") * max(bad, 1)).collect())
+    return Lexicon(weights, sorted(row.term for row in harmless))
 
 
 def fit_curve(density: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
@@ -153,12 +159,16 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, max_labelled: int
 
     The lexicon and the curve are learnt from ``labelled`` (``text``, ``toxic``). Of these, about
     ``max_labelled`` different texts are used, chosen by hash; this bounds what the driver gets.
-    Scores depend on the text alone, so equal texts score alike. Null and empty texts have no
-    terms and get the curve's lowest value. Without labels nothing counts as toxic.
+    A text with several labels counts as toxic if one of them says so. Scores depend on the text
+    alone, so equal texts score alike. Null and empty texts have no terms and get the curve's
+    lowest value. Without labels nothing counts as toxic. Texts of any length are read whole, in
+    time proportional to their length. Columns of the input called ``score`` or ``predicted`` are
+    replaced. An empty table gives an empty one.
     """
     labelled = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1)).select("text", "toxic")
     share = max_labelled / max(labelled.count(), max_labelled)
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).dropDuplicates(["text"])
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20)))
+    sample = written(sample.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
     lexicon = learn_lexicon(sample)
     curve = map_texts(sample, ["toxic", "text"], lambda texts: {"density": [lexicon.density(t) for t in texts]},
                       "density double").toPandas()
