@@ -17,8 +17,6 @@ LIKE = 0.8
 #: Two texts of similarity 0.8 share no band in about one of 6,000 cases, of 0.9 in none of 10^11.
 BANDS, ROWS = 48, 8
 _STEP = np.uint64(0x9E3779B97F4A7C15)
-#: Shingles are counted by their upper bits, in a table of at most 2^20 places.
-_PLACE = np.uint32(12)
 
 
 def shingles(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,37 +125,25 @@ def _rare_first(texts: DataFrame, least: float) -> DataFrame:
 
     ``texts`` has ``node``, ``class`` and ``shingles``. Added are the ``size`` of the set, the
     ``place`` of each shingle from rare to common, and whether it is ``early``: among those that
-    are enough for the smaller set of a pair. Rarity only has to be the same order for all texts,
-    so counts may be shared by several shingles.
+    are enough for the smaller set of a pair. A shingle of one text alone leads to no other, so it
+    takes its place among the first but is not returned.
     """
-    def count(batches):
+    def unpack(batches):
         for batch in batches:
             sets = [np.frombuffer(s, np.uint32) for s in batch.column("shingles").to_pylist()]
-            if sets:
-                place, n = np.unique(np.concatenate(sets) >> _PLACE, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(place.astype(np.int64)), pa.array(n)], names=["place", "n"])
-
-    counted = texts.select("shingles").mapInArrow(count, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(1 << 20, np.int64)
-    counts[counted["place"]] = counted["n"]
-    shared = texts.sparkSession.sparkContext.broadcast(counts)
-
-    def rarest(batches):
-        for batch in batches:
-            for i, shingles in enumerate(batch.column("shingles").to_pylist()):
-                shingles = np.frombuffer(shingles, np.uint32)
-                size = len(shingles)
-                shingles = shingles[np.lexsort((shingles, shared.value[shingles >> _PLACE]))]
-                shingles = shingles[:size - int(np.ceil(least * size - 1e-6)) + 1]
-                place = np.arange(len(shingles))
-                early = place <= size - np.ceil(2 * least / (1 + least) * size - 1e-6)
-                same = lambda name: pa.array(np.full(len(shingles), batch.column(name)[i].as_py(), np.int64))
-                yield pa.RecordBatch.from_arrays(
-                    [same("node"), same("class"), pa.array(shingles.astype(np.int64)), pa.array(np.full(len(shingles), size)),
-                     pa.array(place), pa.array(early)], names=["node", "class", "shingle", "size", "place", "early"])
-
-    return texts.select("node", "class", "shingles").mapInArrow(
-        rarest, "node long, class long, shingle long, size long, place long, early boolean")
+            ends = np.cumsum([0, *map(len, sets)]).astype(np.int32)
+            numbers = np.concatenate(sets).view(np.int32) if sets else np.zeros(0, np.int32)
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("class"), pa.array(np.diff(ends)),
+                                              pa.ListArray.from_arrays(ends, numbers)], names=["node", "class", "size", "shingles"])
+
+    each = texts.select("node", "class", "shingles").mapInArrow(unpack, "node long, class long, size int, shingles array<int>").select(
+        "node", "class", "size", F.explode("shingles").alias("shingle"))
+    several = each.groupBy("shingle").agg(F.count("*").alias("n")).where("n > 1")
+    ordered = each.join(several, "shingle").groupBy("node", "class", "size").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("common"))
+    placed = ordered.select("node", "class", "size", F.size("common").alias("several"), F.posexplode("common").alias("at", "one")).select(
+        "node", "class", F.col("one.shingle").alias("shingle"), "size", (F.col("size") - F.col("several") + F.col("at")).alias("place"))
+    return placed.where(F.col("place") <= F.col("size") - F.ceil(least * F.col("size") - 1e-6)).withColumn(
+        "early", F.col("place") <= F.col("size") - F.ceil(2 * least / (1 + least) * F.col("size") - 1e-6))
 
 
 def _possible_links(texts: DataFrame, least: float) -> DataFrame:

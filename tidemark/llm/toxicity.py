@@ -171,8 +171,8 @@ def score_toxicity(documents: DataFrame, labelled: DataFrame, max_labelled: int
     sample = written(sample.groupBy("text").agg(F.max("toxic").alias("toxic")), "labelled-texts")
     lexicon = learn_lexicon(sample)
     curve = map_texts(sample, ["toxic", "text"], lambda texts: {"density": [lexicon.density(t) for t in texts]},
-                      "density double").toPandas()
-    slope, offset = fit_curve(curve["density"].to_numpy(float), curve["toxic"].to_numpy(float)) if len(curve) else (0.0, -9.0)
+                      "density double").toArrow()
+    slope, offset = fit_curve(curve["density"].to_numpy(), curve["toxic"].to_numpy().astype(float)) if curve.num_rows else (0.0, -9.0)
 
     def score(texts: list[str]) -> dict[str, list[float]]:
         return {"score": [1 / (1 + exp(-max(-700.0, slope * lexicon.density(t) + offset))) for t in texts]}

@@ -108,7 +108,8 @@ def _summed(vectors: DataFrame, function: Callable[[np.ndarray], np.ndarray], di
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), pa.array(total)], names=["place", "value"])
 
     parts = vectors.select("_vector").mapInArrow(run, "place long, value double")
-    return parts.groupBy("place").agg(F.sum("value").alias("value")).toPandas().sort_values("place")["value"].to_numpy()
+    summed = parts.groupBy("place").agg(F.sum("value").alias("value")).toArrow().sort_by("place")
+    return summed["value"].to_numpy()
 
 
 def _matrix(column: pa.Array, dims: int) -> np.ndarray:
