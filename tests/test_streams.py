@@ -93,35 +93,6 @@ def test_running_aggregates_stream_final_state(spark, odd_dir):
     assert rows_of_spark(sums) == rows_of_spark(sensors.running_sum(spark, odd_dir))
 
 
-def test_retract_stream_over_batches_applies_to_counts(spark, odd_dir):
-    import time
-    src = tempfile.mkdtemp(prefix="readings-")
-    folder = os.path.join(src, "sensor_readings.parquet")
-    os.makedirs(folder)
-    readings = spark.read.parquet(f"{odd_dir}/sensor_readings.parquet")
-    for i in range(3):
-        part = readings.where(F.col("seq") % 3 == i).coalesce(1)
-        tmp = os.path.join(src, f"p{i}")
-        part.write.parquet(tmp)
-        os.link(part_files(tmp)[0], os.path.join(folder, f"part{i}.parquet"))
-        time.sleep(1.1)
-    from tidemark.streaming.continuous import table_stream
-    work = tempfile.mkdtemp(prefix="retract-")
-    original = streams.table_stream
-
-    def one_file_per_batch(spark_, base, name, schema=None, max_files_per_trigger=None):
-        return table_stream(spark_, base, name, schema, 1)
-    streams.table_stream = one_file_per_batch
-    try:
-        log = streams.retract_changelog_stream(spark, src, work=work)
-    finally:
-        streams.table_stream = original
-    assert log.select("batch_id").distinct().count() == 3
-    signed = log.select("id", F.when(F.col("flag"), 1).otherwise(-1).alias("s"), "ct")
-    final = signed.groupBy("id", "ct").agg(F.sum("s").alias("k")).where("k > 0").select("id", "ct")
-    assert rows_of_spark(final) == rows_of_spark(sensors.table_group_count(spark, odd_dir))
-
-
 def test_processing_time_alerts_fire_after_interval(spark):
     import time
     from tidemark.plans.sensor_jobs import processing_time_alerts

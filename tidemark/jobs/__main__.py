@@ -12,8 +12,6 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import functions as F
-
 from tidemark.operators.ranking import report_blocks
 from tidemark.session import build_session
 from tidemark.sinks import fs
@@ -98,11 +96,8 @@ def alerts(spark, args):
          .option("checkpointLocation", fs.join(args.output, "checkpoint"))
          .trigger(processingTime="1 second").start().awaitTermination())
         return
-    found = rising_temperature_alert_job(spark, args.input, args.interval, work=fs.join(args.output, "stream"),
-                                         continuous_every="1 second" if args.continuous else None)
-    message = F.format_string("sensor %s: temperature rose at %s and kept rising until %s",
-                              F.col("sensor_id"), F.col("armed_at").cast("string"), F.col("alert_at").cast("string"))
-    found.select(message.alias("message")).write.mode("overwrite").text(fs.join(args.output, "messages"))
+    # Alerts, a message for each of them and rejected lines go to folders below the output as they come.
+    rising_temperature_alert_job(spark, args.input, args.interval, work=args.output, every="1 second" if args.continuous else None)
 
 
 JOBS = {"hot-items": hot_items, "hot-urls": hot_urls, "hourly-page-views": hourly_page_views,

@@ -100,18 +100,33 @@ def batch_writer(out_dir: str, transform: Callable[[DataFrame], DataFrame] | Non
 
 def run_available(stream_out: DataFrame, checkpoint: str, output_mode: str,
                   batch_fn: Callable[[DataFrame, int], None] | None = None,
-                  query_name: str | None = None):
-    """Process all available input, then stop. Returns the finished query."""
+                  every: str | None = None, settings: dict[str, str] | None = None):
+    """Process all available input, then stop; with ``every`` (such as ``"1 second"``) keep running,
+    one micro-batch at that interval, until the query is stopped. Returns the finished query.
+
+    ``settings`` hold for this query only: it takes them over when it starts."""
     writer = stream_out.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
-    if query_name:
-        writer = writer.queryName(query_name)
     if batch_fn is not None:
         writer = writer.foreachBatch(batch_fn)
-    query = writer.trigger(availableNow=True).start()
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    conf = stream_out.sparkSession.conf
+    before = {key: conf.get(key, None) for key in settings or {}}
+    try:
+        for key, value in (settings or {}).items():
+            conf.set(key, value)
+        query = writer.start()
+    finally:
+        for key, value in before.items():
+            conf.unset(key) if value is None else conf.set(key, value)
     query.awaitTermination()
     return query
 
 
+def set_aside(rejected: DataFrame, work: str, every: str | None = None) -> None:
+    """Write the lines of a stream that cannot be parsed to ``work/rejected``, each once."""
+    run_available(rejected, fs.join(work, "checkpoint-rejected"), "append", batch_writer(fs.join(work, "rejected")), every)
+
+
 def read_batches(spark: SparkSession, out_dir: str, schema: StructType | str) -> DataFrame:
     """All rows written by ``batch_writer`` (an empty frame if nothing was written)."""
     if not fs.exists(spark, out_dir):
@@ -121,11 +136,6 @@ def read_batches(spark: SparkSession, out_dir: str, schema: StructType | str) ->
                              else [p.strip().split(" ")[0] for p in schema.split(",")])])
 
 
-def ascending_watermark(stream: DataFrame, ts_col: str) -> DataFrame:
-    """Watermark for input whose event times only rise: just behind the largest time seen."""
-    return stream.withWatermark(ts_col, "1 millisecond")
-
-
 def bounded_watermark(stream: DataFrame, ts_col: str, delay: str) -> DataFrame:
     """Watermark ``delay`` behind the largest event time seen (bounded disorder)."""
     return stream.withWatermark(ts_col, delay)

@@ -21,6 +21,7 @@ from tidemark.operators.text import split_tokens
 from tidemark.streaming.continuous import (END_OF_INPUT_EPOCH_S, batch_writer, bounded_watermark, drain, read_batches,
                                            run_available, table_stream,
                                            with_end_of_input)
+from tidemark.streaming.keyed_state import CHANGES, STATE_STORE, count_changes, counted_before
 
 RANKED = "window_end timestamp, rank int, {key} {key_type}, cnt bigint"
 
@@ -36,6 +37,15 @@ def rank_closed_windows(n: int, key: str):
     return rank
 
 
+def sliding_stream_counts(rows: DataFrame, key: str, size: str, slide: str) -> DataFrame:
+    """Rows per ``key`` and sliding window of a stream with a watermark on ``ts``.
+
+    Rows are counted per slide first; a second aggregation sums the counts of the slides in a
+    window. What is repeated for each window is a count per slide, never a row."""
+    slides = rows.groupBy(F.window("ts", slide), key).agg(F.count("*").alias("n"))
+    return slides.groupBy(F.window(F.window_time("window"), size, slide), key).agg(F.sum("n").alias("count"))
+
+
 def _replay(spark: SparkSession, base_dir: str, name: str, build, marker: dict, work: str,
             transform, schema: str, close: bool) -> DataFrame:
     """Run an append-mode query over a table's available files; ``close`` ends its input."""
@@ -56,8 +66,7 @@ def hot_items_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str
 
     def build(s: DataFrame) -> DataFrame:
         views = s.where(F.col("behavior") == "pv").withColumn("ts", F.timestamp_seconds("epoch_s"))
-        return (views.withWatermark("ts", delay)
-                .groupBy(F.window("ts", "1 hour", "5 minutes"), "item_id").count())
+        return sliding_stream_counts(views.withWatermark("ts", delay), "item_id", "1 hour", "5 minutes")
 
     marker = {"user_id": None, "item_id": None, "category_id": None, "behavior": "pv",
               "epoch_s": END_OF_INPUT_EPOCH_S}
@@ -95,8 +104,7 @@ def hot_urls_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str =
 
     def build(s: DataFrame) -> DataFrame:
         reqs = parse_access_lines(s, on_bad="drop").accepted
-        return (bounded_watermark(reqs, "ts", delay)
-                .groupBy(F.window("ts", "10 minutes", "5 seconds"), "url").count())
+        return sliding_stream_counts(bounded_watermark(reqs, "ts", delay), "url", "10 minutes", "5 seconds")
 
     marker = {"seq": -1, "line": END_OF_INPUT_ACCESS_LINE}
     return _replay(spark, base_dir, table, build, marker, work,
@@ -141,11 +149,7 @@ def running_word_counts_stream(spark: SparkSession, lines: DataFrame, work: str,
     words = lines.select(F.explode(split_tokens(F.col("line"))).alias("word")).where(F.length("word") > 0)
     counts = words.groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     out = fs.join(work, "out")
-    if every:
-        (counts.writeStream.outputMode("update").foreachBatch(batch_writer(out))
-         .option("checkpointLocation", fs.join(work, "checkpoint")).trigger(processingTime=every).start().awaitTermination())
-    else:
-        run_available(counts, fs.join(work, "checkpoint"), "update", batch_writer(out))
+    run_available(counts, fs.join(work, "checkpoint"), "update", batch_writer(out), every)
     return latest_per_key(spark, out, "word", "word string, cnt bigint")
 
 
@@ -187,34 +191,26 @@ def running_sensor_aggregates(spark: SparkSession, base_dir: str, work: str | No
     return latest_per_key(spark, out, "sensor_id", schema)
 
 
-def retract_changelog_stream(spark: SparkSession, base_dir: str, work: str | None = None) -> DataFrame:
-    """The per-sensor count as a stream of changelog rows: for every micro-batch that
-    changes a sensor's count, ``(false, id, old)`` withdraws the stored count (if any) and
-    ``(true, id, new)`` adds the new one. The stored counts are the previous batch's
-    output, so replaying a batch reproduces the same rows."""
-    work = work or scratch_path(spark, "retract-stream")
-    counts = (table_stream(spark, base_dir, "sensor_readings").groupBy(F.col("sensor_id").alias("id"))
-              .agg(F.count("sensor_id").alias("ct")))
-    state_dir, out_dir = fs.join(work, "counts"), fs.join(work, "changelog")
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        prev = None
-        if fs.exists(spark, state_dir):
-            older = spark.read.parquet(state_dir).where(F.col("batch") < batch_id)
-            last = older.groupBy("id").agg(F.max_by("ct", "batch").alias("old"))
-            prev = last
-        changed = batch if prev is None else batch.join(prev, "id", "left")
-        if prev is None:
-            changed = changed.withColumn("old", F.lit(None).cast("bigint"))
-        rows = changed.select("id", F.explode(F.array(
-            F.struct(F.lit(False).alias("flag"), F.col("old").alias("ct")),
-            F.struct(F.lit(True).alias("flag"), F.col("ct").alias("ct")))).alias("c")) \
-            .where(F.col("c.ct").isNotNull()).select(F.lit(batch_id).alias("batch_id"), "c.flag", "id", "c.ct")
-        rows.write.mode("overwrite").parquet(fs.join(out_dir, f"batch={batch_id}"))
-        batch.write.mode("overwrite").parquet(fs.join(state_dir, f"batch={batch_id}"))
-
-    run_available(counts, fs.join(work, "checkpoint"), "update", emit)
-    return spark.read.parquet(out_dir).drop("batch")
+def sensor_count_changelog_stream(spark: SparkSession, base_dir: str, work: str | None = None,
+                                  max_files_per_trigger: int | None = None) -> DataFrame:
+    """The number of readings per sensor as a changelog that goes on from batch to batch.
+
+    Each reading withdraws its sensor's old count, ``(false, id, k - 1)``, and adds the new one,
+    ``(true, id, k)``. Only the counts are kept; a reading's rows are written in the batch that
+    brings it and never read again."""
+    work = work or scratch_path(spark, "count-changelog")
+    readings = table_stream(spark, base_dir, "sensor_readings", max_files_per_trigger=max_files_per_trigger)
+    out = fs.join(work, "out")
+    save = batch_writer(out, count_changes)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        save(batch, batch_id)
+        batch.unpersist()
+
+    run_available(counted_before(readings.select("seq", F.col("sensor_id").alias("id"))), fs.join(work, "checkpoint"), "append",
+                  write, settings=STATE_STORE)
+    return read_batches(spark, out, CHANGES)
 
 
 def sensor_sessions_stream(spark: SparkSession, base_dir: str, gap: int = 60, delay: str = "1 hour",
