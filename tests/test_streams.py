@@ -80,7 +80,11 @@ def test_late_data_stream_over_several_batches_equals_batch(spark, odd_dir):
         os.makedirs(folder, exist_ok=True)
         os.link(os.path.join(src, f"p{i}", name), os.path.join(folder, f"part{i}.parquet"))
         time.sleep(1.1)
-    final, late = hot_urls_late_data_stream(spark, src, max_files_per_trigger=1)
+    work = tempfile.mkdtemp(prefix="late-urls-")
+    final, late = hot_urls_late_data_stream(spark, src, work=work, max_files_per_trigger=1)
+    # A batch keeps no more rows than it read, though each request is in 120 windows.
+    kept = [spark.read.parquet(f"{work}/ranges/{batch}").agg(F.sum("n"), F.count("*")).first() for batch in os.listdir(f"{work}/ranges")]
+    assert len(kept) > 0 and all(rows <= n <= lines.count() for n, rows in kept)
     assert rows_of_spark(final) == rows_of_spark(urls.hot_urls_revised(spark, odd_dir))
     assert rows_of_spark(late) == rows_of_spark(urls.late_events(spark, odd_dir))
 

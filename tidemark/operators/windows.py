@@ -19,13 +19,14 @@ def slot_start(t: Column, width: int) -> Column:
 
 def sliding_runs(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
                  first_end: Column | None = None, late_upto: Column | None = None,
-                 bucket_seconds: int = 86400) -> DataFrame:
+                 bucket_seconds: int = 86400, weight: Column | None = None) -> DataFrame:
     """Per key, stretches of window ends with a constant count: ``_a`` (first end),
     ``_b`` (first end after the stretch), ``cnt`` and optionally ``late_cnt``.
 
     ``first_end`` (optional) is, per row, the earliest window end the row may count in;
     windows ending before it reject the row (lateness). ``late_upto`` (optional) marks
     windows ending at or before it as late arrivals, counted separately in ``late_cnt``.
+    ``weight`` (optional) says how many rows a row stands for.
 
     A row counts in the window ends ``lo, lo + slide, ..., hi``. Instead of expanding
     every row (or slot) into its windows and re-aggregating, each row contributes a
@@ -45,7 +46,8 @@ def sliding_runs(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
         lo = F.greatest(lo, first_end)
     hi = slot + F.lit(size)
     with_late = late_upto is not None
-    staged = df.select(*keys, lo.alias("_lo"), hi.alias("_hi"),
+    weight = F.lit(1) if weight is None else weight
+    staged = df.select(*keys, lo.alias("_lo"), hi.alias("_hi"), weight.alias("_w"),
                        *([late_upto.alias("_late")] if with_late else []))
     staged = staged.where(F.col("_lo") <= F.col("_hi"))
     # Each row turns on at lo and off after hi; a late row's late part turns off after
@@ -54,12 +56,12 @@ def sliding_runs(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
         late_hi = F.least(F.col("_hi"), slot_start(F.col("_late"), slide))
         # least() skips nulls, so a row with no late mark must be excluded explicitly.
         has_late = F.col("_late").isNotNull() & (late_hi >= F.col("_lo"))
-        late_on = F.when(has_late, 1).otherwise(0)
+        late_on = F.when(has_late, F.col("_w")).otherwise(0)
         late_off_at = F.when(has_late, late_hi + F.lit(slide)).otherwise(F.col("_lo"))
     else:
         late_on, late_off_at = F.lit(0), F.col("_lo")
-    changes = [F.struct(F.col("_lo").alias("p"), F.lit(1).alias("d"), late_on.alias("l")),
-               F.struct((F.col("_hi") + F.lit(slide)).alias("p"), F.lit(-1).alias("d"), F.lit(0).alias("l")),
+    changes = [F.struct(F.col("_lo").alias("p"), F.col("_w").alias("d"), late_on.alias("l")),
+               F.struct((F.col("_hi") + F.lit(slide)).alias("p"), (-F.col("_w")).alias("d"), F.lit(0).alias("l")),
                F.struct(late_off_at.alias("p"), F.lit(0).alias("d"), (-late_on).alias("l"))]
     if not with_late:
         changes = changes[:2]
@@ -104,13 +106,13 @@ def expand_runs(runs: DataFrame, keys: list[str], slide: int) -> DataFrame:
 
 def sliding_counts(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
                    first_end: Column | None = None, late_upto: Column | None = None,
-                   bucket_seconds: int = 86400) -> DataFrame:
+                   bucket_seconds: int = 86400, weight: Column | None = None) -> DataFrame:
     """Count rows per key and sliding window, labelled by window end (epoch seconds).
 
     See ``sliding_runs`` for the arguments. Output: ``window_end`` (long), the keys,
     ``cnt``, and ``late_cnt`` if ``late_upto`` is given.
     """
-    runs = sliding_runs(df, keys, t, size, slide, first_end, late_upto, bucket_seconds)
+    runs = sliding_runs(df, keys, t, size, slide, first_end, late_upto, bucket_seconds, weight)
     return expand_runs(runs, keys, slide)
 
 

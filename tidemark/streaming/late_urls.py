@@ -2,28 +2,32 @@
 
 Each micro-batch (in ``foreachBatch``) sets rejected lines aside and classifies the others
 against ``M``, the largest event time among earlier arrivals: the carried maximum of earlier
-batches combined with the prefix maximum inside the batch. Accepted rows add to the live
-counts per window; rows that no window accepts go to the late output. The batch then emits
-what changed: rankings of windows that fired in it or that late rows changed, or single
-counts. Windows are dropped from the live counts once no row can reach them.
+batches combined with the prefix maximum inside the batch. Rows that no window accepts go to
+the late output. The batch then emits what changed: rankings of windows that fired in it or
+that late rows changed, or single counts.
+
+Of the accepted rows a batch keeps how many there are per key and range of windows, which
+follows the size of the batch and not the number of open windows. Counts of open windows come
+from the batches whose ranges still reach one; the others are not read again.
 
 A topic's partitions have no common order, so each has its own ``M``. A window then fires
 once all partitions have reached it.
 
-All state lives in ``batch=<id>`` folders written with overwrite and read from the
-previous batch, so a replayed batch reproduces its outputs exactly. A run removes the live
-counts it wrote itself once two later batches are there.
+All state lives in ``batch=<id>`` folders written with overwrite. A batch finds those it needs
+through the one before it, so a replayed batch reproduces its outputs exactly. A run removes
+the ranges it wrote itself once neither it nor a replay needs them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.arrival import with_max_before, with_max_before_in_lane
 from tidemark.operators.lateness import first_open_end, last_late_end, too_late_for_all
+from tidemark.operators.prefix import keyed_prefix
 from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import sliding_counts, slot_start
 from tidemark.session import scratch_path
@@ -38,14 +42,6 @@ SIZE, SLIDE, DELAY, LATENESS = 600, 5, 1, 60
 LAST_SEQ = 1 << 62
 
 
-def _latest_batch(spark: SparkSession, folder: str, before: int) -> DataFrame | None:
-    if not fs.exists(spark, folder):
-        return None
-    df = spark.read.parquet(folder).where(F.col("batch") < before)
-    last = df.agg(F.max("batch")).first()[0]
-    return None if last is None else df.where(F.col("batch") == last).drop("batch")
-
-
 def _front(latest: dict[int, int], lanes: int) -> int | None:
     """The event time that every lane has reached; the end of input counts for all of them."""
     if latest and max(latest.values()) >= END_OF_INPUT_EPOCH_S:
@@ -81,8 +77,8 @@ def emit_updates(key: str, size: int = SIZE, slide: int = SLIDE, delay: int = DE
         high = F.least(slot + F.lit(size), slot_start(last_late_end(F.col("m"), delay), slide))
         late = (timed.where(F.col("m").isNotNull()).select("seq", key, low.alias("low"), high.alias("high")).where("low <= high")
                 .select("seq", key, F.explode(F.sequence("low", "high", F.lit(slide).cast("bigint"))).alias("window_end")))
-        number = F.row_number().over(Window.partitionBy("window_end", key).orderBy("seq"))
-        late = late.withColumn("number", number).join(on_time, ["window_end", key]).select(
+        late = keyed_prefix(late, ["window_end", key], F.floor(F.col("seq") / F.lit(1 << 16)), ["seq"], F.lit(1), "sum", "number")
+        late = late.join(on_time, ["window_end", key]).select(
             "window_end", key, (F.col("base") + F.col("number")).alias("cnt"), F.col("seq").alias("late_seq"))
         return first.unionByName(late).withColumn("window_end", F.timestamp_seconds("window_end"))
     return emit
@@ -101,8 +97,10 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
     def process(batch: DataFrame, batch_id: int) -> None:
         accepted, rejected = parse(batch, on_bad="split")
         save(rejected, "rejected", batch_id)
-        state = _latest_batch(spark, fs.join(work, "meta"), batch_id)
-        state = state.collect() if state is not None else []  # one row for each lane
+        earlier = fs.exists(spark, place("meta", batch_id - 1))
+        # One row for each lane, and one for each batch whose ranges reach an open window.
+        state = spark.read.parquet(place("meta", batch_id - 1)).collect() if earlier else []
+        live = {row.id: row.last_end for row in spark.read.parquet(place("open", batch_id - 1)).collect()} if earlier else {}
         before = {row.lane: row.m for row in state}
 
         rows = accepted.withColumn("t", F.unix_seconds("ts"))
@@ -122,18 +120,29 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
                                 first_end=first_open_end(F.col("m"), slide, delay + lateness),
                                 late_upto=last_late_end(F.col("m"), delay))
         counts = deltas.select("window_end", key, "cnt", F.col("cnt").alias("new"), F.col("late_cnt").alias("late"))
-        live = _latest_batch(spark, fs.join(work, "live"), batch_id)
-        if live is not None:
+        if live:
+            ranges = spark.read.schema(f"{key} {dict(timed.dtypes)[key]}, low bigint, high bigint, n bigint").parquet(
+                *(place("ranges", i) for i in live))
+            older = sliding_counts(ranges.withColumn("slot", F.col("high") - F.lit(size)), [key], "slot", size, slide,
+                                   first_end=F.col("low"), weight=F.col("n"))
             zero = F.lit(0).cast("bigint")
-            counts = counts.unionByName(live.withColumn("new", zero).withColumn("late", zero))
+            counts = counts.unionByName(older.where(~_reached(_front(before, lanes), delay + lateness + 1))
+                                        .withColumn("new", zero).withColumn("late", zero))
         counts = counts.groupBy("window_end", key).agg(*(F.sum(c).alias(c) for c in ("cnt", "new", "late"))).persist()
 
         latest = before | {row.lane: max(row.m, before.get(row.lane, row.m))
                            for row in timed.groupBy("lane").agg(F.max("t").alias("m")).collect()}
         front, past = _front(latest, lanes), _front(before, lanes)
         save(emit(counts, counting, front, past), "out", batch_id)
+        slot = slot_start(F.col("t"), slide)
+        low = F.greatest(slot + F.lit(slide), first_open_end(F.col("m"), slide, delay + lateness))
+        save(counting.select(key, low.alias("low"), (slot + F.lit(size)).alias("high")).where("low <= high")
+             .groupBy(key, "low", "high").agg(F.count("*").alias("n")), "ranges", batch_id)
+        live[batch_id] = spark.read.schema("high bigint").parquet(place("ranges", batch_id)).agg(F.max("high")).first()[0]
         # One second more than the rows need, as a ranking may wait for it.
-        save(counts.where(~_reached(front, delay + lateness + 1)).select("window_end", key, "cnt"), "live", batch_id)
+        reached = -1 if front is None else front - delay - lateness - 1
+        still = [(i, end) for i, end in live.items() if end is not None and end > reached]
+        save(spark.createDataFrame(still, "id long, last_end long"), "open", batch_id)
         last_seq = max((row.last_seq for row in state if row.last_seq is not None), default=None)
         if "seq" in batch.columns:
             newest = batch.where(F.col("seq") < LAST_SEQ).agg(F.max("seq")).first()[0]
@@ -143,9 +152,9 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
         counts.unpersist()
         timed.unpersist()
         own.append(batch_id)
-        while len(own) > 2:
-            old = own.pop(0)
-            fs.remove(spark, place("live", old))
+        for old in [i for i in own if i not in live]:
+            own.remove(old)
+            fs.remove(spark, place("ranges", old))
 
     return process
 
