@@ -45,8 +45,8 @@ def test_search_documents_rewrite_in_place(spark, odd_dir):
     content = index.content(spark)
     assert content.count() == spark.read.parquet(f"{odd_dir}/sensor_readings.parquet").count()
     assert content.where(~F.col("data").contains(" at ")).count() == 0
-    lines = bulk_payload(docs.limit(3), "readings").collect()
-    assert len(lines) == 6 and '"_id"' in lines[0].line
+    one = bulk_payload(docs.where("doc_id = '1'"), "readings").collect()
+    assert all('"_id":"1"' in row.action and row.source.startswith('{"data":') for row in one)
 
 
 def test_changelog_applies_to_group_count(spark, odd_dir):
