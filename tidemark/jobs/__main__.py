@@ -3,7 +3,7 @@
 ``--input`` is a folder of Parquet tables (``behavior_lines.parquet``,
 ``access_lines.parquet``, ``sensor_lines.parquet``, ``text_lines.parquet`` ...).
 Each job writes its result as Parquet under ``--output``, plus a text report where
-the job has one and the rejected input lines under ``rejected``. Stream jobs keep
+the job has one and the rejected input lines under ``rejected`` or ``lines/accepted=false``. Stream jobs keep
 their progress under ``--output``/checkpoint and resume from it when rerun.
 """
 
@@ -29,10 +29,10 @@ def _reports(ranked, out, key, label):
 def hot_items(spark, args):
     from tidemark.plans.behavior_jobs import hot_items_job
     from tidemark.sources.lines import parse_behavior_lines, read_table
-    if args.stream:
+    if args.stream or args.continuous:
         from tidemark.streaming.late_urls import hot_items_job_stream
         ranked = hot_items_job_stream(spark, args.input, args.top, args.size, args.slide,
-                                      work=fs.join(args.output, "stream"))
+                                      work=fs.join(args.output, "stream"), every="1 second" if args.continuous else None)
     else:
         ranked = hot_items_job(spark, args.input, args.top, args.size, args.slide)
     _write(ranked, args.output, "ranking")
@@ -63,7 +63,7 @@ def hourly_page_views(spark, args):
     from tidemark.plans import behavior_jobs
     fn = {"plain": behavior_jobs.hourly_page_views_job, "salted": behavior_jobs.page_views_salted_job,
           "partials": behavior_jobs.page_views_partials_job}[args.mode]
-    _write(fn(spark, args.input), args.output, "hourly")
+    _write(fn(spark, args.input, work=args.output), args.output, "hourly")
 
 
 def word_count(spark, args):

@@ -1,7 +1,9 @@
 """Behaviour-log jobs over raw lines, with the lateness of a stream replayed exactly.
 
 The lines (``behavior_lines``: ``seq``, ``line``) are parsed with
-``parse_behavior_lines``; rejected lines are set aside. A stream with an ascending
+``parse_behavior_lines``. Each job takes a folder ``work``, in which the parsed rows are in
+``lines/accepted=true`` and the lines set aside in ``lines/accepted=false``; by default it is a
+new one below the checkpoint folder. It also takes other ``lines``, such as those of a topic. A stream with an ascending
 watermark (just behind the largest time seen) drops a row from a window once some
 earlier arrival's event time reached the window end, so a row counts in a window only
 if ``M < end``, with ``M`` the largest event time among earlier accepted rows.
@@ -17,21 +19,16 @@ from tidemark.operators.lateness import first_open_end, open_at
 from tidemark.operators.windows import slot_start, sliding_runs
 from tidemark.plans import pageviews
 from tidemark.plans.items import FIVE_MINUTES, HOUR, PAGE_VIEW, rank_items
-from tidemark.session import write_intermediate
-from tidemark.sources.lines import parse_behavior_lines, read_table
+from tidemark.session import scratch_path
+from tidemark.sinks import fs
+from tidemark.sources.lines import parse_behavior_lines, read_table, stored
 
 
-def timed_behavior(spark: SparkSession, base_dir: str, on_bad: str = "split",
-                   materialize: bool = True) -> DataFrame:
-    """Accepted behaviour rows with ``t`` (epoch seconds) and ``m`` (largest earlier ``t``).
-
-    The parsed rows are written once (``write_intermediate``) because the arrival
-    prefix and the window counts read them several times."""
-    parsed = parse_behavior_lines(read_table(spark, base_dir, "behavior_lines"), on_bad=on_bad)
-    rows = parsed.accepted.withColumn("t", F.unix_seconds("ts"))
-    if materialize:
-        rows = write_intermediate(rows, "parsed-behavior")
-    return with_max_before(rows, "t", "m")
+def timed_behavior(spark: SparkSession, base_dir: str, work: str | None = None, lines: DataFrame | None = None) -> DataFrame:
+    """Accepted behaviour rows with ``t`` (epoch seconds) and ``m`` (largest earlier ``t``)."""
+    lines = read_table(spark, base_dir, "behavior_lines") if lines is None else lines
+    parsed = stored(lines, parse_behavior_lines, fs.join(work or scratch_path(spark, "behavior-job"), "lines"))
+    return with_max_before(parsed.accepted.withColumn("t", F.unix_seconds("ts")), "t", "m")
 
 
 def _hot_items(rows: DataFrame, behavior_filter: str | None, n: int, size: int, slide: int) -> DataFrame:
@@ -42,40 +39,44 @@ def _hot_items(rows: DataFrame, behavior_filter: str | None, n: int, size: int,
 
 
 def hot_items_job(spark: SparkSession, base_dir: str, n: int = 5, size: int = HOUR,
-                  slide: int = FIVE_MINUTES) -> DataFrame:
+                  slide: int = FIVE_MINUTES, work: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Top ``n`` viewed items per sliding hour, late views dropped as a stream would."""
-    return _hot_items(timed_behavior(spark, base_dir), PAGE_VIEW, n, size, slide)
+    return _hot_items(timed_behavior(spark, base_dir, work, lines), PAGE_VIEW, n, size, slide)
 
 
 def hot_items_all_behaviors_job(spark: SparkSession, base_dir: str, n: int = 5,
-                                size: int = HOUR, slide: int = FIVE_MINUTES) -> DataFrame:
+                                size: int = HOUR, slide: int = FIVE_MINUTES, work: str | None = None,
+                                lines: DataFrame | None = None) -> DataFrame:
     """Top ``n`` items by events of any behaviour per sliding hour, late rows dropped."""
-    return _hot_items(timed_behavior(spark, base_dir), None, n, size, slide)
+    return _hot_items(timed_behavior(spark, base_dir, work, lines), None, n, size, slide)
 
 
-def counted_views(spark: SparkSession, base_dir: str) -> DataFrame:
+def counted_views(spark: SparkSession, base_dir: str, work: str | None = None, lines: DataFrame | None = None) -> DataFrame:
     """Views that reach their hour before it closed (``M`` earlier than the hour's end)."""
-    rows = timed_behavior(spark, base_dir).where(F.col("behavior") == PAGE_VIEW)
+    rows = timed_behavior(spark, base_dir, work, lines).where(F.col("behavior") == PAGE_VIEW)
     end = slot_start(F.col("t"), HOUR) + F.lit(HOUR)
     return rows.where(open_at(end, F.col("m")))
 
 
-def hourly_page_views_job(spark: SparkSession, base_dir: str) -> DataFrame:
+def hourly_page_views_job(spark: SparkSession, base_dir: str, work: str | None = None,
+                          lines: DataFrame | None = None) -> DataFrame:
     """Page views per tumbling hour from raw lines, dropping views after their hour closed."""
-    counts = pageviews.hourly_totals(counted_views(spark, base_dir), t="t")
+    counts = pageviews.hourly_totals(counted_views(spark, base_dir, work, lines), t="t")
     return counts.select(F.timestamp_seconds("window_end").alias("window_end"), "cnt")
 
 
-def page_views_partials_job(spark: SparkSession, base_dir: str, bucket_fn=None) -> DataFrame:
+def page_views_partials_job(spark: SparkSession, base_dir: str, bucket_fn=None, work: str | None = None,
+                          lines: DataFrame | None = None) -> DataFrame:
     """Running subtotals of the hour's eight bucket counts, from raw lines."""
-    views = counted_views(spark, base_dir).select("seq", "user_id", "item_id", "category_id",
+    views = counted_views(spark, base_dir, work, lines).select("seq", "user_id", "item_id", "category_id",
                                                   "behavior", "t")
     return pageviews.partial_subtotals(views, bucket_fn or _line_bucket, t="t")
 
 
-def page_views_salted_job(spark: SparkSession, base_dir: str, bucket_fn=None) -> DataFrame:
+def page_views_salted_job(spark: SparkSession, base_dir: str, bucket_fn=None, work: str | None = None,
+                          lines: DataFrame | None = None) -> DataFrame:
     """Hourly totals counted through eight buckets, from raw lines."""
-    views = counted_views(spark, base_dir).select("seq", "user_id", "item_id", "category_id",
+    views = counted_views(spark, base_dir, work, lines).select("seq", "user_id", "item_id", "category_id",
                                                   "behavior", "t")
     return pageviews.salted_totals(views, bucket_fn or _line_bucket, t="t")
 

@@ -13,7 +13,7 @@ from tidemark.operators.alerts import rising_alerts
 from tidemark.operators.prefix import keyed_prefix
 from tidemark.operators.windows import slot_start, sliding_counts
 from tidemark.session import scratch_path
-from tidemark.sources.lines import parse_sensor_lines, read_table
+from tidemark.sources.lines import parse_sensor_lines, read_table, stored
 
 HIGH_THRESHOLD = 30.0
 SIDE_THRESHOLD = 36.9
@@ -73,15 +73,13 @@ def route_side_output(spark: SparkSession, base_dir: str, threshold: float = SID
 
 def sensor_side_output_job(spark: SparkSession, base_dir: str, threshold: float = SIDE_THRESHOLD,
                            out: str | None = None) -> DataFrame:
-    """The router over raw sensor lines, written to two outputs in one pass.
+    """The router over raw sensor lines, written to two outputs. The lines are parsed once.
 
     Below ``out``, ``readings/branch=main`` and ``readings/branch=side`` hold the two outputs and
-    ``rejected`` the lines that are no readings. Both outputs are returned."""
+    ``lines/accepted=false`` the lines that are no readings. Both outputs are returned."""
     out = out or scratch_path(spark, "routed-readings")
-    parsed = parse_sensor_lines(read_table(spark, base_dir, "sensor_lines"), on_bad="split")
-    routed = route(parsed.accepted, threshold)
+    routed = route(stored(read_table(spark, base_dir, "sensor_lines"), parse_sensor_lines, f"{out}/lines").accepted, threshold)
     routed.write.mode("overwrite").partitionBy("branch").parquet(f"{out}/readings")
-    parsed.rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     return spark.read.schema(routed.schema).parquet(f"{out}/readings").select(routed.columns)
 
 
@@ -137,10 +135,10 @@ def sensor_tumbling_reduce(spark: SparkSession, base_dir: str, size: int = 15) -
 def sensor_sessions(spark: SparkSession, base_dir: str, gap: int = 60) -> DataFrame:
     """Per-sensor sessions split where readings are more than ``gap`` seconds apart.
 
-    Sessions are merged within each input partition before the shuffle, so a busy sensor sends
-    its sessions and not its readings. Readings exactly one gap apart share a session.
+    With the setting ``spark.sql.sessionWindow.merge.sessions.in.local.partition`` of
+    ``build_session``, sessions are merged within each input partition before the shuffle, so a
+    busy sensor sends its sessions and not its readings. Readings exactly one gap apart share a session.
     """
-    spark.conf.set("spark.sql.sessionWindow.merge.sessions.in.local.partition", "true")
     per_session = readings(spark, base_dir).groupBy("sensor_id", F.session_window("ts", f"{gap} seconds")).agg(
         F.min("epoch_s").alias("first"), F.max("epoch_s").alias("last"), F.count("*").alias("cnt"),
         F.max(number(F.col("temperature"))).alias("temperature"))

@@ -3,11 +3,13 @@
 Each parser returns the accepted rows and the rejected ``(seq, line)`` rows from one
 pass over the input. By default a bad line fails the job (``on_bad="fail"``), which
 is what a fixed-schema reader does; ``"split"`` keeps both outputs so a caller can
-quarantine the rejects, and ``"drop"`` keeps only the accepted rows.
+quarantine the rejects, and ``"drop"`` keeps only the accepted rows. ``stored`` writes both
+outputs with a single pass over the input.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.parsing import (double_or_null, field, log_time_or_null,
                                         long_or_null, seconds_to_ts)
 
-ON_BAD_CHOICES = ("fail", "split", "drop")
+ON_BAD_CHOICES = ("fail", "split", "drop", "mark")
 
 
 class Parsed(NamedTuple):
@@ -39,11 +41,25 @@ def _finish(lines: DataFrame, parsed_cols: list[Column], ok: Column, out_cols: l
             "_ok", F.when(F.col("_ok"), F.lit(True)).otherwise(
                 F.raise_error(F.concat(F.lit(f"bad {what} line at seq "),
                                        F.col("seq").cast("string"))).cast("boolean")))
+    if on_bad == "mark":
+        every = staged.select(*out_cols, "line", F.col("_ok").alias("accepted"))
+        return Parsed(every, every.where("NOT accepted").select("seq", "line"))
     accepted = staged.where(F.col("_ok")).select(*out_cols)
     rejected = staged.where(~F.col("_ok")).select("seq", "line")
     return Parsed(accepted, rejected)
 
 
+def stored(lines: DataFrame, parse: Callable[..., Parsed], folder: str) -> Parsed:
+    """Parse ``lines`` once and write them to ``folder``, in ``accepted=true`` and ``accepted=false``.
+
+    What is returned reads these files, so a plan that uses the rows several times does not parse
+    them again, and recovers from the files after a lost executor."""
+    marked = parse(lines, on_bad="mark").accepted
+    marked.write.mode("overwrite").partitionBy("accepted").parquet(folder)
+    written = lines.sparkSession.read.schema(marked.schema).parquet(folder)
+    return Parsed(written.where("accepted").drop("accepted", "line"), written.where("NOT accepted").select("seq", "line"))
+
+
 def _split_csv(lines: DataFrame) -> Column:
     return F.split(F.coalesce(F.col("line"), F.lit("")), ",", -1)
 
@@ -113,13 +129,3 @@ def parse_sensor_lines(lines: DataFrame, on_bad: str = "fail") -> Parsed:
     ok = (F.col("_n") >= 3) & F.col("_epoch").isNotNull() & F.col("temperature").isNotNull()
     out = ["seq", "sensor_id", seconds_to_ts(F.col("_epoch")).alias("ts"), "temperature"]
     return _finish(lines, cols, ok, out, on_bad, "sensor")
-
-
-def behavior_events(user_behavior: DataFrame) -> DataFrame:
-    """The parsed behaviour table with its epoch seconds as a ``ts`` instant."""
-    return user_behavior.withColumn("ts", seconds_to_ts(F.col("epoch_s")))
-
-
-def sensor_events(readings: DataFrame) -> DataFrame:
-    """The parsed readings table with its epoch seconds as a ``ts`` instant."""
-    return readings.withColumn("ts", seconds_to_ts(F.col("epoch_s")))

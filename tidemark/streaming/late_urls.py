@@ -10,6 +10,9 @@ Of the accepted rows a batch keeps how many there are per key and range of windo
 follows the size of the batch and not the number of open windows. Counts of open windows come
 from the batches whose ranges still reach one; the others are not read again.
 
+The ranking streams drain what there is or, with ``every``, keep running; they read a table's
+files or any other stream of such lines. ``work/out`` has the rankings as they come.
+
 A topic's partitions have no common order, so each has its own ``M``. A window then fires
 once all partitions have reached it.
 
@@ -159,15 +162,24 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
     return process
 
 
-def _run_lines(spark: SparkSession, base_dir: str, table: str, parse, emit, key: str, size: int, slide: int,
+def _run_lines(spark: SparkSession, base_dir: str | None, table: str, parse, emit, key: str, size: int, slide: int,
                delay: int, lateness: int, work: str, marker: dict, close: bool, counted: Column | None = None,
-               lanes: int = 1, max_files_per_trigger: int | None = None) -> None:
-    """Process the available files of a table of lines; outputs go to folders under ``work``."""
-    source = table_stream(spark, base_dir, table, max_files_per_trigger=max_files_per_trigger)
-    lines = with_end_of_input(source, spark, fs.join(work, "control"))
+               lanes: int = 1, max_files_per_trigger: int | None = None, lines: DataFrame | None = None,
+               every: str | None = None) -> None:
+    """Process the available files of a table of lines; outputs go to folders under ``work``.
+
+    ``lines`` is another stream of such lines to read instead, from a topic for example; it is
+    never closed. With ``every``, the query keeps running at that interval until it is stopped."""
     step = _step(spark, work, parse, emit, key, size, slide, delay, lateness, counted, lanes)
-    drain(spark, base_dir, table, work, lambda: run_available(lines, fs.join(work, "checkpoint"), "append", step),
-          marker, close)
+    own = lines is None
+    if own:
+        source = table_stream(spark, base_dir, table, max_files_per_trigger=max_files_per_trigger)
+        lines = with_end_of_input(source, spark, fs.join(work, "control"))
+    run = lambda: run_available(lines, fs.join(work, "checkpoint"), "append", step, every)
+    if own and not every:
+        drain(spark, base_dir, table, work, run, marker, close)
+    else:
+        run()
 
 
 def _run_late_urls(spark: SparkSession, base_dir: str, emit, work: str, close: bool,
@@ -223,29 +235,32 @@ END_OF_INPUT_BEHAVIOR_LINE = f"0,0,0,end,{END_OF_INPUT_EPOCH_S}"
 
 def hot_items_job_stream(spark: SparkSession, base_dir: str, n: int = 5, size: int = 3600,
                          slide: int = 300, behavior_filter: str | None = "pv",
-                         work: str | None = None, close: bool = True) -> DataFrame:
+                         work: str | None = None, close: bool = True,
+                         lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Hot items from a stream of raw behaviour lines with a watermark just behind the
     largest time seen: each window ranked once when it closes, late views dropped."""
     work = work or scratch_path(spark, "hot-items-lines")
     counted = None if behavior_filter is None else (F.col("behavior") == behavior_filter)
     _run_lines(spark, base_dir, "behavior_lines", parse_behavior_lines, emit_rankings(n, "item_id", 0), "item_id",
-               size, slide, 0, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_BEHAVIOR_LINE}, close, counted)
+               size, slide, 0, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_BEHAVIOR_LINE}, close, counted, lines=lines, every=every)
     return final_rankings(spark, work, "item_id")
 
 
 def hot_items_topic_stream(spark: SparkSession, base_dir: str, n: int = 5, size: int = 3600, slide: int = 300,
-                           partitions: int | None = None, work: str | None = None, close: bool = True) -> DataFrame:
+                           partitions: int | None = None, work: str | None = None, close: bool = True,
+                           lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Items with most events of any kind per sliding hour, from a topic's messages
     (``behavior_messages``: ``partition``, ``offset``, ``value``).
 
     Lateness is judged within each partition. A window is ranked once, when all ``partitions``
-    have reached its end; by default they are those of the messages at the start."""
+    have reached its end; by default they are those of the messages at the start. ``lines`` can be
+    a topic itself: ``topic_stream`` with its positions."""
     work = work or scratch_path(spark, "hot-items-topic")
     if partitions is None:
         partitions = read_table(spark, base_dir, "behavior_messages").select("partition").distinct().count()
     _run_lines(spark, base_dir, "behavior_messages", parse_behavior_messages, emit_rankings(n, "item_id", 0), "item_id",
                size, slide, 0, 0, work, {"partition": 0, "offset": (1 << 40) - 1, "value": END_OF_INPUT_BEHAVIOR_LINE},
-               close, lanes=max(partitions, 2))
+               close, lanes=max(partitions, 2), lines=lines, every=every)
     return final_rankings(spark, work, "item_id")
 
 
@@ -260,11 +275,12 @@ def hourly_page_views_lines_stream(spark: SparkSession, base_dir: str, work: str
 
 
 def hot_urls_job_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: int = 6,
-                        work: str | None = None, close: bool = True) -> DataFrame:
+                        work: str | None = None, close: bool = True,
+                        lines: DataFrame | None = None, every: str | None = None) -> DataFrame:
     """Hot URLs from a stream of raw access lines with a ``delay``-second watermark."""
     work = work or scratch_path(spark, "hot-urls-lines")
     _run_lines(spark, base_dir, "access_lines", parse_access_lines, emit_rankings(n, "url", delay), "url", SIZE, SLIDE,
-               delay, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_ACCESS_LINE}, close)
+               delay, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_ACCESS_LINE}, close, lines=lines, every=every)
     return final_rankings(spark, work, "url")
 
 
