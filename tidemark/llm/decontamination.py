@@ -38,9 +38,22 @@ def _seeds(texts: list[bytes], long: bool = True, short: bool = True) -> tuple[d
     return {"at": at - first[words.text[at]], "key": key, "text": words.text[at]}, np.diff(first)
 
 
+def _whole_lines(texts: list[bytes], within: bool) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Keys of lines of fewer than ``SHORTEST`` words, or without ``within`` of texts that have no more words."""
+    words = find_words(texts, fold=True)
+    first = np.searchsorted(words.text, np.arange(len(texts) + 1))
+    line = np.searchsorted(np.flatnonzero(words.data == 10), words.start) if within else words.text
+    begin = np.flatnonzero(np.diff(line, prepend=-1))
+    size = np.diff(np.append(begin, len(line)))
+    found = [ngram_keys(words, n, at=begin[size == n]) for n in range(1, SHORTEST)]
+    at = np.concatenate([at for at, _ in found])
+    key = np.concatenate([key ^ np.uint64(n << 16) for n, (_, key) in enumerate(found, 1)])
+    return {"at": at - first[words.text[at]], "key": key, "text": words.text[at]}, np.diff(first)
+
+
 def _item_seeds(texts: list[bytes]) -> dict[str, list]:
     """The seeds of items, each by the masks for its length."""
-    seeds, length = [], np.zeros(len(texts), np.int64)
+    seeds = [_whole_lines(texts, within=False)[0]]
     for long in (True, False):
         found, length = _seeds(texts, long, not long)
         n = length[found["text"]]
@@ -85,10 +98,12 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, least: int = LEAST
     """Documents that hold passages of a benchmark: one row per document and item.
 
     ``documents`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and ``text``. Words
-    are compared without regard to ASCII case and punctuation. An item counts as found if at
+    are compared without regard to ASCII case and punctuation. An item of one to four words counts
+    as found where a line of a document consists of them, as a few words stand in many texts by chance. A longer item counts as found if at
     least ``least`` of its words (three quarters of them, if that is fewer) stand in the document
-    in order, with up to a quarter of other words in their places. Items of fewer than five words, and null
-    texts on either side, are never found. Repeated rows give repeated results. Returned are
+    in order, with up to a quarter of other words in their places. Null and empty
+    texts on either side are never found, and an empty table gives an empty one. Texts of any length are
+    read whole. Repeated rows give repeated results. Returned are
     ``doc_id``, ``item_id``, ``n_equal`` words, and ``first_word`` and ``n_words`` of the stretch.
 
     A Bloom filter of bounded size over the seeds of the benchmark lets only possible hits of the
@@ -106,9 +121,13 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, least: int = LEAST
 
     lengths = seeds.agg(F.min("n_item").alias("least"), F.max("n_item").alias("most")).first()
     long, short = (lengths.most or 0) >= LONG, (lengths.least or LONG) < LONG
+    tiny = (lengths.least or LONG) < SHORTEST
 
     def hits(texts: list[bytes]) -> dict[str, list]:
         found, length = _seeds(texts, long, short)
+        if tiny:
+            lines, _ = _whole_lines(texts, within=True)
+            found = {name: np.concatenate((values, lines[name])) for name, values in found.items()}
         listed = in_blocks(blocks.value, found["key"])
         return _lists({name: values[listed] for name, values in found.items()}, length)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +24,13 @@ _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 #: How a word that gives away a protected value is called, and the least disclosure for it.
 REMOVED, GENERALISED = ("reveals", 0.8), ("hints", 0.6)
 CONTEXTS = 3
+#: Characters on each side of a value that tell one surrounding from another.
 REACH = 60
+#: Long lists and texts are walked in parts of this many elements and characters.
+PART, CHUNK = 128, 2048
 _WORD = r"[^\p{L}\p{N}]+"
+#: Characters of the shortest word that can give a value away.
+SHORTEST = 2
 
 
 def _luhn(digits: Column) -> Column:
@@ -45,15 +52,55 @@ def _holds(kind: str, found: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, although ``use`` needs it in many places."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _sum(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0), lambda total, n: total + n)
+
+
+def _chunks(text: Column) -> Column:
+    """A text in pieces of equal length, so that a part of it is found without reading all before it."""
+    number = F.sequence(F.lit(0), F.floor(F.length(text) / CHUNK).cast("int"))
+    return F.transform(number, lambda i: F.substring(text, i * CHUNK + 1, F.lit(CHUNK)))
+
+
+def _cut(chunks: Column, start: Column, end: Column) -> Column:
+    """The characters from ``start`` to ``end`` of a text in chunks."""
+    first = F.floor(start / CHUNK).cast("int")
+    touched = F.array_join(F.slice(chunks, first + 1, F.floor(end / CHUNK).cast("int") - first + 1), "")
+    return F.substring(touched, start - first * CHUNK + 1, end - start)
+
+
 def _places(kind: str, rank: int, text: Column, found: Column, pattern: Column) -> Column:
-    """Spans of all matches, from the lengths of the matches and of what lies between them."""
-    between = F.split(text, pattern, -1)
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda sum_, part: sum_ + F.length(part))
-    def place(match: Column, i: Column) -> Column:
-        start = total(F.slice(between, 1, i + 1)) + total(F.slice(found, 1, i))
-        return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"),
-                        F.lit(kind).alias("kind"), match.alias("value"))
-    return F.when(F.size(found) > 0, F.transform(found, place))
+    """Spans of all matches, from the lengths of the matches and of what lies between them.
+
+    Lengths are summed in parts first, so that a match adds up the parts before it and not
+    all matches before it.
+    """
+    def place(lists: Column) -> Column:
+        def one(match: Column, i: Column) -> Column:
+            part = F.floor(i / PART).cast("int")
+            start = (F.get(lists["before"], part) + _sum(F.slice(lists["steps"], part * PART + 1, i % PART))
+                     + F.get(lists["gaps"], i))
+            return F.struct(start.alias("start"), F.lit(rank).alias("rank"), (start + F.length(match)).alias("end"),
+                            F.lit(kind).alias("kind"), match.alias("value"))
+        return F.transform(lists["found"], one)
+
+    def add_up(lists: Column) -> Column:
+        number = F.sequence(F.lit(0), F.floor(F.size(lists["found"]) / PART).cast("int"))
+        sums = F.transform(number, lambda part: _sum(F.slice(lists["steps"], part * PART + 1, PART)))
+        before = _let(sums, lambda parts: F.transform(parts, lambda _, part: _sum(F.slice(parts, 1, part))))
+        return F.struct(*(lists[name].alias(name) for name in ("found", "gaps", "steps")), before.alias("before"))
+
+    def measure(lists: Column) -> Column:
+        steps = F.zip_with(lists["gaps"], lists["found"], lambda gap, match: gap + F.coalesce(F.length(match), F.lit(0)))
+        return F.struct(lists["found"].alias("found"), lists["gaps"].alias("gaps"), steps.alias("steps"))
+
+    lists = F.struct(found.alias("found"), F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap)).alias("gaps"))
+    return F.when(F.size(found) > 0, _let(lists, lambda x: _let(measure(x), lambda y: _let(add_up(y), place))))
 
 
 def _with_spans(documents: DataFrame, text: str, patterns: dict[str, Column]) -> DataFrame:
@@ -79,35 +126,44 @@ def _literals() -> dict[str, Column]:
 def revealing_words(documents: DataFrame, text: str = "text") -> DataFrame:
     """Words that give away personal data, with their ``disclosure`` from 0 to 1.
 
-    For a protected value and a word near it, disclosure is their pointwise mutual information
-    over the corpus as a share of the value's own information: 1 if the word comes only with the
-    value, 0 if it comes anywhere. Documents are counted. Words that stand near a value in
-    fewer than ``CONTEXTS`` different surroundings say nothing about it, so copies of one text do
-    not make its words suspicious.
+    For a protected value and a word in the same texts, disclosure is their pointwise mutual
+    information over the corpus as a share of the value's own information: 1 if the word comes
+    only with the value, 0 if it comes anywhere. Different texts are counted, and whole ones: a name
+    at the head of a letter is tied to the number in its footer. Words that come with a value in
+    fewer than ``CONTEXTS`` different surroundings of the value say nothing about it, so copies of
+    one text do not make its words suspicious.
     """
+    none = documents.select(F.lit("").alias("word"), F.lit(0.0).alias("disclosure")).limit(0)
     texts = documents.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
-    near = (_with_spans(texts, "text", _literals()).where(F.size("_spans") > 0)
-            .select("text", F.monotonically_increasing_id().alias("row"), F.explode("_spans").alias("span")))
-    start, end = F.col("span.start"), F.col("span.end")
-    before = F.substring(F.col("text"), F.greatest(start - REACH + 1, F.lit(1)), F.least(start, F.lit(REACH)))
-    after = F.substring(F.col("text"), end + 1, F.lit(REACH))
-    # A word cut by the border of the reach does not count; one at the border of the text does.
-    first = F.concat(F.when(start <= REACH, " ").otherwise(""), before)
-    last = F.concat(after, F.when(end + REACH >= F.length("text"), " ").otherwise(""))
-    words = F.array_union(F.regexp_extract_all(first, F.lit(r"(?<=[^\p{L}\p{N}])[\p{L}\p{N}]{3,}(?![\p{L}\p{N}])"), F.lit(0)),
-                          F.regexp_extract_all(last, F.lit(r"(?<![\p{L}\p{N}])[\p{L}\p{N}]{3,}(?=[^\p{L}\p{N}])"), F.lit(0)))
-    near = written(near.select("row", F.xxhash64("span.value").alias("value"), F.xxhash64(before, after).alias("context"),
-                               F.transform(words, F.lower).alias("words")), "protected-values")
-    values = near.select("value", "row").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    pairs = near.select("value", "context", "row", F.explode("words").alias("word"))
-    often = pairs.select("value", "word", "context").distinct().groupBy("value", "word").count().where(F.col("count") >= CONTEXTS)
-    both = pairs.select("value", "word", "row").distinct().groupBy("value", "word").agg(F.count("*").alias("n_both"))
-    pairs = written(both.join(often.drop("count"), ["value", "word"]).join(values, "value"), "words-near-values")
-    total = texts.count()
-    wanted = pairs.select("word", F.xxhash64("word").alias("key")).distinct()
+    located = _with_spans(texts, "text", _literals()).where(F.size("_spans") > 0)
+
+    def surrounded(chunks: Column) -> Column:
+        before = lambda span: _cut(chunks, F.greatest(span["start"] - REACH, F.lit(0)), span["start"])
+        after = lambda span: _cut(chunks, span["end"], span["end"] + REACH)
+        return F.transform("_spans", lambda span: F.struct(F.xxhash64(span["value"]).alias("value"),
+                                                           F.xxhash64(before(span), after(span)).alias("context")))
+    values = written(located.select(F.xxhash64("text").alias("text_key"), F.explode(_let(_chunks(F.col("text")), surrounded)).alias("found"))
+                     .select("text_key", "found.*").distinct(), "protected-values")
+    # Only a value in several surroundings can tie a word to itself, which leaves few texts to split.
+    known = values.groupBy("value").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("n_value"))
+    known = written(values.join(known.where(F.col("contexts") >= CONTEXTS).drop("contexts"), "value"), "values-in-surroundings")
+    if known.isEmpty():
+        return none
+    holding = known.select("text_key").distinct()
+    words = written(texts.select(F.xxhash64("text").alias("text_key"), "text").where(Blocks(holding, "text_key").may_have(F.col("text_key")))
+                    .join(holding, "text_key", "left_semi")
+                    .select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), _WORD))).alias("word"))
+                    .where(F.length("word") >= SHORTEST).distinct(), "words-with-values")
+    # A word that comes with few values in few texts is dropped before it meets the surroundings.
+    often = words.groupBy("word").count().where(F.col("count") >= CONTEXTS).drop("count")
+    pairs = words.join(often, "word", "left_semi").join(known, "text_key").groupBy("value", "word", "n_value").agg(
+        F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("n_both"))
+    pairs = written(pairs.where(F.col("contexts") >= CONTEXTS).drop("contexts"), "words-and-values")
     if pairs.isEmpty():
-        return pairs.select("word", F.lit(0.0).alias("disclosure"))
-    seen = _words(texts, wanted).groupBy("word").agg(F.count("*").alias("n_word"))
+        return none
+    total = texts.select(F.xxhash64("text")).distinct().count()
+    wanted = pairs.select("word", F.xxhash64("word").alias("key")).distinct()
+    seen = _words(texts, wanted).distinct().groupBy("word").agg(F.count("*").alias("n_word"))
     share = lambda n: F.col(n) / F.lit(float(total))
     told = F.log(share("n_both") / (share("n_value") * share("n_word"))) / -F.log(share("n_value"))
     return (pairs.where(F.col("n_value") < total).join(seen, "word")
@@ -128,7 +184,9 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
     ``phone`` (10 to 15 digits after a plus), then ``reveals`` for words whose disclosure is at
     least 0.8 and ``hints`` from 0.6 (see ``revealing_words``), wherever they stand. Spans are in
     order of start and kind and may overlap between kinds. Null and empty texts have none.
-    Repeated rows get equal results. A column of the input called ``spans`` is replaced.
+    Repeated rows get equal results, and an empty table gives an empty one. Texts are searched
+    whole, in time that grows little faster than their length. A column of the input called
+    ``spans`` is replaced.
     """
     kept = [F.col(f"`{c}`") for c in documents.columns if c != "spans"]
     words = written(revealing_words(documents, text).where(F.col("disclosure") >= GENERALISED[1]), "revealing-words")
@@ -155,17 +213,32 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with each span replaced by its kind in brackets; words that reveal are removed."""
-    def step(state: Column, span: Column) -> Column:
-        sign = F.when(span["kind"] == REMOVED[0], "").when(span["kind"] == GENERALISED[0], "[WORD]").otherwise(
-            F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        new = span["start"] >= state["at"]
-        piece = F.concat(F.substring(text, state["at"] + 1, span["start"] - state["at"]), sign)
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.concat(state["out"], F.when(new, piece).otherwise("")).alias("out"))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    end = lambda state: F.concat(state["out"], F.substring(text, state["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, end)).otherwise(text)
+    """The text with each span replaced by its kind in brackets.
+
+    Words that reveal are removed. Those that hint at a value are generalised to what they are: a
+    number, a name or another word.
+    """
+    def replaced(both: Column) -> Column:
+        chunks, ends, parts = both["chunks"], both["ends"], both["parts"]
+
+        def one(span: Column, i: Column) -> Column:
+            """What stands between the spans before this one and its end, or nothing if one of them covers its start."""
+            part = F.floor(i / PART).cast("int")
+            covered = F.greatest(F.lit(0), F.array_max(F.slice(parts, 1, part)), F.array_max(F.slice(ends, part * PART + 1, i % PART)))
+            word = _cut(chunks, span["start"], span["end"])
+            general = F.when(word.rlike(r"^\p{N}+$"), "[NUMBER]").when(word.rlike(r"^\p{Lu}"), "[NAME]").otherwise("[WORD]")
+            sign = F.when(span["kind"] == REMOVED[0], "").when(span["kind"] == GENERALISED[0], general).otherwise(
+                F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]")))
+            return _let(covered, lambda at: F.when(span["start"] >= at, F.concat(_cut(chunks, at, span["start"]), sign)).otherwise(""))
+        return F.concat(F.array_join(F.transform(both["spans"], one), ""), _cut(chunks, F.array_max(ends), both["length"]))
+
+    def measured(both: Column) -> Column:
+        number = F.sequence(F.lit(0), F.floor(F.size(both["ends"]) / PART).cast("int"))
+        parts = F.transform(number, lambda part: F.array_max(F.slice(both["ends"], part * PART + 1, PART)))
+        return F.struct(*(both[name].alias(name) for name in ("chunks", "spans", "length", "ends")), parts.alias("parts"))
+
+    both = F.struct(_chunks(text).alias("chunks"), spans.alias("spans"), F.length(text).alias("length"), spans["end"].alias("ends"))
+    return F.when(F.size(spans) > 0, _let(both, lambda x: _let(measured(x), replaced))).otherwise(text)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

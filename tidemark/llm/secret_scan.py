@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -78,11 +80,13 @@ def secret_spans(text: str) -> list[dict]:
     for rank, (kind, (pattern, group, least)) in enumerate(FORMS.items()):
         found += [(m.start(), rank, m.end(), kind) for m in pattern.finditer(text)
                   if m.end(group) - m.start(group) >= least]
-    known = [(start, end) for start, _, end, _ in found]
+    known = sorted((start, end) for start, _, end, _ in found)
+    reached = list(accumulate((end for _, end in known), max))
     for m in _CANDIDATE.finditer(text):
         if any(rule.fullmatch(m[0]) for rule in ALLOWED) or looks_like_words(m[0]):
             continue
-        if any(start < m.end() and m.start() < end for start, end in known):
+        earlier = bisect_left(known, (m.end(),))
+        if earlier and reached[earlier - 1] > m.start():
             continue
         if any(is_random(part, least) for chars, least in CLASSES.values() for part in chars.findall(m[0])):
             found.append((m.start(), len(FORMS), m.end(), "entropy"))
@@ -96,7 +100,9 @@ def find_secrets(documents: DataFrame, text: str = "text") -> DataFrame:
     key ids), ``hex`` (long lower-case hexadecimal strings) and ``entropy``: strings of 20 or
     more characters with a window whose Shannon entropy is high for its character class, unless
     an allowed form explains them or a known form overlaps them. Null and empty texts have no
-    spans. A column of the input that is called ``spans`` is replaced.
+    spans. Texts of any length are read whole, in time about proportional to it. Repeated rows get
+    equal results, and an empty table gives an empty one. A column of the input that is called
+    ``spans`` is replaced.
     """
     others = [F.col(f"`{c}`") for c in documents.columns if c not in {"spans", "_text"}]
     scan = lambda texts: {"spans": pa.array([secret_spans(t) for t in texts], ARROW_SPANS)}
