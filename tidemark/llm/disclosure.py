@@ -21,8 +21,9 @@ PATTERNS = {
 }
 NEEDED = {"email": "@", "ip": ".", "phone": "+"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-#: How a word that gives away a protected value is called, and the least disclosure for it.
-REMOVED, GENERALISED = ("reveals", 0.8), ("hints", 0.6)
+#: How a word that gives away a protected value is called, and the least disclosure for it. At 0.9, a
+#: value that one text in 100,000 has is in a third of the texts with the word.
+REMOVED, GENERALISED = ("reveals", 0.95), ("hints", 0.9)
 CONTEXTS = 3
 #: Characters on each side of a value that tell one surrounding from another.
 REACH = 60
@@ -146,27 +147,32 @@ def revealing_words(documents: DataFrame, text: str = "text") -> DataFrame:
                      .select("text_key", "found.*").distinct(), "protected-values")
     # Only a value in several surroundings can tie a word to itself, which leaves few texts to split.
     known = values.groupBy("value").agg(F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("n_value"))
-    known = written(values.join(known.where(F.col("contexts") >= CONTEXTS).drop("contexts"), "value"), "values-in-surroundings")
-    if known.isEmpty():
+    known = values.groupBy("text_key", "value").agg(F.min("context").alias("context")).join(
+        known.where(F.col("contexts") >= CONTEXTS).drop("contexts"), "value")
+    known = written(known, "values-in-surroundings")
+    most = known.agg(F.max("n_value")).first()[0]
+    if most is None:
         return none
+    total = texts.select(F.xxhash64("text")).distinct().count()
     holding = known.select("text_key").distinct()
+    split = F.array_distinct(F.split(F.lower("text"), _WORD))
     words = written(texts.select(F.xxhash64("text").alias("text_key"), "text").where(Blocks(holding, "text_key").may_have(F.col("text_key")))
-                    .join(holding, "text_key", "left_semi")
-                    .select("text_key", F.explode(F.array_distinct(F.split(F.lower("text"), _WORD))).alias("word"))
-                    .where(F.length("word") >= SHORTEST).distinct(), "words-with-values")
-    # A word that comes with few values in few texts is dropped before it meets the surroundings.
-    often = words.groupBy("word").count().where(F.col("count") >= CONTEXTS).drop("count")
-    pairs = words.join(often, "word", "left_semi").join(known, "text_key").groupBy("value", "word", "n_value").agg(
-        F.countDistinct("context").alias("contexts"), F.countDistinct("text_key").alias("n_both"))
+                    .select("text_key", F.transform(F.filter(split, lambda w: F.length(w) >= SHORTEST), lambda w: F.xxhash64(w)).alias("words"))
+                    .join(holding, "text_key", "left_semi").dropDuplicates(["text_key"]), "words-with-values")
+    # A word in more texts than this tells less about any value than what counts, so it is left out at once.
+    limit = most ** GENERALISED[1] * total ** (1 - GENERALISED[1]) + 1
+    able = words.select(F.explode("words").alias("key")).groupBy("key").count().where(F.col("count").between(CONTEXTS, limit))
+    may_tell = Blocks(able.select("key"), "key")
+    pairs = (words.select("text_key", F.explode("words").alias("key")).where(may_tell.may_have(F.col("key"))).join(known, "text_key")
+             .groupBy("value", "key", "n_value", "context").count()
+             .groupBy("value", "key", "n_value").agg(F.count("*").alias("contexts"), F.sum("count").alias("n_both")))
     pairs = written(pairs.where(F.col("contexts") >= CONTEXTS).drop("contexts"), "words-and-values")
     if pairs.isEmpty():
         return none
-    total = texts.select(F.xxhash64("text")).distinct().count()
-    wanted = pairs.select("word", F.xxhash64("word").alias("key")).distinct()
-    seen = _words(texts, wanted).distinct().groupBy("word").agg(F.count("*").alias("n_word"))
+    seen = _words(texts, pairs.select("key").distinct()).distinct().groupBy("word").agg(F.count("*").alias("n_word"))
     share = lambda n: F.col(n) / F.lit(float(total))
     told = F.log(share("n_both") / (share("n_value") * share("n_word"))) / -F.log(share("n_value"))
-    return (pairs.where(F.col("n_value") < total).join(seen, "word")
+    return (pairs.where(F.col("n_value") < total).join(seen.withColumn("key", F.xxhash64("word")), "key")
             .groupBy("word").agg(F.max(told).alias("disclosure")))
 
 
@@ -182,7 +188,7 @@ def find_personal_data(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Kinds are ``email``, ``ip``, ``card`` (14 to 19 digits with a right check digit) and
     ``phone`` (10 to 15 digits after a plus), then ``reveals`` for words whose disclosure is at
-    least 0.8 and ``hints`` from 0.6 (see ``revealing_words``), wherever they stand. Spans are in
+    least 0.95 and ``hints`` from 0.9 (see ``revealing_words``), wherever they stand. Spans are in
     order of start and kind and may overlap between kinds. Null and empty texts have none.
     Repeated rows get equal results, and an empty table gives an empty one. Texts are searched
     whole, in time that grows little faster than their length. A column of the input called
