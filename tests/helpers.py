@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import duckdb
 
@@ -25,7 +26,7 @@ def _norm(v):
         if math.isnan(v):
             return ("nan",)
         return ("num", round(v, 6))
-    if hasattr(v, "isoformat"):
+    if isinstance(v, datetime):
         return ("ts", v.replace(tzinfo=None).isoformat())
     return ("v", v)
 

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.helpers import assert_same, duck
-from tidemark.plans import behavior_jobs, ingest, items, pageviews, sensors, shoppers, urls, words
+from tidemark.plans import behavior_jobs, ingest, items, pageviews, sensor_quality, sensors, shoppers, urls, visits, words
 
 CASES = [
     (ingest.ingest_behavior, ingest.INGEST_BEHAVIOR_SQL),
@@ -22,6 +22,10 @@ CASES = [
     (shoppers.category_conversion_report, shoppers.CATEGORY_CONVERSION_SQL),
     (shoppers.abandoned_carts_report, shoppers.ABANDONED_CARTS_SQL),
     (shoppers.hourly_unique_visitors, shoppers.HOURLY_UNIQUE_VISITORS_SQL),
+    (shoppers.shopper_retention_report, shoppers.SHOPPER_RETENTION_SQL),
+    (visits.web_visits_job, visits.WEB_VISITS_SQL),
+    (visits.page_paths_report, visits.PAGE_PATHS_SQL),
+    (sensor_quality.sensor_quality_report, sensor_quality.SENSOR_QUALITY_SQL),
     (urls.url_window_counts, urls.URL_WINDOW_COUNTS_SQL),
     (urls.hot_urls, urls.HOT_URLS_SQL),
     (urls.hot_urls_job, urls.HOT_URLS_JOB_SQL),
