@@ -132,7 +132,8 @@ def revealing_words(documents: DataFrame, text: str = "text") -> DataFrame:
     only with the value, 0 if it comes anywhere. Different texts are counted, and whole ones: a name
     at the head of a letter is tied to the number in its footer. Words that come with a value in
     fewer than ``CONTEXTS`` different surroundings of the value say nothing about it, so copies of
-    one text do not make its words suspicious.
+    one text do not make its words suspicious. Words that cannot reach the least disclosure that
+    counts may be left out.
     """
     none = documents.select(F.lit("").alias("word"), F.lit(0.0).alias("disclosure")).limit(0)
     texts = documents.select(F.col(text).alias("text")).where(F.col("text").isNotNull())
@@ -153,7 +154,10 @@ def revealing_words(documents: DataFrame, text: str = "text") -> DataFrame:
     most = known.agg(F.max("n_value")).first()[0]
     if most is None:
         return none
-    total = texts.select(F.xxhash64("text")).distinct().count()
+    copies = written(texts.groupBy(F.xxhash64("text").alias("text_key")).count(), "text-counts")
+    total = copies.count()
+    share = lambda n: F.col(n) / F.lit(float(total))
+    told = F.log(share("n_both") / (share("n_value") * share("n_word"))) / F.nullif(-F.log(share("n_value")), F.lit(0.0))
     holding = known.select("text_key").distinct()
     split = F.array_distinct(F.split(F.lower("text"), _WORD))
     words = written(texts.select(F.xxhash64("text").alias("text_key"), "text").where(Blocks(holding, "text_key").may_have(F.col("text_key")))
@@ -161,19 +165,22 @@ def revealing_words(documents: DataFrame, text: str = "text") -> DataFrame:
                     .join(holding, "text_key", "left_semi").dropDuplicates(["text_key"]), "words-with-values")
     # A word in more texts than this tells less about any value than what counts, so it is left out at once.
     limit = most ** GENERALISED[1] * total ** (1 - GENERALISED[1]) + 1
-    able = words.select(F.explode("words").alias("key")).groupBy("key").count().where(F.col("count").between(CONTEXTS, limit))
+    able = written(words.select(F.explode("words").alias("key")).groupBy("key").agg(F.count("*").alias("n_word"))
+                   .where(F.col("n_word").between(CONTEXTS, limit)), "words-that-can-tell")
     may_tell = Blocks(able.select("key"), "key")
     pairs = (words.select("text_key", F.explode("words").alias("key")).where(may_tell.may_have(F.col("key"))).join(known, "text_key")
              .groupBy("value", "key", "n_value", "context").count()
              .groupBy("value", "key", "n_value").agg(F.count("*").alias("contexts"), F.sum("count").alias("n_both")))
-    pairs = written(pairs.where(F.col("contexts") >= CONTEXTS).drop("contexts"), "words-and-values")
+    # So far a word is counted only in texts with such values. In all texts it can only tell less.
+    pairs = written(pairs.where(F.col("contexts") >= CONTEXTS).join(able, "key").where(told >= GENERALISED[1] - 1e-9)
+                    .drop("contexts", "n_word"), "words-and-values")
     if pairs.isEmpty():
         return none
-    seen = _words(texts, pairs.select("key").distinct()).distinct().groupBy("word").agg(F.count("*").alias("n_word"))
-    share = lambda n: F.col(n) / F.lit(float(total))
-    told = F.log(share("n_both") / (share("n_value") * share("n_word"))) / -F.log(share("n_value"))
-    return (pairs.where(F.col("n_value") < total).join(seen.withColumn("key", F.xxhash64("word")), "key")
-            .groupBy("word").agg(F.max(told).alias("disclosure")))
+    # Words of texts that occur once are summed within a task; only those of copies are kept apart by text.
+    copied = F.when(Blocks(copies.where("count > 1"), "text_key").may_have(F.col("text_key")), F.col("text_key"))
+    seen = (_words(texts, pairs.select("key").distinct()).groupBy("word", copied.alias("copy")).count()
+            .groupBy("word").agg(F.sum(F.when(F.col("copy").isNull(), F.col("count")).otherwise(1)).alias("n_word")))
+    return pairs.join(seen.withColumn("key", F.xxhash64("word")), "key").groupBy("word").agg(F.max(told).alias("disclosure"))
 
 
 def _words(texts: DataFrame, wanted: DataFrame) -> DataFrame:
