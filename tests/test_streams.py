@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -236,3 +237,20 @@ def test_each_emitted_ranking_follows_from_the_lines_read(spark, odd_dir):
     assert rows_of_spark(final) == rows_of_duck(duck(odd_dir), urls.HOT_URLS_REVISED_SQL, final.columns)
     lines = spark.read.parquet(f"{odd_dir}/access_lines.parquet").count()
     assert spark.read.parquet(f"{work}/rejected").count() + urls.requests(spark, odd_dir).count() == lines
+
+
+def duck_of(base):
+    con = duckdb.connect()
+    con.execute(f"SET TimeZone='UTC'; CREATE VIEW access_lines AS SELECT * FROM read_parquet('{base}/access_lines.parquet/*.parquet')")
+    return con
+
+
+def test_ranked_urls_keep_progress_in_proportion_to_the_requests(spark):
+    # Made up for the test: each request has its own URL and lies in 120 windows.
+    lines = [(i, f"10.0.0.1 - - 02/03/2026:00:{i // 60 % 60:02d}:{i % 60:02d} +0000 GET /page/{i}") for i in range(3000)]
+    base, work = tempfile.mkdtemp(prefix="own-urls-"), tempfile.mkdtemp(prefix="own-urls-work-")
+    spark.createDataFrame(lines, "seq long, line string").coalesce(1).write.parquet(f"{base}/access_lines.parquet")
+    ranked = streams.hot_urls_stream(spark, base, work=work)
+    assert rows_of_spark(ranked) == rows_of_duck(duck_of(base), urls.HOT_URLS_SQL, ranked.columns)
+    kept = sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(work) for name in names)
+    assert kept < 1_000_000

@@ -1,104 +1,118 @@
 """Event-time windows over epoch-second columns.
 
 Windows are epoch-aligned and half-open, ``[start, end)``, like Spark's ``window()``.
-Sliding counts are computed by counting rows per slide-sized slot first and only then
-spreading each slot's count over the ``size / slide`` windows that contain it, so the
-row expansion applies to the (much smaller) slot counts instead of to every input row.
+Sliding counts are computed as stretches of windows with the same count, which are only
+then spread over their windows; rows are never repeated for each window.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+#: Counts per window that one task produces at most, about.
+COUNTS_PER_TASK = 4_000_000
+#: Keys are counted in periods of this many window sizes.
+PERIOD = 24
+
 
 def slot_start(t: Column, width: int) -> Column:
     """Start of the epoch-aligned ``width``-second slot holding ``t`` (epoch seconds)."""
     return t - F.pmod(t, F.lit(width))
 
 
+def counting_tasks(spark: SparkSession, rows: int, windows: int) -> int:
+    """How many tasks to count ``rows`` rows in that lie in ``windows`` windows each, so that a
+    task's share stays the same however large the input is."""
+    return max(spark.sparkContext.defaultParallelism, math.ceil(rows * windows / COUNTS_PER_TASK))
+
+
+def overlap_runs(ranges: DataFrame, keys: list[str], sums: list[str], size: int, slide: int,
+                 rows: int | None = None) -> DataFrame:
+    """Add up ranges of window ends that overlap: per key, stretches ``_a`` (first end) to ``_b``
+    (first end after the stretch) in which all ``sums`` are constant and the first is not 0.
+
+    ``ranges`` has the keys, ``_a``, ``_b`` and the ``sums``. No range is longer than ``size``.
+
+    Each range changes the sums at ``_a`` and back at ``_b``. Changes are added up per key and
+    point, and then in point order. Ranges are cut where a new period of ``PERIOD`` window sizes
+    begins, so each key and period is counted on its own: a key with a large share of the rows is
+    spread over tasks, and a task sees few of the periods. ``rows``, the size of the input if it
+    is known, sets the number of tasks."""
+    if size == slide:  # each range is one window
+        return ranges.groupBy(*keys, "_a", "_b").agg(*(F.sum(c).cast("bigint").alias(c) for c in sums))
+    period = PERIOD * size
+    tasks = counting_tasks(ranges.sparkSession, rows, size // slide) if rows is not None else None
+    first, last = F.floor(F.col("_a") / F.lit(period)), F.floor((F.col("_b") - F.lit(slide)) / F.lit(period))
+    group = F.pmod(F.hash(*keys), F.lit(max(1, (tasks or 256) // 4)))
+    cut = ranges.select("*", group.alias("_group"), F.explode(F.sequence(first, last)).alias("_period"))
+    spread = ["_period", "_group"]
+    cut = cut.repartition(*([tasks] if tasks else []), *spread)
+    start, end = F.greatest("_a", F.col("_period") * period), F.least("_b", (F.col("_period") + 1) * period)
+    changes = F.array(F.struct(start.alias("p"), *(F.col(c).cast("bigint").alias(c) for c in sums)),
+                      F.struct(end.alias("p"), *((-F.col(c)).cast("bigint").alias(c) for c in sums)))
+    points = (cut.select(*spread, *keys, F.explode(changes).alias("c")).select(*spread, *keys, "c.*")
+              .groupBy(*spread, *keys, "p").agg(*(F.sum(c).alias(c) for c in sums)))
+    in_order = Window.partitionBy(*spread, *keys).orderBy("p")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    return points.select(*keys, F.col("p").alias("_a"), F.lead("p").over(in_order).alias("_b"),
+                         *(F.sum(c).over(so_far).alias(c) for c in sums)).where(F.col(sums[0]) > 0)
+
+
 def sliding_runs(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
                  first_end: Column | None = None, late_upto: Column | None = None,
-                 bucket_seconds: int = 86400, weight: Column | None = None) -> DataFrame:
+                 rows: int | None = None) -> DataFrame:
     """Per key, stretches of window ends with a constant count: ``_a`` (first end),
     ``_b`` (first end after the stretch), ``cnt`` and optionally ``late_cnt``.
 
     ``first_end`` (optional) is, per row, the earliest window end the row may count in;
     windows ending before it reject the row (lateness). ``late_upto`` (optional) marks
     windows ending at or before it as late arrivals, counted separately in ``late_cnt``.
-    ``weight`` (optional) says how many rows a row stands for.
+    ``rows`` is the size of the input, if it is known (see ``overlap_runs``).
 
     A row counts in the window ends ``lo, lo + slide, ..., hi``. Instead of expanding
-    every row (or slot) into its windows and re-aggregating, each row contributes a
-    ``+1`` change at ``lo`` and a ``-1`` change at ``hi + slide``; changes are summed per
-    key and point (map-side combined), prefix-summed per key in point order, and each
-    stretch of constant count is expanded into its window ends exactly once. The
-    output rows are generated directly, with no aggregation after the expansion. The
-    prefix runs per ``(key, day)`` with a small per-day carry, so a key that holds a
-    large share of the rows is still spread over tasks.
-
+    every row (or slot) into its windows and re-aggregating, each row is one range of
+    window ends, and each stretch of constant count is expanded into its window ends
+    exactly once, with no aggregation after the expansion.
     """
     if size % slide:
         raise ValueError("window size must be a multiple of the slide")
+    ranges = df.select(*keys, *window_range(t, size, slide, first_end, late_upto)).where("_a < _b").withColumn("cnt", F.lit(1))
+    if late_upto is None:
+        return overlap_runs(ranges.drop("_late"), keys, ["cnt"], size, slide, rows)
+    return overlap_runs(with_late_part(ranges, keys, ["cnt"], "late_cnt"), keys, ["cnt", "late_cnt"], size, slide, rows)
+
+
+def window_range(t: str, size: int, slide: int, first_end: Column | None = None,
+                 late_upto: Column | None = None) -> list[Column]:
+    """The window ends that a row counts in, ``_a`` up to before ``_b``, and the end ``_late`` of
+    the part in which it is late (null if it is in time for all). See ``sliding_runs``."""
     slot = slot_start(F.col(t), slide)
-    lo = slot + F.lit(slide)
+    start, end = slot + F.lit(slide), slot + F.lit(size + slide)
     if first_end is not None:
-        lo = F.greatest(lo, first_end)
-    hi = slot + F.lit(size)
-    with_late = late_upto is not None
-    weight = F.lit(1) if weight is None else weight
-    staged = df.select(*keys, lo.alias("_lo"), hi.alias("_hi"), weight.alias("_w"),
-                       *([late_upto.alias("_late")] if with_late else []))
-    staged = staged.where(F.col("_lo") <= F.col("_hi"))
-    # Each row turns on at lo and off after hi; a late row's late part turns off after
-    # the last late window (min(hi, late mark) on the slide grid).
-    if with_late:
-        late_hi = F.least(F.col("_hi"), slot_start(F.col("_late"), slide))
+        start = F.greatest(start, first_end)
+    late = F.lit(None).cast("bigint")
+    if late_upto is not None:
         # least() skips nulls, so a row with no late mark must be excluded explicitly.
-        has_late = F.col("_late").isNotNull() & (late_hi >= F.col("_lo"))
-        late_on = F.when(has_late, F.col("_w")).otherwise(0)
-        late_off_at = F.when(has_late, late_hi + F.lit(slide)).otherwise(F.col("_lo"))
-    else:
-        late_on, late_off_at = F.lit(0), F.col("_lo")
-    changes = [F.struct(F.col("_lo").alias("p"), F.col("_w").alias("d"), late_on.alias("l")),
-               F.struct((F.col("_hi") + F.lit(slide)).alias("p"), (-F.col("_w")).alias("d"), F.lit(0).alias("l")),
-               F.struct(late_off_at.alias("p"), F.lit(0).alias("d"), (-late_on).alias("l"))]
-    if not with_late:
-        changes = changes[:2]
-    points = (staged.select(*keys, F.explode(F.array(*changes)).alias("c"))
-              .groupBy(*keys, F.col("c.p").alias("p"))
-              .agg(F.sum("c.d").alias("d"), F.sum("c.l").alias("l")))
-
-    bucket = F.floor(F.col("p") / F.lit(bucket_seconds))
-    points = points.withColumn("_bk", bucket)
-    w_in = Window.partitionBy(*keys, "_bk").orderBy("p")
-    w_run = w_in.rowsBetween(Window.unboundedPreceding, 0)
-    points = (points.withColumn("_cd", F.sum("d").over(w_run))
-              .withColumn("_cl", F.sum("l").over(w_run))
-              .withColumn("_prev", F.lag("p").over(w_in)))
-    summary = points.groupBy(*keys, "_bk").agg(F.sum("d").alias("_td"), F.sum("l").alias("_tl"),
-                                               F.max("p").alias("_tp"))
-    w_b = Window.partitionBy(*keys).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, "_bk", F.coalesce(F.sum("_td").over(w_b), F.lit(0)).alias("_bd"),
-                             F.coalesce(F.sum("_tl").over(w_b), F.lit(0)).alias("_bl"),
-                             F.last("_tp").over(w_b).alias("_bp"))
-    runs = points.join(summary, [*keys, "_bk"], "left")
-    # Count in force just before this point = running total through the previous point.
-    before_d = F.col("_cd") + F.col("_bd") - F.col("d")
-    before_l = F.col("_cl") + F.col("_bl") - F.col("l")
-    start = F.coalesce(F.col("_prev"), F.col("_bp"))
-    runs = runs.select(*keys, start.alias("_a"), F.col("p").alias("_b"),
-                       before_d.cast("bigint").alias("cnt"),
-                       before_l.cast("bigint").alias("late_cnt")).where(
-        F.col("_a").isNotNull() & (F.col("cnt") > 0))
-    if not with_late:
-        runs = runs.drop("late_cnt")
-    return runs
+        late_end = F.least(end, slot_start(late_upto, slide) + F.lit(slide))
+        late = F.when(late_upto.isNotNull() & (late_end > start), late_end)
+    return [start.alias("_a"), end.alias("_b"), late.alias("_late")]
+
+
+def with_late_part(ranges: DataFrame, keys: list[str], sums: list[str], late: str) -> DataFrame:
+    """Ranges with a column ``late``: what the first of ``sums`` is in the part up to ``_late``."""
+    none = F.lit(0).cast("bigint")
+    whole = F.struct("_a", "_b", *(F.col(c).cast("bigint").alias(c) for c in sums), none.alias(late))
+    part = F.struct("_a", F.col("_late").alias("_b"), *(none.alias(c) for c in sums), F.col(sums[0]).cast("bigint").alias(late))
+    parts = F.when(F.col("_late").isNull(), F.array(whole)).otherwise(F.array(whole, part))
+    return ranges.select(*keys, F.explode(parts).alias("r")).select(*keys, "r.*")
 
 
 def expand_runs(runs: DataFrame, keys: list[str], slide: int) -> DataFrame:
     """One row per window end of each run (``_a`` .. ``_b - slide``)."""
-    extra = [c for c in ("cnt", "late_cnt") if c in runs.columns]
+    extra = [c for c in runs.columns if c not in (*keys, "_a", "_b")]
     out = runs.select(*keys, F.explode(F.sequence("_a", F.col("_b") - F.lit(slide),
                                                   F.lit(slide).cast("bigint"))).alias("window_end"), *extra)
     return out.select("window_end", *keys, *extra)
@@ -106,14 +120,13 @@ def expand_runs(runs: DataFrame, keys: list[str], slide: int) -> DataFrame:
 
 def sliding_counts(df: DataFrame, keys: list[str], t: str, size: int, slide: int,
                    first_end: Column | None = None, late_upto: Column | None = None,
-                   bucket_seconds: int = 86400, weight: Column | None = None) -> DataFrame:
+                   rows: int | None = None) -> DataFrame:
     """Count rows per key and sliding window, labelled by window end (epoch seconds).
 
     See ``sliding_runs`` for the arguments. Output: ``window_end`` (long), the keys,
     ``cnt``, and ``late_cnt`` if ``late_upto`` is given.
     """
-    runs = sliding_runs(df, keys, t, size, slide, first_end, late_upto, bucket_seconds, weight)
-    return expand_runs(runs, keys, slide)
+    return expand_runs(sliding_runs(df, keys, t, size, slide, first_end, late_upto, rows), keys, slide)
 
 
 def tumbling_counts(df: DataFrame, keys: list[str], t: str, size: int) -> DataFrame:

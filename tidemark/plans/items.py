@@ -23,7 +23,7 @@ def item_runs(behavior: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES,
               behavior_filter: str | None = PAGE_VIEW, t: str = "epoch_s") -> DataFrame:
     """Constant-count stretches of sliding windows per item (see ``sliding_runs``)."""
     rows = behavior if behavior_filter is None else behavior.where(F.col("behavior") == behavior_filter)
-    return sliding_runs(rows, ["item_id"], t, size, slide)
+    return sliding_runs(rows, ["item_id"], t, size, slide, rows=behavior.count())
 
 
 def item_counts(behavior: DataFrame, size: int = HOUR, slide: int = FIVE_MINUTES,

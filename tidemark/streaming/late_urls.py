@@ -32,13 +32,12 @@ from tidemark.operators.arrival import with_max_before, with_max_before_in_lane
 from tidemark.operators.lateness import first_open_end, last_late_end, too_late_for_all
 from tidemark.operators.prefix import keyed_prefix
 from tidemark.operators.ranking import top_n
-from tidemark.operators.windows import sliding_counts, slot_start
+from tidemark.operators.windows import expand_runs, overlap_runs, window_range, with_late_part
 from tidemark.session import scratch_path
 from tidemark.sinks import fs
 from tidemark.sources.lines import parse_access_lines, parse_behavior_lines, parse_behavior_messages, read_table
-from tidemark.streaming.continuous import (END_OF_INPUT_EPOCH_S, drain, read_batches, run_available, table_stream,
-                                           with_end_of_input)
-from tidemark.streaming.queries import END_OF_INPUT_ACCESS_LINE
+from tidemark.streaming.continuous import (END_OF_INPUT_ACCESS_LINE, END_OF_INPUT_EPOCH_S, drain, read_batches, run_available,
+                                           table_stream, with_end_of_input)
 
 SIZE, SLIDE, DELAY, LATENESS = 600, 5, 1, 60
 #: Arrival position of the row that closes the input.
@@ -57,12 +56,17 @@ def _reached(front: int | None, after: int) -> Column:
     return F.lit(False) if front is None else F.col("window_end") + F.lit(after) <= F.lit(front)
 
 
-def emit_rankings(n: int, key: str, after: int) -> Callable[..., DataFrame]:
+def emit_rankings(n: int, key: str, after: int, slide: int = SLIDE) -> Callable[..., DataFrame]:
     """Top ``n`` of each window that fired in this batch, or fired before and counted more rows."""
-    def emit(counts: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
-        ends = (counts.groupBy("window_end").agg(F.max("new").alias("new"))
-                .where(_reached(front, after) & (~_reached(past, after) | (F.col("new") > 0))).select("window_end"))
-        return top_n(counts.join(ends, "window_end"), "window_end", "cnt", key, n).select(
+    def emit(runs: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
+        counts = expand_runs(runs.drop("new", "late"), [key], slide).where(_reached(front, after))
+        if past is not None:
+            # Windows that fired before are few: those that still accept late rows.
+            changed = (expand_runs(runs.where((F.col("new") > 0) & (F.col("_a") <= past)).select(key, "_a", "_b"), [key], slide)
+                       .where(_reached(past, after)).select("window_end").distinct())
+            counts = (counts.join(F.broadcast(changed.withColumn("changed", F.lit(True))), "window_end", "left")
+                      .where(~_reached(past, after) | F.col("changed")))
+        return top_n(counts, "window_end", "cnt", key, n).select(
             F.timestamp_seconds("window_end").alias("window_end"), "rank", key, "cnt")
     return emit
 
@@ -70,29 +74,29 @@ def emit_rankings(n: int, key: str, after: int) -> Callable[..., DataFrame]:
 def emit_updates(key: str, size: int = SIZE, slide: int = SLIDE, delay: int = DELAY,
                  lateness: int = LATENESS) -> Callable[..., DataFrame]:
     """The count of each window when it fires, then a corrected one for each late row."""
-    def emit(counts: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
-        on_time = counts.select("window_end", key, (F.col("cnt") - F.col("late")).alias("base"))
-        first = on_time.where(_reached(front, delay) & ~_reached(past, delay) & (F.col("base") > 0)).select(
-            "window_end", key, F.col("base").alias("cnt"), F.lit(None).cast("bigint").alias("late_seq"))
+    def emit(runs: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
+        on_time = runs.select(key, "_a", "_b", "late", (F.col("cnt") - F.col("late")).alias("base"))
+        first = (expand_runs(on_time.where("base > 0").drop("late"), [key], slide)
+                 .where(_reached(front, delay) & ~_reached(past, delay)).select(
+            "window_end", key, F.col("base").alias("cnt"), F.lit(None).cast("bigint").alias("late_seq")))
         # A late row reaches at most ``lateness / slide`` windows.
-        slot = slot_start(F.col("t"), slide)
-        low = F.greatest(slot + F.lit(slide), first_open_end(F.col("m"), slide, delay + lateness))
-        high = F.least(slot + F.lit(size), slot_start(last_late_end(F.col("m"), delay), slide))
-        late = (timed.where(F.col("m").isNotNull()).select("seq", key, low.alias("low"), high.alias("high")).where("low <= high")
-                .select("seq", key, F.explode(F.sequence("low", "high", F.lit(slide).cast("bigint"))).alias("window_end")))
+        late = (timed.select("seq", key, *window_range("t", size, slide, first_open_end(F.col("m"), slide, delay + lateness),
+                                                       last_late_end(F.col("m"), delay))).where("_late IS NOT NULL AND _a < _b")
+                .select("seq", key, F.explode(F.sequence("_a", F.col("_late") - slide, F.lit(slide).cast("bigint"))).alias("window_end")))
         late = keyed_prefix(late, ["window_end", key], F.floor(F.col("seq") / F.lit(1 << 16)), ["seq"], F.lit(1), "sum", "number")
-        late = late.join(on_time, ["window_end", key]).select(
+        late = late.join(expand_runs(on_time.where("late > 0").drop("late"), [key], slide), ["window_end", key]).select(
             "window_end", key, (F.col("base") + F.col("number")).alias("cnt"), F.col("seq").alias("late_seq"))
         return first.unionByName(late).withColumn("window_end", F.timestamp_seconds("window_end"))
     return emit
 
 
 def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slide: int, delay: int,
-          lateness: int, counted: Column | None = None, lanes: int = 1):
+          lateness: int, counted: Column | None = None, lanes: int = 1, ordered: bool = True):
     """``foreachBatch`` function counting ``key`` per sliding window with the given
     watermark ``delay`` and allowed ``lateness`` (seconds). ``counted`` optionally
     selects the rows that count (all accepted rows still move ``M``). With several ``lanes``
-    the parsed rows name theirs in the column ``lane``."""
+    the parsed rows name theirs in the column ``lane``. Rows that are not ``ordered`` have no
+    arrival position: ``M`` is then the largest event time of the earlier batches."""
     place = lambda kind, batch_id: fs.join(work, kind, f"batch={batch_id}")
     save = lambda df, kind, batch_id: df.write.mode("overwrite").parquet(place(kind, batch_id))
     own: list[int] = []
@@ -107,7 +111,9 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
         before = {row.lane: row.m for row in state}
 
         rows = accepted.withColumn("t", F.unix_seconds("ts"))
-        if lanes == 1:
+        if not ordered:
+            timed, carried = rows.withColumn("m", F.lit(None).cast("bigint")).withColumn("lane", F.lit(0).cast("bigint")), F.lit(before.get(0))
+        elif lanes == 1:
             timed, carried = with_max_before(rows, "t", "m").withColumn("lane", F.lit(0).cast("bigint")), F.lit(before.get(0))
         else:
             timed = with_max_before_in_lane(rows, "lane", "t", "m")
@@ -119,29 +125,27 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
         too_late = too_late_for_all(F.col("t"), F.col("m"), size, slide, delay + lateness)
         save(counting.where(too_late).drop("t", "m", "lane"), "late", batch_id)
 
-        deltas = sliding_counts(counting, [key], "t", size, slide,
-                                first_end=first_open_end(F.col("m"), slide, delay + lateness),
-                                late_upto=last_late_end(F.col("m"), delay))
-        counts = deltas.select("window_end", key, "cnt", F.col("cnt").alias("new"), F.col("late_cnt").alias("late"))
+        ends = window_range("t", size, slide, first_open_end(F.col("m"), slide, delay + lateness), last_late_end(F.col("m"), delay))
+        save(counting.select(key, *ends).where("_a < _b").groupBy(key, "_a", "_b", "_late").agg(F.count("*").alias("n")),
+             "ranges", batch_id)
+        kept = spark.read.schema(f"{key} {dict(timed.dtypes)[key]}, _a bigint, _b bigint, _late bigint, n bigint")
+        ranges = kept.parquet(place("ranges", batch_id))
+        last_end = ranges.agg(F.max("_b")).first()[0]
+        runs = with_late_part(ranges.select(key, "_a", "_b", "_late", F.col("n").alias("cnt"), F.col("n").alias("new")),
+                              [key], ["cnt", "new"], "late")
+        counted_rows = ranges.count()
         if live:
-            ranges = spark.read.schema(f"{key} {dict(timed.dtypes)[key]}, low bigint, high bigint, n bigint").parquet(
-                *(place("ranges", i) for i in live))
-            older = sliding_counts(ranges.withColumn("slot", F.col("high") - F.lit(size)), [key], "slot", size, slide,
-                                   first_end=F.col("low"), weight=F.col("n"))
+            older = kept.parquet(*(place("ranges", i) for i in live))
+            counted_rows += older.count()
             zero = F.lit(0).cast("bigint")
-            counts = counts.unionByName(older.where(~_reached(_front(before, lanes), delay + lateness + 1))
-                                        .withColumn("new", zero).withColumn("late", zero))
-        counts = counts.groupBy("window_end", key).agg(*(F.sum(c).alias(c) for c in ("cnt", "new", "late"))).persist()
+            runs = runs.unionByName(older.select(key, "_a", "_b", F.col("n").alias("cnt"), zero.alias("new"), zero.alias("late")))
+        runs = overlap_runs(runs, [key], ["cnt", "new", "late"], size, slide, counted_rows)
 
         latest = before | {row.lane: max(row.m, before.get(row.lane, row.m))
                            for row in timed.groupBy("lane").agg(F.max("t").alias("m")).collect()}
         front, past = _front(latest, lanes), _front(before, lanes)
-        save(emit(counts, counting, front, past), "out", batch_id)
-        slot = slot_start(F.col("t"), slide)
-        low = F.greatest(slot + F.lit(slide), first_open_end(F.col("m"), slide, delay + lateness))
-        save(counting.select(key, low.alias("low"), (slot + F.lit(size)).alias("high")).where("low <= high")
-             .groupBy(key, "low", "high").agg(F.count("*").alias("n")), "ranges", batch_id)
-        live[batch_id] = spark.read.schema("high bigint").parquet(place("ranges", batch_id)).agg(F.max("high")).first()[0]
+        save(emit(runs, counting, front, past), "out", batch_id)
+        live[batch_id] = None if last_end is None else last_end - slide
         # One second more than the rows need, as a ranking may wait for it.
         reached = -1 if front is None else front - delay - lateness - 1
         still = [(i, end) for i, end in live.items() if end is not None and end > reached]
@@ -152,7 +156,6 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
             last_seq = max((s for s in (last_seq, newest) if s is not None), default=None)
         save(spark.createDataFrame([(lane, m, last_seq) for lane, m in latest.items()], "lane long, m long, last_seq long"),
              "meta", batch_id)
-        counts.unpersist()
         timed.unpersist()
         own.append(batch_id)
         for old in [i for i in own if i not in live]:
@@ -165,12 +168,12 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
 def _run_lines(spark: SparkSession, base_dir: str | None, table: str, parse, emit, key: str, size: int, slide: int,
                delay: int, lateness: int, work: str, marker: dict, close: bool, counted: Column | None = None,
                lanes: int = 1, max_files_per_trigger: int | None = None, lines: DataFrame | None = None,
-               every: str | None = None) -> None:
+               every: str | None = None, ordered: bool = True) -> None:
     """Process the available files of a table of lines; outputs go to folders under ``work``.
 
     ``lines`` is another stream of such lines to read instead, from a topic for example; it is
     never closed. With ``every``, the query keeps running at that interval until it is stopped."""
-    step = _step(spark, work, parse, emit, key, size, slide, delay, lateness, counted, lanes)
+    step = _step(spark, work, parse, emit, key, size, slide, delay, lateness, counted, lanes, ordered)
     own = lines is None
     if own:
         source = table_stream(spark, base_dir, table, max_files_per_trigger=max_files_per_trigger)
@@ -229,6 +232,18 @@ def final_rankings(spark: SparkSession, work: str, key: str) -> DataFrame:
     return rankings.join(last, ["window_end", "batch"]).select("window_end", "rank", key, "cnt")
 
 
+def closed_window_rankings(spark: SparkSession, base_dir: str, table: str, parse, n: int, key: str, size: int, slide: int,
+                           delay: int, work: str, marker: dict, close: bool, counted: Column | None = None) -> DataFrame:
+    """Top ``n`` per window of a stream whose watermark moves between batches and trails the
+    largest event time by ``delay`` seconds. Each window is emitted once, after it closes.
+
+    ``key`` is the name and type of the ranked column."""
+    name = key.split()[0]
+    _run_lines(spark, base_dir, table, parse, emit_rankings(n, name, delay, slide), name, size, slide, delay, 0, work,
+               marker, close, counted, ordered=False)
+    return read_batches(spark, fs.join(work, "out"), f"window_end timestamp, rank int, {key}, cnt bigint")
+
+
 # A well-formed behaviour line far in the future, used only to close the input.
 END_OF_INPUT_BEHAVIOR_LINE = f"0,0,0,end,{END_OF_INPUT_EPOCH_S}"
 
@@ -241,7 +256,7 @@ def hot_items_job_stream(spark: SparkSession, base_dir: str, n: int = 5, size: i
     largest time seen: each window ranked once when it closes, late views dropped."""
     work = work or scratch_path(spark, "hot-items-lines")
     counted = None if behavior_filter is None else (F.col("behavior") == behavior_filter)
-    _run_lines(spark, base_dir, "behavior_lines", parse_behavior_lines, emit_rankings(n, "item_id", 0), "item_id",
+    _run_lines(spark, base_dir, "behavior_lines", parse_behavior_lines, emit_rankings(n, "item_id", 0, slide), "item_id",
                size, slide, 0, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_BEHAVIOR_LINE}, close, counted, lines=lines, every=every)
     return final_rankings(spark, work, "item_id")
 
@@ -258,7 +273,7 @@ def hot_items_topic_stream(spark: SparkSession, base_dir: str, n: int = 5, size:
     work = work or scratch_path(spark, "hot-items-topic")
     if partitions is None:
         partitions = read_table(spark, base_dir, "behavior_messages").select("partition").distinct().count()
-    _run_lines(spark, base_dir, "behavior_messages", parse_behavior_messages, emit_rankings(n, "item_id", 0), "item_id",
+    _run_lines(spark, base_dir, "behavior_messages", parse_behavior_messages, emit_rankings(n, "item_id", 0, slide), "item_id",
                size, slide, 0, 0, work, {"partition": 0, "offset": (1 << 40) - 1, "value": END_OF_INPUT_BEHAVIOR_LINE},
                close, lanes=max(partitions, 2), lines=lines, every=every)
     return final_rankings(spark, work, "item_id")
@@ -268,7 +283,7 @@ def hourly_page_views_lines_stream(spark: SparkSession, base_dir: str, work: str
                                    close: bool = True) -> DataFrame:
     """Page views per hour from a stream of raw behaviour lines, each hour emitted once it has closed."""
     work = work or scratch_path(spark, "hourly-views-lines")
-    _run_lines(spark, base_dir, "behavior_lines", parse_behavior_lines, emit_rankings(1, "behavior", 0), "behavior",
+    _run_lines(spark, base_dir, "behavior_lines", parse_behavior_lines, emit_rankings(1, "behavior", 0, 3600), "behavior",
                3600, 3600, 0, 0, work, {"seq": LAST_SEQ, "line": END_OF_INPUT_BEHAVIOR_LINE}, close,
                F.col("behavior") == "pv")
     return read_batches(spark, fs.join(work, "out"), "window_end timestamp, cnt bigint")

@@ -11,39 +11,22 @@ run again with the same work folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path
 from tidemark.sinks import fs
-from tidemark.sources.lines import parse_access_lines
+from tidemark.sources.lines import Parsed, parse_access_lines
 from tidemark.operators.text import split_tokens
-from tidemark.streaming.continuous import (END_OF_INPUT_EPOCH_S, batch_writer, bounded_watermark, drain, read_batches,
-                                           run_available, table_stream,
-                                           with_end_of_input)
+from tidemark.streaming.continuous import (END_OF_INPUT_ACCESS_LINE, END_OF_INPUT_EPOCH_S, batch_writer, drain,
+                                           read_batches, run_available, table_stream, with_end_of_input)
 from tidemark.streaming.keyed_state import CHANGES, STATE_STORE, count_changes, counted_before
+from tidemark.streaming.late_urls import closed_window_rankings
 
-RANKED = "window_end timestamp, rank int, {key} {key_type}, cnt bigint"
 
-
-def rank_closed_windows(n: int, key: str):
-    """Rank one micro-batch of closed windows. In append mode a window's counts arrive
-    whole in the batch after the watermark passes its end, so ranking per batch is exact."""
-    def rank(batch: DataFrame) -> DataFrame:
-        w = Window.partitionBy("window_end").orderBy(F.col("cnt").desc(), F.col(key).asc())
-        return (batch.select(F.col("window.end").alias("window_end"), key, F.col("count").alias("cnt"))
-                .withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
-                .select("window_end", "rank", key, "cnt"))
-    return rank
-
-
-def sliding_stream_counts(rows: DataFrame, key: str, size: str, slide: str) -> DataFrame:
-    """Rows per ``key`` and sliding window of a stream with a watermark on ``ts``.
-
-    Rows are counted per slide first; a second aggregation sums the counts of the slides in a
-    window. What is repeated for each window is a count per slide, never a row."""
-    slides = rows.groupBy(F.window("ts", slide), key).agg(F.count("*").alias("n"))
-    return slides.groupBy(F.window(F.window_time("window"), size, slide), key).agg(F.sum("n").alias("count"))
+def in_seconds(spark: SparkSession, interval: str) -> int:
+    """The length of an interval such as ``"2 hours"``."""
+    return spark.range(1).select(F.expr(f"unix_seconds(timestamp_seconds(0) + INTERVAL {interval})")).first()[0]
 
 
 def _replay(spark: SparkSession, base_dir: str, name: str, build, marker: dict, work: str,
@@ -61,17 +44,13 @@ def hot_items_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str
                      work: str | None = None,
                      close: bool = True) -> DataFrame:
     """Top ``n`` viewed items per sliding hour, each window emitted once after it closes."""
-    work = work or scratch_path(spark, "hot-items-stream")
-    table = "user_behavior"
-
-    def build(s: DataFrame) -> DataFrame:
-        views = s.where(F.col("behavior") == "pv").withColumn("ts", F.timestamp_seconds("epoch_s"))
-        return sliding_stream_counts(views.withWatermark("ts", delay), "item_id", "1 hour", "5 minutes")
+    def views(rows: DataFrame, on_bad: str) -> Parsed:
+        return Parsed(rows.withColumn("ts", F.timestamp_seconds("epoch_s")), rows.where("false"))
 
-    marker = {"user_id": None, "item_id": None, "category_id": None, "behavior": "pv",
-              "epoch_s": END_OF_INPUT_EPOCH_S}
-    return _replay(spark, base_dir, table, build, marker, work,
-                   rank_closed_windows(n, "item_id"), RANKED.format(key="item_id", key_type="bigint"), close)
+    marker = {"behavior": "end", "epoch_s": END_OF_INPUT_EPOCH_S}
+    return closed_window_rankings(spark, base_dir, "user_behavior", views, n, "item_id bigint", 3600, 300,
+                                  in_seconds(spark, delay), work or scratch_path(spark, "hot-items-stream"), marker, close,
+                                  F.col("behavior") == "pv")
 
 
 def hourly_page_views_stream(spark: SparkSession, base_dir: str, delay: str = "12 hours",
@@ -91,24 +70,13 @@ def hourly_page_views_stream(spark: SparkSession, base_dir: str, delay: str = "1
                           "window_end timestamp, cnt bigint", close)
 
 
-# A well-formed access line far in the future, used only to close the last windows.
-END_OF_INPUT_ACCESS_LINE = "0.0.0.0 - - 01/01/2200:00:00:00 +0000 GET /"
-
-
 def hot_urls_stream(spark: SparkSession, base_dir: str, n: int = 5, delay: str = "2 hours",
                     work: str | None = None,
-                     close: bool = True) -> DataFrame:
+                    close: bool = True) -> DataFrame:
     """Top ``n`` URLs per 10 min window sliding by 5 s over the parsed access-log stream."""
-    work = work or scratch_path(spark, "hot-urls-stream")
-    table = "access_lines"
-
-    def build(s: DataFrame) -> DataFrame:
-        reqs = parse_access_lines(s, on_bad="drop").accepted
-        return sliding_stream_counts(bounded_watermark(reqs, "ts", delay), "url", "10 minutes", "5 seconds")
-
     marker = {"seq": -1, "line": END_OF_INPUT_ACCESS_LINE}
-    return _replay(spark, base_dir, table, build, marker, work,
-                   rank_closed_windows(n, "url"), RANKED.format(key="url", key_type="string"), close)
+    return closed_window_rankings(spark, base_dir, "access_lines", parse_access_lines, n, "url string", 600, 5,
+                                  in_seconds(spark, delay), work or scratch_path(spark, "hot-urls-stream"), marker, close)
 
 
 def append_rows(stream: DataFrame, work: str, schema: str) -> DataFrame:
