@@ -1,8 +1,20 @@
 """Sliding counts spread over tasks as the input grows."""
+
+import pytest
 from pyspark.sql import functions as F
 
 from tidemark.operators import windows
 from tidemark.operators.lateness import first_open_end, last_late_end
+from tidemark.plans import items
+
+
+@pytest.mark.parametrize("behavior_filter", [None])
+def test_tasks_grow_with_the_rows(spark, monkeypatch, behavior_filter):
+    monkeypatch.setattr(windows, "COUNTS_PER_TASK", 1000)
+    rows = spark.range(3000).select(F.col("id").alias("item_id"), F.lit("pv").alias("behavior"), (F.col("id") * 100).alias("epoch_s"))
+    runs = items.item_runs(rows, behavior_filter=behavior_filter)
+    assert runs.rdd.getNumPartitions() >= 3000 * 12 / 1000
+    assert windows.expand_runs(runs, ["item_id"], 300).agg(F.sum("cnt")).first()[0] == 3000 * 12
 
 
 def test_late_and_other_counts_take_one_shuffle(spark, capsys):
