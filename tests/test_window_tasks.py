@@ -8,7 +8,7 @@ from tidemark.operators.lateness import first_open_end, last_late_end
 from tidemark.plans import items
 
 
-@pytest.mark.parametrize("behavior_filter", [None])
+@pytest.mark.parametrize("behavior_filter", [None, "pv"])
 def test_tasks_grow_with_the_rows(spark, monkeypatch, behavior_filter):
     monkeypatch.setattr(windows, "COUNTS_PER_TASK", 1000)
     rows = spark.range(3000).select(F.col("id").alias("item_id"), F.lit("pv").alias("behavior"), (F.col("id") * 100).alias("epoch_s"))
