@@ -22,3 +22,14 @@ def test_late_and_other_counts_take_one_shuffle(spark, capsys):
     windows.sliding_runs(rows, ["url"], "t", 600, 5, first_end=first_open_end(F.col("m"), 5, 61),
                          late_upto=last_late_end(F.col("m"), 1)).explain()
     assert capsys.readouterr().out.count("Exchange ") == 1
+
+
+def test_groups_are_dealt_evenly(spark, monkeypatch):
+    monkeypatch.setattr(windows, "COUNTS_PER_TASK", 6000)
+    day = windows.PERIOD * 3600
+    rows = spark.range(16_000).select((F.col("id") % 4000).alias("item_id"), F.lit("pv").alias("behavior"),
+                                      (F.floor(F.col("id") / 4000) * day + 7200).alias("epoch_s"))
+    runs = items.item_runs(rows)
+    sizes = runs.groupBy(F.spark_partition_id()).count().select("count").collect()
+    assert len(sizes) == runs.rdd.getNumPartitions() == 32
+    assert max(sizes)[0] < 1.5 * 16_000 / 32

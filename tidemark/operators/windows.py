@@ -40,16 +40,22 @@ def overlap_runs(ranges: DataFrame, keys: list[str], sums: list[str], size: int,
     point, and then in point order. Ranges are cut where a new period of ``PERIOD`` window sizes
     begins, so each key and period is counted on its own: a key with a large share of the rows is
     spread over tasks, and a task sees few of the periods. ``rows``, the size of the input if it
-    is known, sets the number of tasks."""
+    is known, sets the number of tasks; groups of keys are then dealt to them in turn, so that no
+    task gets more groups than others by chance."""
     if size == slide:  # each range is one window
         return ranges.groupBy(*keys, "_a", "_b").agg(*(F.sum(c).cast("bigint").alias(c) for c in sums))
     period = PERIOD * size
     tasks = counting_tasks(ranges.sparkSession, rows, size // slide) if rows is not None else None
     first, last = F.floor(F.col("_a") / F.lit(period)), F.floor((F.col("_b") - F.lit(slide)) / F.lit(period))
-    group = F.pmod(F.hash(*keys), F.lit(max(1, (tasks or 256) // 4)))
-    cut = ranges.select("*", group.alias("_group"), F.explode(F.sequence(first, last)).alias("_period"))
+    groups = max(1, (tasks or 256) // 4)
+    cut = ranges.select("*", F.pmod(F.hash(*keys), F.lit(groups)).alias("_group"), F.explode(F.sequence(first, last)).alias("_period"))
     spread = ["_period", "_group"]
-    cut = cut.repartition(*([tasks] if tasks else []), *spread)
+    if tasks is None:
+        cut = cut.repartition(*spread)
+    else:
+        task = F.pmod(F.col("_period") * groups + F.col("_group"), F.lit(tasks)).cast("int")
+        cut = cut.withColumn("_task", task).repartitionById(tasks, F.col("_task"))
+        spread = ["_task", *spread]
     start, end = F.greatest("_a", F.col("_period") * period), F.least("_b", (F.col("_period") + 1) * period)
     changes = F.array(F.struct(start.alias("p"), *(F.col(c).cast("bigint").alias(c) for c in sums)),
                       F.struct(end.alias("p"), *((-F.col(c)).cast("bigint").alias(c) for c in sums)))
