@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import windows
 from tidemark.operators.lateness import first_open_end, last_late_end
-from tidemark.plans import items
+from tidemark.plans import items, urls
+from tidemark.streaming import late_urls
 
 
 @pytest.mark.parametrize("behavior_filter", [None, "pv"])
@@ -33,3 +34,20 @@ def test_groups_are_dealt_evenly(spark, monkeypatch):
     sizes = runs.groupBy(F.spark_partition_id()).count().select("count").collect()
     assert len(sizes) == runs.rdd.getNumPartitions() == 32
     assert max(sizes)[0] < 1.5 * 16_000 / 32
+
+
+def test_windows_ranked_before_are_not_counted_again(spark, monkeypatch, tmp_path):
+    counted = []
+
+    def noted(*args):
+        counted.append(args[-1])
+        return windows.overlap_runs(*args)
+
+    monkeypatch.setattr(late_urls, "overlap_runs", noted)
+    # Made-up requests, one a minute for ten hours.
+    line = F.concat(F.lit("10.0.0.1 - u1 "), F.date_format(F.timestamp_seconds(F.col("id") * 60 + 1_700_000_000), "dd/MM/yyyy:HH:mm:ss"),
+                    F.lit(" +0000 GET /page"))
+    spark.range(600).select(F.col("id").alias("seq"), line.alias("line")).write.parquet(f"{tmp_path}/access_lines.parquet")
+    ranked = late_urls.hot_urls_late_data_job(spark, str(tmp_path))
+    assert sorted(ranked.collect()) == sorted(urls.hot_urls_revised(spark, str(tmp_path)).collect())
+    assert counted[0] == 600 and counted[-1] < 20

@@ -58,12 +58,12 @@ def _reached(front: int | None, after: int) -> Column:
 
 def emit_rankings(n: int, key: str, after: int, slide: int = SLIDE) -> Callable[..., DataFrame]:
     """Top ``n`` of each window that fired in this batch, or fired before and counted more rows."""
-    def emit(runs: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
-        counts = expand_runs(runs.drop("new", "late"), [key], slide).where(_reached(front, after))
+    def emit(runs: DataFrame, new: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
+        counts = expand_runs(runs.drop("late"), [key], slide).where(_reached(front, after))
         if past is not None:
             # Windows that fired before are few: those that still accept late rows.
-            changed = (expand_runs(runs.where((F.col("new") > 0) & (F.col("_a") <= past)).select(key, "_a", "_b"), [key], slide)
-                       .where(_reached(past, after)).select("window_end").distinct())
+            changed = (expand_runs(new.where(F.col("_a") <= past).select("_a", "_b").distinct(), [], slide)
+                       .where(_reached(past, after)).distinct())
             counts = (counts.join(F.broadcast(changed.withColumn("changed", F.lit(True))), "window_end", "left")
                       .where(~_reached(past, after) | F.col("changed")))
         return top_n(counts, "window_end", "cnt", key, n).select(
@@ -74,7 +74,7 @@ def emit_rankings(n: int, key: str, after: int, slide: int = SLIDE) -> Callable[
 def emit_updates(key: str, size: int = SIZE, slide: int = SLIDE, delay: int = DELAY,
                  lateness: int = LATENESS) -> Callable[..., DataFrame]:
     """The count of each window when it fires, then a corrected one for each late row."""
-    def emit(runs: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
+    def emit(runs: DataFrame, new: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
         on_time = runs.select(key, "_a", "_b", "late", (F.col("cnt") - F.col("late")).alias("base"))
         first = (expand_runs(on_time.where("base > 0").drop("late"), [key], slide)
                  .where(_reached(front, delay) & ~_reached(past, delay)).select(
@@ -120,7 +120,8 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
             carried = F.create_map(*(F.lit(x) for pair in before.items() for x in pair))[F.col("lane")] if before else None
         if before:
             timed = timed.withColumn("m", F.greatest("m", carried))
-        timed = timed.persist()
+        if ordered:
+            timed = timed.persist()
         counting = timed if counted is None else timed.where(counted)
         too_late = too_late_for_all(F.col("t"), F.col("m"), size, slide, delay + lateness)
         save(counting.where(too_late).drop("t", "m", "lane"), "late", batch_id)
@@ -130,31 +131,32 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
              "ranges", batch_id)
         kept = spark.read.schema(f"{key} {dict(timed.dtypes)[key]}, _a bigint, _b bigint, _late bigint, n bigint")
         ranges = kept.parquet(place("ranges", batch_id))
-        last_end = ranges.agg(F.max("_b")).first()[0]
-        runs = with_late_part(ranges.select(key, "_a", "_b", "_late", F.col("n").alias("cnt"), F.col("n").alias("new")),
-                              [key], ["cnt", "new"], "late")
-        counted_rows = ranges.count()
-        if live:
-            older = kept.parquet(*(place("ranges", i) for i in live))
-            counted_rows += older.count()
-            zero = F.lit(0).cast("bigint")
-            runs = runs.unionByName(older.select(key, "_a", "_b", F.col("n").alias("cnt"), zero.alias("new"), zero.alias("late")))
-        runs = overlap_runs(runs, [key], ["cnt", "new", "late"], size, slide, counted_rows)
-
+        first_end, last_end, counted_rows = ranges.agg(F.min("_a"), F.max("_b"), F.count("*")).first()
+        runs = with_late_part(ranges.select(key, "_a", "_b", "_late", F.col("n").alias("cnt")), [key], ["cnt"], "late")
         latest = before | {row.lane: max(row.m, before.get(row.lane, row.m))
                            for row in timed.groupBy("lane").agg(F.max("t").alias("m")).collect()}
         front, past = _front(latest, lanes), _front(before, lanes)
-        save(emit(runs, counting, front, past), "out", batch_id)
+        if live:
+            older = kept.parquet(*(place("ranges", i) for i in live))
+            if past is not None:
+                # Windows that fired before and count no new row are not emitted again.
+                needed = past - delay - lateness - 1
+                needed = needed if first_end is None else min(needed, first_end)
+                older = older.where(F.col("_b") > needed).withColumn("_a", F.greatest("_a", F.lit(needed - needed % slide)))
+            counted_rows += older.count()
+            runs = runs.unionByName(older.select(key, "_a", "_b", F.col("n").alias("cnt"), F.lit(0).cast("bigint").alias("late")))
+        runs = overlap_runs(runs, [key], ["cnt", "late"], size, slide, counted_rows)
+        save(emit(runs, ranges, counting, front, past), "out", batch_id)
         live[batch_id] = None if last_end is None else last_end - slide
         # One second more than the rows need, as a ranking may wait for it.
         reached = -1 if front is None else front - delay - lateness - 1
         still = [(i, end) for i, end in live.items() if end is not None and end > reached]
-        save(spark.createDataFrame(still, "id long, last_end long"), "open", batch_id)
+        save(spark.createDataFrame(still, "id long, last_end long").coalesce(1), "open", batch_id)
         last_seq = max((row.last_seq for row in state if row.last_seq is not None), default=None)
         if "seq" in batch.columns:
             newest = batch.where(F.col("seq") < LAST_SEQ).agg(F.max("seq")).first()[0]
             last_seq = max((s for s in (last_seq, newest) if s is not None), default=None)
-        save(spark.createDataFrame([(lane, m, last_seq) for lane, m in latest.items()], "lane long, m long, last_seq long"),
+        save(spark.createDataFrame([(lane, m, last_seq) for lane, m in latest.items()], "lane long, m long, last_seq long").coalesce(1),
              "meta", batch_id)
         timed.unpersist()
         own.append(batch_id)
