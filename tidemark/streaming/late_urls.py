@@ -35,7 +35,7 @@ from tidemark.operators.ranking import top_n
 from tidemark.operators.windows import expand_runs, overlap_runs, window_range, with_late_part
 from tidemark.session import scratch_path
 from tidemark.sinks import fs
-from tidemark.sources.lines import parse_access_lines, parse_behavior_lines, parse_behavior_messages, read_table
+from tidemark.sources.lines import parse_access_lines, parse_behavior_lines, parse_behavior_messages, read_table, stored
 from tidemark.streaming.continuous import (END_OF_INPUT_ACCESS_LINE, END_OF_INPUT_EPOCH_S, drain, read_batches, run_available,
                                            table_stream, with_end_of_input)
 
@@ -102,7 +102,9 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
     own: list[int] = []
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        accepted, rejected = parse(batch, on_bad="split")
+        # Lines are parsed once and written, as several steps read the rows.
+        lines = place("lines", batch_id) if "line" in batch.columns else None
+        accepted, rejected = stored(batch, parse, lines) if lines else parse(batch, on_bad="split")
         save(rejected, "rejected", batch_id)
         earlier = fs.exists(spark, place("meta", batch_id - 1))
         # One row for each lane, and one for each batch whose ranges reach an open window.
@@ -159,6 +161,8 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
         save(spark.createDataFrame([(lane, m, last_seq) for lane, m in latest.items()], "lane long, m long, last_seq long").coalesce(1),
              "meta", batch_id)
         timed.unpersist()
+        if lines:
+            fs.remove(spark, lines)
         own.append(batch_id)
         for old in [i for i in own if i not in live]:
             own.remove(old)
