@@ -25,11 +25,11 @@ def test_offsets_and_bad_dates(spark):
     assert sorted(r.seq for r in p.rejected.collect()) == [2, 3, 4, 6]
 
 
-def test_text_is_stored_for_rejected_lines_only(spark, tmp_path):
+def test_text_of_accepted_lines_can_be_left_out(spark, tmp_path):
     # Made-up request lines.
     lines = spark.createDataFrame([(1, "10.0.0.1 - u1 02/03/2026:08:00:00 +0000 GET /a"), (2, "no request"), (3, None)],
                                   "seq long, line string")
-    parsed = stored(lines, parse_access_lines, f"{tmp_path}/lines")
+    parsed = stored(lines, parse_access_lines, f"{tmp_path}/lines", keep_text=False)
     assert [(r.seq, r.url) for r in parsed.accepted.collect()] == [(1, "/a")]
     assert sorted(map(tuple, parsed.rejected.collect())) == [(2, "no request"), (3, None)]
     assert [(r.seq, r.line) for r in spark.read.parquet(f"{tmp_path}/lines/accepted=true").collect()] == [(1, None)]

@@ -104,7 +104,7 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
     def process(batch: DataFrame, batch_id: int) -> None:
         # Lines are parsed once and written, as several steps read the rows.
         lines = place("lines", batch_id) if "line" in batch.columns else None
-        accepted, rejected = stored(batch, parse, lines) if lines else parse(batch, on_bad="split")
+        accepted, rejected = stored(batch, parse, lines, keep_text=False) if lines else parse(batch, on_bad="split")
         save(rejected, "rejected", batch_id)
         earlier = fs.exists(spark, place("meta", batch_id - 1))
         # One row for each lane, and one for each batch whose ranges reach an open window.
