@@ -48,26 +48,28 @@ def line_count(spark: SparkSession, base_dir: str) -> int:
     return read_table(spark, base_dir, "access_lines").count()
 
 
-def url_runs(reqs: DataFrame, size: int = SIZE, slide: int = SLIDE, rows: int | None = None) -> DataFrame:
-    return sliding_runs(reqs, ["url"], "t", size, slide, rows=rows)
+def url_runs(reqs: DataFrame, size: int = SIZE, slide: int = SLIDE, rows: int | None = None,
+             top: int | None = None) -> DataFrame:
+    return sliding_runs(reqs, ["url"], "t", size, slide, rows=rows, top=top)
 
 
 def counts_with_delay(timed: DataFrame, delay: int, size: int = SIZE, slide: int = SLIDE,
-                      rows: int | None = None) -> DataFrame:
+                      rows: int | None = None, top: int | None = None) -> DataFrame:
     """Count runs of a stream whose watermark trails the largest seen time by ``delay``.
     Input: requests with ``t`` and ``m`` (see ``timed_requests``)."""
     return sliding_runs(timed, ["url"], "t", size, slide,
-                        first_end=first_open_end(F.col("m"), slide, delay), rows=rows)
+                        first_end=first_open_end(F.col("m"), slide, delay), rows=rows, top=top)
 
 
 def counts_with_lateness(timed: DataFrame, delay: int = LATE_DELAY, lateness: int = ALLOWED_LATENESS,
-                         size: int = SIZE, slide: int = SLIDE, rows: int | None = None) -> DataFrame:
+                         size: int = SIZE, slide: int = SLIDE, rows: int | None = None,
+                         top: int | None = None) -> DataFrame:
     """Count runs (final per-window counts) when fired windows accept rows for ``lateness`` more seconds,
     with ``late_cnt`` the part that arrived after the window fired. Input: requests with
     ``t`` and ``m`` (see ``timed_requests``)."""
     return sliding_runs(timed, ["url"], "t", size, slide,
                         first_end=first_open_end(F.col("m"), slide, delay + lateness),
-                        late_upto=last_late_end(F.col("m"), delay), rows=rows)
+                        late_upto=last_late_end(F.col("m"), delay), rows=rows, top=top)
 
 
 def url_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,12 +80,12 @@ def url_window_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def hot_urls(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Top ``n`` URLs of every 10 min window sliding by 5 s (no lateness rule)."""
-    return rank_urls(url_runs(requests(spark, base_dir), rows=line_count(spark, base_dir)), n)
+    return rank_urls(url_runs(requests(spark, base_dir), rows=line_count(spark, base_dir), top=n), n)
 
 
 def hot_urls_job(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Hot URLs as a stream with a 6 s watermark delay would report them."""
-    return rank_urls(counts_with_delay(timed_requests(spark, base_dir), JOB_DELAY, rows=line_count(spark, base_dir)), n)
+    return rank_urls(counts_with_delay(timed_requests(spark, base_dir), JOB_DELAY, rows=line_count(spark, base_dir), top=n), n)
 
 
 def url_counts_allowed_lateness(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def late_events(spark: SparkSession, base_dir: str, delay: int = LATE_DELAY,
 
 def hot_urls_revised(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:
     """Rankings after late rows replaced the URLs' counts: the final ranking per window."""
-    return rank_urls(counts_with_lateness(timed_requests(spark, base_dir), rows=line_count(spark, base_dir)).drop("late_cnt"), n)
+    return rank_urls(counts_with_lateness(timed_requests(spark, base_dir), rows=line_count(spark, base_dir), top=n).drop("late_cnt"), n)
 
 
 def hot_urls_late_data_job(spark: SparkSession, base_dir: str, n: int = 5) -> DataFrame:

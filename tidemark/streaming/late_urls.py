@@ -58,8 +58,8 @@ def _reached(front: int | None, after: int) -> Column:
 
 def emit_rankings(n: int, key: str, after: int, slide: int = SLIDE) -> Callable[..., DataFrame]:
     """Top ``n`` of each window that fired in this batch, or fired before and counted more rows."""
-    def emit(runs: DataFrame, new: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
-        counts = expand_runs(runs.drop("late"), [key], slide).where(_reached(front, after))
+    def emit(count: Callable[..., DataFrame], new: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
+        counts = expand_runs(count(["cnt"], n), [key], slide).where(_reached(front, after))
         if past is not None:
             # Windows that fired before are few: those that still accept late rows.
             changed = (expand_runs(new.where(F.col("_a") <= past).select("_a", "_b").distinct(), [], slide)
@@ -74,8 +74,8 @@ def emit_rankings(n: int, key: str, after: int, slide: int = SLIDE) -> Callable[
 def emit_updates(key: str, size: int = SIZE, slide: int = SLIDE, delay: int = DELAY,
                  lateness: int = LATENESS) -> Callable[..., DataFrame]:
     """The count of each window when it fires, then a corrected one for each late row."""
-    def emit(runs: DataFrame, new: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
-        on_time = runs.select(key, "_a", "_b", "late", (F.col("cnt") - F.col("late")).alias("base"))
+    def emit(count: Callable[..., DataFrame], new: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
+        on_time = count(["cnt", "late"]).select(key, "_a", "_b", "late", (F.col("cnt") - F.col("late")).alias("base"))
         first = (expand_runs(on_time.where("base > 0").drop("late"), [key], slide)
                  .where(_reached(front, delay) & ~_reached(past, delay)).select(
             "window_end", key, F.col("base").alias("cnt"), F.lit(None).cast("bigint").alias("late_seq")))
@@ -134,7 +134,7 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
         kept = spark.read.schema(f"{key} {dict(timed.dtypes)[key]}, _a bigint, _b bigint, _late bigint, n bigint")
         ranges = kept.parquet(place("ranges", batch_id))
         first_end, last_end, counted_rows = ranges.agg(F.min("_a"), F.max("_b"), F.count("*")).first()
-        runs = with_late_part(ranges.select(key, "_a", "_b", "_late", F.col("n").alias("cnt")), [key], ["cnt"], "late")
+        parts = with_late_part(ranges.select(key, "_a", "_b", "_late", F.col("n").alias("cnt")), [key], ["cnt"], "late")
         latest = before | {row.lane: max(row.m, before.get(row.lane, row.m))
                            for row in timed.groupBy("lane").agg(F.max("t").alias("m")).collect()}
         front, past = _front(latest, lanes), _front(before, lanes)
@@ -146,9 +146,14 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
                 needed = needed if first_end is None else min(needed, first_end)
                 older = older.where(F.col("_b") > needed).withColumn("_a", F.greatest("_a", F.lit(needed - needed % slide)))
             counted_rows += older.count()
-            runs = runs.unionByName(older.select(key, "_a", "_b", F.col("n").alias("cnt"), F.lit(0).cast("bigint").alias("late")))
-        runs = overlap_runs(runs, [key], ["cnt", "late"], size, slide, counted_rows)
-        save(emit(runs, ranges, counting, front, past), "out", batch_id)
+            parts = parts.unionByName(older.select(key, "_a", "_b", F.col("n").alias("cnt"), F.lit(0).cast("bigint").alias("late")))
+
+        def count(sums: list[str], top: int | None = None) -> DataFrame:
+            """Runs of constant ``sums`` over all ranges, or only those that can be in the ``top`` of a window."""
+            counted_parts = parts.where(" OR ".join(f"{c} > 0" for c in sums)).select(key, "_a", "_b", *sums)
+            return overlap_runs(counted_parts, [key], sums, size, slide, top, counted_rows)
+
+        save(emit(count, ranges, counting, front, past), "out", batch_id)
         live[batch_id] = None if last_end is None else last_end - slide
         # One second more than the rows need, as a ranking may wait for it.
         reached = -1 if front is None else front - delay - lateness - 1
