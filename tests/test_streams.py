@@ -254,3 +254,38 @@ def test_ranked_urls_keep_progress_in_proportion_to_the_requests(spark):
     assert rows_of_spark(ranked) == rows_of_duck(duck_of(base), urls.HOT_URLS_SQL, ranked.columns)
     kept = sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(work) for name in names)
     assert kept < 1_000_000
+
+
+def test_a_batch_reads_its_lines_and_counts_its_windows_once(spark, tmp_path, monkeypatch):
+    read, counted, runs = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0), []
+
+    def noted(times):
+        def note(value):
+            times.add(1)
+            return value
+        return F.udf(note, "long")
+
+    def noted_runs(*args):
+        found = overlap_runs(*args)
+        runs.append(found.count())
+        return found.withColumn("cnt", noted(counted)("cnt"))
+
+    overlap_runs = late_urls.overlap_runs
+    monkeypatch.setattr(late_urls, "overlap_runs", noted_runs)
+    step = late_urls._step(spark, str(tmp_path), late_urls.parse_access_lines, late_urls.emit_updates("url"), "url", 600, 5, 1, 60)
+    # Made-up requests, of which the one at second 1 is late, and a line that is none.
+    lines = [(i, f"10.0.0.1 - - 02/03/2026:00:00:{second:02d} +0000 GET /a") for i, second in enumerate((0, 30, 1))] + [(3, "-")]
+    step(spark.createDataFrame(lines, "seq long, line string").withColumn("seq", noted(read)("seq")), 0)
+    assert (read.value, counted.value) == (len(lines), sum(runs))
+    out = spark.read.parquet(f"{tmp_path}/out")
+    assert [(r.cnt, r.late_seq) for r in out.where("unix_seconds(window_end) % 86400 = 5").orderBy("cnt").collect()] == [(1, None), (2, 2)]
+    assert spark.read.parquet(f"{tmp_path}/meta").first().last_seq == 3
+
+
+def test_a_stream_goes_on_after_a_batch_without_requests(spark, tmp_path):
+    step = late_urls._step(spark, str(tmp_path), late_urls.parse_access_lines, late_urls.emit_updates("url"), "url", 600, 5, 1, 60)
+    for i, line in enumerate(("-", "10.0.0.1 - - 02/03/2026:00:00:00 +0000 GET /a", "-", "10.0.0.1 - - 02/03/2026:00:00:07 +0000 GET /a")):
+        step(spark.createDataFrame([(i, line)], "seq long, line string"), i)
+    out = spark.read.parquet(f"{tmp_path}/out")
+    assert [r.cnt for r in out.collect()] == [1]
+    assert [r.last_seq for r in spark.read.parquet(f"{tmp_path}/meta").orderBy("batch").collect()] == [1, 2, 3]

@@ -25,7 +25,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.operators.arrival import with_max_before, with_max_before_in_lane
@@ -75,7 +76,7 @@ def emit_updates(key: str, size: int = SIZE, slide: int = SLIDE, delay: int = DE
                  lateness: int = LATENESS) -> Callable[..., DataFrame]:
     """The count of each window when it fires, then a corrected one for each late row."""
     def emit(count: Callable[..., DataFrame], new: DataFrame, timed: DataFrame, front: int | None, past: int | None) -> DataFrame:
-        on_time = count(["cnt", "late"]).select(key, "_a", "_b", "late", (F.col("cnt") - F.col("late")).alias("base"))
+        on_time = count(["cnt", "late"], reread=True).select(key, "_a", "_b", "late", (F.col("cnt") - F.col("late")).alias("base"))
         first = (expand_runs(on_time.where("base > 0").drop("late"), [key], slide)
                  .where(_reached(front, delay) & ~_reached(past, delay)).select(
             "window_end", key, F.col("base").alias("cnt"), F.lit(None).cast("bigint").alias("late_seq")))
@@ -129,14 +130,18 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
         save(counting.where(too_late).drop("t", "m", "lane"), "late", batch_id)
 
         ends = window_range("t", size, slide, first_open_end(F.col("m"), slide, delay + lateness), last_late_end(F.col("m"), delay))
-        save(counting.select(key, *ends).where("_a < _b").groupBy(key, "_a", "_b", "_late").agg(F.count("*").alias("n")),
+        extent = Observation()
+        save(counting.select(key, *ends).where("_a < _b").groupBy(key, "_a", "_b", "_late").agg(F.count("*").alias("n"))
+             .observe(extent, F.min("_a").alias("first_end"), F.max("_b").alias("last_end"), F.count("*").alias("rows")),
              "ranges", batch_id)
         kept = spark.read.schema(f"{key} {dict(timed.dtypes)[key]}, _a bigint, _b bigint, _late bigint, n bigint")
         ranges = kept.parquet(place("ranges", batch_id))
-        first_end, last_end, counted_rows = ranges.agg(F.min("_a"), F.max("_b"), F.count("*")).first()
+        first_end, last_end, counted_rows = (extent.get[name] for name in ("first_end", "last_end", "rows"))
         parts = with_late_part(ranges.select(key, "_a", "_b", "_late", F.col("n").alias("cnt")), [key], ["cnt"], "late")
-        latest = before | {row.lane: max(row.m, before.get(row.lane, row.m))
-                           for row in timed.groupBy("lane").agg(F.max("t").alias("m")).collect()}
+        placed = "seq" in batch.columns
+        newest = (F.max(F.when(F.col("seq") < LAST_SEQ, F.col("seq"))) if placed else F.lit(None).cast("bigint")).alias("last_seq")
+        arrived = timed.groupBy("lane").agg(F.max("t").alias("m"), newest).collect()
+        latest = before | {row.lane: max(row.m, before.get(row.lane, row.m)) for row in arrived}
         front, past = _front(latest, lanes), _front(before, lanes)
         if live:
             older = kept.parquet(*(place("ranges", i) for i in live))
@@ -148,21 +153,28 @@ def _step(spark: SparkSession, work: str, parse, emit, key: str, size: int, slid
             counted_rows += older.count()
             parts = parts.unionByName(older.select(key, "_a", "_b", F.col("n").alias("cnt"), F.lit(0).cast("bigint").alias("late")))
 
-        def count(sums: list[str], top: int | None = None) -> DataFrame:
-            """Runs of constant ``sums`` over all ranges, or only those that can be in the ``top`` of a window."""
+        kept_runs: list[DataFrame] = []
+
+        def count(sums: list[str], top: int | None = None, reread: bool = False) -> DataFrame:
+            """Runs of constant ``sums`` over all ranges, or only those that can be in the ``top`` of a window.
+            Those that are ``reread`` are kept on disk until the batch is written, and so counted once."""
             counted_parts = parts.where(" OR ".join(f"{c} > 0" for c in sums)).select(key, "_a", "_b", *sums)
-            return overlap_runs(counted_parts, [key], sums, size, slide, top, counted_rows)
+            runs = overlap_runs(counted_parts, [key], sums, size, slide, top, counted_rows)
+            if reread:
+                kept_runs.append(runs.persist(StorageLevel.DISK_ONLY))
+            return runs
 
         save(emit(count, ranges, counting, front, past), "out", batch_id)
+        for runs in kept_runs:
+            runs.unpersist()
         live[batch_id] = None if last_end is None else last_end - slide
         # One second more than the rows need, as a ranking may wait for it.
         reached = -1 if front is None else front - delay - lateness - 1
         still = [(i, end) for i, end in live.items() if end is not None and end > reached]
         save(spark.createDataFrame(still, "id long, last_end long").coalesce(1), "open", batch_id)
-        last_seq = max((row.last_seq for row in state if row.last_seq is not None), default=None)
-        if "seq" in batch.columns:
-            newest = batch.where(F.col("seq") < LAST_SEQ).agg(F.max("seq")).first()[0]
-            last_seq = max((s for s in (last_seq, newest) if s is not None), default=None)
+        if placed:  # lines set aside have arrived too
+            arrived += rejected.agg(newest).collect()
+        last_seq = max((row.last_seq for row in [*state, *arrived] if row.last_seq is not None), default=None)
         save(spark.createDataFrame([(lane, m, last_seq) for lane, m in latest.items()], "lane long, m long, last_seq long").coalesce(1),
              "meta", batch_id)
         timed.unpersist()
