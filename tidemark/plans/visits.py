web_visits_job: combine the requests of a client before ordering them

Symptom: Every request was shuffled several times to find the one before it, to number the visits and to group them, so far more was moved than was read.
Evidence: Over 1.2 million lines 299 MB were written to shuffles in 13 exchanges, with 4.8 million rows read and 2215 CPU seconds a GB.
Fix: Requests of one client within gap + 1 seconds always share a visit and are combined first; the few rows left of a client are ordered by keyed_prefix without buckets, which keeps them in place for the steps after it.
Effect: at 1 GB of input CPU 711 -> 382 s, shuffle 3.19 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.45 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 436 -> 403 MB; at 6 GB of input CPU 2585 -> 1348 s, shuffle 19.36 -> 7.35 GB, spill 0.00 -> 0.00 GB, read 4.99 -> 2.85 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 752 -> 418 s, shuffle 3.19 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.45 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 436 -> 403 MB.

@@ -30,15 +30,20 @@ def site_requests(spark: SparkSession, base_dir: str, work: str | None = None, l
 
 def web_visits_job(spark: SparkSession, base_dir: str, gap: int = GAP, work: str | None = None,
                    lines: DataFrame | None = None) -> DataFrame:
-    """Each visit with its first and last request and their number."""
-    span, order = slot_start(F.col("t"), RANGE), ["t", "seq"]
-    rows = keyed_prefix(site_requests(spark, base_dir, work, lines), ["ip"], span, order, F.col("t"), "last", "before", inclusive=False)
-    opens = F.coalesce(F.col("t") - F.col("before") > gap, F.lit(True))
-    rows = keyed_prefix(rows, ["ip"], span, order, opens.cast("long"), "sum", "visit")
-    place = F.struct(*order)
-    return rows.groupBy("ip", "visit").agg(
-        F.min("ts").alias("visit_start"), F.max("ts").alias("visit_end"), F.count("*").alias("requests"),
-        F.min_by("url", place).alias("entry_url"), F.max_by("url", place).alias("exit_url")).drop("visit")
+    """Each visit with its first and last request and their number.
+
+    Requests of one address in the same ``gap + 1`` seconds are always of one visit, so they are combined first. What
+    is left of an address depends on the time covered and not on its requests, and is put in order in one task."""
+    place = F.struct("ts", "seq", "url")
+    rows = site_requests(spark, base_dir, work, lines).groupBy("ip", slot_start(F.col("t"), gap + 1).alias("slot")).agg(
+        F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("requests"))
+    rows = keyed_prefix(rows, ["ip"], None, ["slot"], F.unix_seconds("last.ts"), "last", "before", inclusive=False)
+    opens = F.coalesce(F.unix_seconds("first.ts") - F.col("before") > gap, F.lit(True))
+    rows = keyed_prefix(rows, ["ip"], None, ["slot"], opens.cast("long"), "sum", "visit")
+    visits = rows.groupBy("ip", "visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"), F.sum("requests").alias("requests"))
+    return visits.select("ip", F.col("first.ts").alias("visit_start"), F.col("last.ts").alias("visit_end"), "requests",
+                         F.col("first.url").alias("entry_url"), F.col("last.url").alias("exit_url"))
 
 
 def page_paths_report(spark: SparkSession, base_dir: str, gap: int = GAP, work: str | None = None,
