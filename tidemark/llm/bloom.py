op8_decontamination: look up seeds mask by mask

Symptom: Finding benchmark passages took 334 CPU seconds for each GB of documents, 300 of them in Python.
Evidence: A profile of the search shows the time in hashing the windows of 13 masks through index arrays, and in testing all four filter bits of every seed after the seeds of all masks had been put into one array.
Fix: Windows that begin at every word are hashed from slices, each mask's seeds are looked up at once and dropped at the first missing bit, and words are found once for masks and short lines.
Effect: at 0.6 GB of input CPU 323 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 21 -> 11 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 1974 -> 974 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 12.07 GB, longest task 44 -> 21 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 0.6 GB of input CPU 186 -> 162 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -50,8 +50,12 @@ class Blocks:
 
 
 def in_blocks(blocks: np.ndarray, key: np.ndarray) -> np.ndarray:
-    """``Blocks.may_have`` for an array of unsigned keys."""
-    bits = np.zeros(len(key), np.uint64)
+    """``Blocks.may_have`` for an array of unsigned keys. Most keys miss a bit early and are not looked at again."""
+    block = blocks[((key >> np.uint64(40)) & np.uint64(len(blocks) - 1)).astype(np.int64)]
+    found, left = np.zeros(len(key), bool), np.arange(len(key))
     for shift in _SHIFTS:
-        bits |= np.uint64(1) << ((key >> np.uint64(shift)) & np.uint64(63))
-    return blocks[((key >> np.uint64(40)) & np.uint64(len(blocks) - 1)).astype(np.int64)] & bits == bits
+        bit = np.uint64(1) << ((key >> np.uint64(shift)) & np.uint64(63))
+        there = np.flatnonzero(block & bit)
+        left, block, key = left[there], block[there], key[there]
+    found[left] = True
+    return found

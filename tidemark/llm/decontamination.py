@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.bloom import Blocks, in_blocks
-from tidemark.llm.hashing import find_words, ngram_keys
+from tidemark.llm.hashing import Words, find_words, ngram_keys
 from tidemark.llm.tables import map_texts, read_table, written
 
 #: Equal words that make a passage of a longer item.
@@ -22,52 +22,63 @@ SHORT_MASKS = ((0, 1, 2, 4), (0, 1, 2, 3), (0, 1, 3, 4), (0, 2, 3, 4), (0, 1, 2,
 SHORTEST, LONG = 5, 16
 
 
-def _seeds(texts: list[bytes], long: bool = True, short: bool = True) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Seed keys with their texts and start words, and the length of each text in words.
+def _seeds(words: Words, long: bool = True, short: bool = True,
+           blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start words and keys of seeds, by the masks for ``long`` and for ``short`` items.
 
-    ``long`` and ``short`` say for which items there are to be seeds.
-    """
-    words = find_words(texts, fold=True)
-    first = np.searchsorted(words.text, np.arange(len(texts) + 1))
-    keys, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    With ``blocks``, only seeds that this filter may have: each mask is looked up on its own, so the
+    seeds of a text, of which there are several for each word, are never held all at once."""
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.uint64))]
     for i, mask in enumerate(MASKS * long + SHORT_MASKS * short):
         at, key = ngram_keys(words, mask[-1] + 1, mask)
-        keys.append(key ^ np.uint64((len(mask) << 8) + i % len(MASKS)))
-        starts.append(at)
-    at, key = np.concatenate(starts), np.concatenate(keys)
-    return {"at": at - first[words.text[at]], "key": key, "text": words.text[at]}, np.diff(first)
+        found.append(_listed(at, key ^ np.uint64((len(mask) << 8) + i % len(MASKS)), blocks))
+    return _joined(found)
 
 
-def _whole_lines(texts: list[bytes], within: bool) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Keys of lines of fewer than ``SHORTEST`` words, or without ``within`` of texts that have no more words."""
-    words = find_words(texts, fold=True)
-    first = np.searchsorted(words.text, np.arange(len(texts) + 1))
+def _whole_lines(words: Words, within: bool, blocks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start words and keys of lines of fewer than ``SHORTEST`` words, or without ``within`` of texts that have no more words."""
     line = np.searchsorted(np.flatnonzero(words.data == 10), words.start) if within else words.text
     begin = np.flatnonzero(np.diff(line, prepend=-1))
     size = np.diff(np.append(begin, len(line)))
-    found = [ngram_keys(words, n, at=begin[size == n]) for n in range(1, SHORTEST)]
-    at = np.concatenate([at for at, _ in found])
-    key = np.concatenate([key ^ np.uint64(n << 16) for n, (_, key) in enumerate(found, 1)])
-    return {"at": at - first[words.text[at]], "key": key, "text": words.text[at]}, np.diff(first)
+    found = []
+    for n in range(1, SHORTEST):
+        at, key = ngram_keys(words, n, at=begin[size == n])
+        found.append(_listed(at, key ^ np.uint64(n << 16), blocks))
+    return _joined(found)
+
+
+def _listed(at: np.ndarray, key: np.ndarray, blocks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    if blocks is None:
+        return at, key
+    listed = in_blocks(blocks, key)
+    return at[listed], key[listed]
+
+
+def _joined(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    at, key = zip(*found)
+    return np.concatenate(at), np.concatenate(key)
 
 
 def _item_seeds(texts: list[bytes]) -> dict[str, list]:
     """The seeds of items, each by the masks for its length."""
-    seeds = [_whole_lines(texts, within=False)[0]]
+    words = find_words(texts, fold=True)
+    length = np.bincount(words.text, minlength=len(texts))
+    seeds = [_whole_lines(words, within=False)]
     for long in (True, False):
-        found, length = _seeds(texts, long, not long)
-        n = length[found["text"]]
-        seeds.append({name: values[(n >= SHORTEST) & ((n >= LONG) == long)] for name, values in found.items()})
-    return _lists({name: np.concatenate([part[name] for part in seeds]) for name in seeds[0]}, length)
+        at, key = _seeds(words, long, not long)
+        n = length[words.text[at]]
+        kept = (n >= SHORTEST) & ((n >= LONG) == long)
+        seeds.append((at[kept], key[kept]))
+    return _lists(words, len(texts), *_joined(seeds)) | {"n_words": length.astype(np.int32)}
 
 
-def _lists(seeds: dict[str, np.ndarray], length: np.ndarray) -> dict[str, list]:
-    """The seeds as one list for each text."""
-    order = np.argsort(seeds["text"], kind="stable")
-    cuts = np.searchsorted(seeds["text"][order], np.arange(1, len(length)))
-    split = lambda values: np.split(values[order], cuts)
-    return {"keys": split(seeds["key"].view(np.int64)), "at": split(seeds["at"].astype(np.int32)),
-            "n_words": length.astype(np.int32)}
+def _lists(words: Words, texts: int, at: np.ndarray, key: np.ndarray) -> dict[str, list]:
+    """The seeds as one list for each text, with start words counted from its first one."""
+    text = words.text[at]
+    order = np.argsort(text, kind="stable")
+    cuts = np.searchsorted(text[order], np.arange(1, texts))
+    place = at - np.searchsorted(words.text, text)
+    return {"keys": np.split(key[order].view(np.int64), cuts), "at": np.split(place[order].astype(np.int32), cuts)}
 
 
 def best_overlap(text: np.ndarray, item: np.ndarray, shift: int, needed: int = LEAST) -> tuple[int, int, int]:
@@ -124,12 +135,11 @@ def find_overlaps(documents: DataFrame, benchmark: DataFrame, least: int = LEAST
     tiny = (lengths.least or LONG) < SHORTEST
 
     def hits(texts: list[bytes]) -> dict[str, list]:
-        found, length = _seeds(texts, long, short)
+        words = find_words(texts, fold=True)
+        found = [_seeds(words, long, short, blocks.value)]
         if tiny:
-            lines, _ = _whole_lines(texts, within=True)
-            found = {name: np.concatenate((values, lines[name])) for name, values in found.items()}
-        listed = in_blocks(blocks.value, found["key"])
-        return _lists({name: values[listed] for name, values in found.items()}, length)
+            found.append(_whole_lines(words, True, blocks.value))
+        return _lists(words, len(texts), *_joined(found))
 
     text_key = F.xxhash64("text").alias("text_key")
     possible = (map_texts(documents, [text_key, "text"], hits, "keys array<long>, at array<int>", as_bytes=True)

@@ -90,9 +90,19 @@ def ngram_keys(words: Words, n: int, offsets: tuple[int, ...] | None = None,
     ``offsets`` names the words of a window that count; by default all do. ``at`` limits the
     start words looked at.
     """
-    first = np.arange(max(0, len(words.key) - n + 1)) if at is None else at[at + n <= len(words.key)]
+    offsets = range(n) if offsets is None else offsets
+    if at is None:
+        # Windows begin at every word, so their k-th words are one slice.
+        count = max(0, len(words.key) - n + 1)
+        key = np.zeros(count, np.uint64)
+        for k in offsets:
+            key *= np.uint64(_BASE)
+            key += words.key[k:k + count]
+        first = np.flatnonzero(words.text[:count] == words.text[n - 1:n - 1 + count])
+        return first, mix(key[first])
+    first = at[at + n <= len(words.key)]
     first = first[words.text[first] == words.text[first + n - 1]]
     key = np.zeros(len(first), np.uint64)
-    for k in range(n) if offsets is None else offsets:
+    for k in offsets:
         key = key * np.uint64(_BASE) + words.key[first + k]
     return first, mix(key)
